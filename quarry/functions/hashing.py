@@ -1,0 +1,72 @@
+"""MurmurHash3 (x86, 32-bit) term hashing, as used for hashed term frequencies.
+
+The standard algorithm over the UTF-8 bytes of each term, evaluated in an
+Arrow-batched pandas UDF. Callers hash distinct terms only, then join.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
+
+_C1, _C2, _MASK = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+
+
+def _rotl(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3 x86_32 of ``data``."""
+    h = seed & _MASK
+    n = len(data)
+    blocks = n // 4
+    for i in range(blocks):
+        k = int.from_bytes(data[4 * i:4 * i + 4], "little")
+        k = _rotl((k * _C1) & _MASK, 15)
+        h ^= (k * _C2) & _MASK
+        h = (_rotl(h, 13) * 5 + 0xE6546B64) & _MASK
+    tail = data[4 * blocks:]
+    k = 0
+    for j in range(len(tail) - 1, -1, -1):
+        k = (k << 8) | tail[j]
+    if tail:
+        k = _rotl((k * _C1) & _MASK, 15)
+        h ^= (k * _C2) & _MASK
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
+def murmur3_bucket(term: Column, buckets: int, seed: int = 42) -> Column:
+    """Non-negative ``murmur3(term) mod buckets``; null terms give null."""
+
+    @pandas_udf(T.IntegerType())
+    def bucket(terms: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else murmur3_32(t.encode("utf-8"), seed) % buckets for t in terms],
+                         dtype="Int32")
+
+    return bucket(term)
+
+
+def murmur3_hash(term: Column, seed: int = 42) -> Column:
+    """Signed 32-bit MurmurHash3 of the term's UTF-8 bytes."""
+
+    @pandas_udf(T.IntegerType())
+    def hashed(terms: pd.Series) -> pd.Series:
+        return pd.Series([None if t is None else murmur3_32(t.encode("utf-8"), seed) for t in terms],
+                         dtype="Int32")
+
+    return hashed(term)
+
+
+def spark_hashing_index(term: str, buckets: int) -> int:
+    """Bucket of one term as MLlib's HashingTF computes it (for checks)."""
+    from pyspark.ml.feature import HashingTF
+    return HashingTF(numFeatures=buckets).indexOf(term)
