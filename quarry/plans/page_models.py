@@ -72,12 +72,12 @@ def page_classifier_naive_bayes(spark: SparkSession, data_dir: str, smoothing: f
 
 def _nb_sql(smoothing: float) -> str:
     clip = {c: f"greatest({c}, 0.0)" for c in FEATURES}
-    from quarry.plans.pages import TYPED_PAGES_SQL
+    from quarry.plans.pages import TYPED_PAGE_FIELDS_SQL
     sums = ", ".join(f"SUM({clip[c]}) AS s_{c}" for c in FEATURES)
     total = " + ".join(f"s_{c}" for c in FEATURES)
     score = " + ".join(f"{clip[c]} * ln((m.s_{c} + {smoothing}) / (m.tot + {smoothing} * 22))" for c in FEATURES)
     return f"""
-WITH t AS ({TYPED_PAGES_SQL}),
+WITH t AS ({TYPED_PAGE_FIELDS_SQL}),
 train AS (SELECT * FROM t WHERE TRY_CAST(urlid AS BIGINT) % 5 <> 0),
 test AS (SELECT * FROM t WHERE TRY_CAST(urlid AS BIGINT) % 5 = 0),
 m0 AS (SELECT label, COUNT(*) AS n, {sums} FROM train GROUP BY label),

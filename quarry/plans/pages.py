@@ -57,10 +57,10 @@ def _typed_sql(c: str) -> str:
             f"THEN CAST({v} AS DOUBLE) ELSE 0.0 END")
 
 
-TYPED_PAGES_SQL = ("SELECT url, urlid, alchemy_category, "
+TYPED_PAGE_FIELDS_SQL = ("SELECT url, urlid, alchemy_category, "
                    + ", ".join(f"{_typed_sql(c)} AS {c}" for c in FEATURES)
                    + f", {_typed_sql('label')} AS label FROM page_features")
-PAGE_FEATURES_TYPED_SQL = TYPED_PAGES_SQL
+PAGE_FEATURES_TYPED_SQL = TYPED_PAGE_FIELDS_SQL
 
 
 def feature_array(cols=FEATURES) -> Column:
@@ -82,7 +82,7 @@ def page_feature_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return one.select(F.inline(rows))
 
 
-PAGE_FEATURE_STATS_SQL = f"WITH t AS ({TYPED_PAGES_SQL})\n" + " UNION ALL ".join(
+PAGE_FEATURE_STATS_SQL = f"WITH t AS ({TYPED_PAGE_FIELDS_SQL})\n" + " UNION ALL ".join(
     f"SELECT '{c}' AS feature, AVG({c}) AS mean, VAR_SAMP({c}) AS variance, MIN({c}) AS min, MAX({c}) AS max, "
     f"COUNT(*) FILTER (WHERE {c} <> 0) AS n_nonzero FROM t" for c in FEATURES)
 
@@ -243,7 +243,7 @@ def page_features_libsvm_roundtrip(spark: SparkSession, data_dir: str) -> DataFr
 
 
 PAGE_FEATURES_LIBSVM_ROUNDTRIP_SQL = f"""
-WITH t AS ({TYPED_PAGES_SQL}),
+WITH t AS ({TYPED_PAGE_FIELDS_SQL}),
 a AS (SELECT label, [{", ".join(FEATURES)}] AS v FROM t)
 SELECT label, [CAST(i - 1 AS INTEGER) FOR i IN range(1, 23) IF v[i] <> 0] AS indices,
        [x FOR x IN v IF x <> 0] AS "values"

@@ -16,8 +16,13 @@ def format_name(fmt: str) -> str:
 
 def write_partitioned(df: DataFrame, path: str, partition_col: str = "dt", fmt: str = "parquet",
                       mode: str = "overwrite") -> None:
-    """Directory-partitioned write. ``overwrite`` replaces only the partitions written."""
-    (df.write.format(format_name(fmt)).mode(mode)
+    """Directory-partitioned write. ``overwrite`` replaces only the partitions written.
+
+    Rows are rebalanced on the partition column first, so each day is written
+    by few tasks (few files) while adaptive execution still splits a day that
+    is much larger than the rest.
+    """
+    (df.hint("rebalance", partition_col).write.format(format_name(fmt)).mode(mode)
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col).save(path))
 
