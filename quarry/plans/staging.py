@@ -19,7 +19,7 @@ import datetime as dt_mod
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import broadcast_if_small
@@ -165,22 +165,18 @@ def errors_path(root: str, spec: DatasetSpec) -> str:
 
 
 def write_staged(validated: DataFrame, spec: DatasetSpec, root: str, fmt: str = "parquet",
-                 snapshots: bool = True) -> dict:
+                 snapshots: bool = True, write_data: bool = True) -> dict:
     """Write errors, then data, each partitioned by ``dt``.
 
     Errors go first so that a reader of the data never sees a day whose
     rejects are missing. Both writes replace exactly the days processed,
     including days that now have no rows, so re-running a day is idempotent.
     """
-    processed = Observation(f"processed_{spec.name}")
-    observed = validated.observe(processed, F.collect_set("dt").alias("days"))
-
-    def days():
-        # Filled in by the error write, which evaluates the observed plan.
-        return processed.get.get("days") or []
-
-    replace_partitions(rejected_cells(observed), errors_path(root, spec), days, fmt=fmt)
-    processed_days = days()
+    # The days in the input: a distinct over the file-name column only.
+    processed_days = [r[0] for r in validated.select("dt").distinct().collect() if r[0] is not None]
+    replace_partitions(rejected_cells(validated), errors_path(root, spec), processed_days, fmt=fmt)
+    if not write_data:
+        return {"data": data_path(root, spec), "errors": errors_path(root, spec), "days": processed_days}
     if spec.kind == DIMENSION and snapshots:
         data = build_snapshots(accepted_rows(validated, spec), validated.select("dt"), spec)
     else:
@@ -242,7 +238,7 @@ def stage_file(spark: SparkSession, path: str, root: str, specs: Sequence[Datase
     if spec.kind != DIMENSION:
         return write_staged(validated, spec, root, fmt)
     day = _day_of(name)
-    result = write_staged(validated, spec, root, fmt, snapshots=False)
+    result = write_staged(validated, spec, root, fmt, write_data=False)
     today = one_row_per_key(accepted_rows(validated, spec).drop("dt"), spec.primary_key,
                             [c for c in spec.column_names if c not in spec.primary_key] + ["rowKey"])
     prev = previous_snapshot(spark, root, spec, day, fmt)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt_mod
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
@@ -31,26 +31,37 @@ def replace_partitions(df: DataFrame, path: str, processed_days, partition_col:
                        fmt: str = "parquet") -> list:
     """Replace every processed partition of ``path`` with the rows of ``df``.
 
-    Dynamic overwrite alone leaves a stale partition in place when a re-run
-    produces no rows for it (for instance the error table of a day that is
-    now clean). The partition values actually written are gathered during
-    the write itself with an observation, and each processed day without rows
-    is overwritten with an empty partition. ``processed_days`` is an iterable,
-    or a callable giving one once the write has run (so it can read an
-    observation attached upstream in the same plan). Returns the days written.
+    A single processed day (the daily job) is an overwrite of that day's
+    folder, which also clears a day that now has no rows. Several days are
+    one dynamic-overwrite write; when the table already existed (a re-run),
+    days that now have no rows are then overwritten with empty partitions,
+    since dynamic overwrite alone would leave their old files in place.
     """
-    obs = Observation("written_partitions")
-    observed = df.observe(obs, F.collect_set(F.col(partition_col)).alias("days"))
-    write_partitioned(observed, path, partition_col, fmt)
-    written = set(obs.get.get("days") or [])
-    empty = df.limit(0).drop(partition_col)
-    if callable(processed_days):
-        processed_days = processed_days()
-    for day in processed_days:
-        if day is not None and day not in written:
-            empty.write.format(format_name(fmt)).mode("overwrite").save(
-                f"{path}/{partition_col}={_partition_text(day)}")
-    return sorted(written)
+    days = sorted({d for d in processed_days if d is not None})
+    spark = df.sparkSession
+    if len(days) == 1:
+        day_rows = df.where(F.col(partition_col) == F.lit(days[0])).drop(partition_col)
+        (day_rows.write.format(format_name(fmt)).mode("overwrite")
+         .save(f"{path}/{partition_col}={_partition_text(days[0])}"))
+        return days
+    existed = _exists(spark, path, fmt)
+    write_partitioned(df, path, partition_col, fmt)
+    if existed:
+        written = {r[0] for r in df.select(partition_col).distinct().collect()}
+        empty = spark.createDataFrame([], df.drop(partition_col).schema)
+        for day in days:
+            if day not in written:
+                empty.write.format(format_name(fmt)).mode("overwrite").save(
+                    f"{path}/{partition_col}={_partition_text(day)}")
+    return days
+
+
+def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
+    try:
+        spark.read.format(format_name(fmt)).load(path).schema
+        return True
+    except Exception:
+        return False
 
 
 def _partition_text(value) -> str:
