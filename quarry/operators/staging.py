@@ -62,15 +62,15 @@ def add_row_key(df: DataFrame, columns: Sequence[str], position: Sequence[str] |
                 keep: Sequence[str] = (), key: str = "rowKey") -> DataFrame:
     """Prepend a deterministic, unique ``rowKey`` and keep ``keep`` + ``columns``.
 
-    With ``position`` columns (for example the source file and the row's index
-    in it) the key is a hash of position and content: unique, stable across
-    re-runs and task retries, and free of any shuffle. Without them the key is
+    With ``position`` columns (for example the file and the row's index in
+    it) the key is a hash of the position: unique, stable across re-runs and
+    task retries, and free of any shuffle. Without them the key is
     the content hash plus an ordinal among identical rows, which needs one
     shuffle on the content hash; identical rows are interchangeable, so the
     ordinal assignment does not change the set of keys.
     """
     if position:
-        rk = row_content_hash(list(position) + list(columns))
+        rk = F.sha2(F.concat_ws("\u001f", *[F.col(p).cast("string") for p in position]), 256)
         return df.select(rk.alias(key), *keep, *columns)
     content = row_content_hash(columns)
     hashed = df.withColumn("_content", content)
@@ -105,32 +105,52 @@ def replace_chars(df: DataFrame, replacements: Sequence[tuple[str, str]],
     return df.select(cols)
 
 
-def cell_errors(spec_columns: Sequence[ColumnSpec]) -> Column:
-    """Array of error structs for one row: null in a not-null column, or bad text."""
+def _checks_for(spec_columns: Sequence[ColumnSpec]) -> list[tuple[Column, Column]]:
+    """(failure condition, error struct) for every rule of every column."""
     checks = []
     for c in spec_columns:
         raw = F.col(c.name)
-        null_error = F.struct(F.lit(c.name).alias("fieldName"), F.lit(NULL_VALUE).alias("fieldValue"),
-                              F.lit(f"{c.name} is null but declared not null").alias("error"))
-        type_error = F.struct(F.lit(c.name).alias("fieldName"), raw.alias("fieldValue"),
-                              F.lit(f"{c.name} is not a valid {c.dtype}"
-                                    + (f" in format {c.fmt}" if c.fmt else "")).alias("error"))
         if not c.nullable:
-            checks.append(F.when(raw.isNull(), null_error))
+            checks.append((raw.isNull(), F.struct(
+                F.lit(c.name).alias("fieldName"), F.lit(NULL_VALUE).alias("fieldValue"),
+                F.lit(f"{c.name} is null but declared not null").alias("error"))))
         if c.dtype.lower() not in ("string", "str", "text"):
-            checks.append(F.when(raw.isNotNull() & ~is_convertible(raw, c.dtype, c.fmt), type_error))
-    if not checks:
-        return F.array().cast(T.ArrayType(ERROR_STRUCT))
-    return F.filter(F.array(*checks), lambda e: e.isNotNull())
+            checks.append((raw.isNotNull() & ~is_convertible(raw, c.dtype, c.fmt), F.struct(
+                F.lit(c.name).alias("fieldName"), raw.alias("fieldValue"),
+                F.lit(f"{c.name} is not a valid {c.dtype}" + (f" in format {c.fmt}" if c.fmt else "")).alias("error"))))
+    return checks
+
+
+def cell_errors(spec_columns: Sequence[ColumnSpec]) -> Column:
+    """Array of error structs for one row: null in a not-null column, or bad text.
+
+    Built as a concatenation of one- or zero-element arrays, which stays in
+    generated code (a lambda filter would not).
+    """
+    empty = F.array().cast(T.ArrayType(ERROR_STRUCT))
+    parts = [F.when(cond, F.array(err)).otherwise(empty) for cond, err in _checks_for(spec_columns)]
+    if not parts:
+        return empty
+    return parts[0] if len(parts) == 1 else F.concat(*parts)
+
+
+def row_is_valid(spec_columns: Sequence[ColumnSpec]) -> Column:
+    """True when no rule of any column fails."""
+    ok = F.lit(True)
+    for cond, _ in _checks_for(spec_columns):
+        ok = ok & ~F.coalesce(cond, F.lit(False))
+    return ok
 
 
 def validate_types(df: DataFrame, spec: DatasetSpec, errors_col: str = "_errors") -> DataFrame:
-    """Attach the per-row array of validation errors; columns stay text."""
-    return df.withColumn(errors_col, cell_errors(spec.columns))
+    """Attach the per-row error array and a validity flag; columns stay text."""
+    return df.withColumn(errors_col, cell_errors(spec.columns)).withColumn("_valid", row_is_valid(spec.columns))
 
 
 def quarantine_rows(df: DataFrame, errors_col: str = "_errors") -> DataFrame:
-    """Rows with no validation error. A filter on the error array: no join, no shuffle."""
+    """Rows with no validation error: a filter on the validity flag, no join, no shuffle."""
+    if "_valid" in df.columns:
+        return df.where(F.col("_valid")).drop(errors_col, "_valid")
     return df.where(F.size(errors_col) == 0).drop(errors_col)
 
 

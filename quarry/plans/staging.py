@@ -56,7 +56,7 @@ def validated_rows(feed: DataFrame, spec: DatasetSpec, name_col: str = SOURCE_FI
     """
     rows = routed_rows(feed, spec, name_col)
     if position and all(p in rows.columns for p in position):
-        keyed = add_row_key(rows, spec.column_names, position=[name_col, *position], keep=["dt"])
+        keyed = add_row_key(rows, spec.column_names, position=list(position), keep=["dt"])
     else:
         keyed = add_row_key(rows, [name_col, *spec.column_names], keep=["dt"])
         keyed = keyed.drop(name_col)
