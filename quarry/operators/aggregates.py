@@ -154,3 +154,74 @@ def map_values(col: Column, mapping: Mapping, default: Column | None = None) ->
     for k, v in mapping.items():
         out = F.when(col == F.lit(k), F.lit(v)).otherwise(out)
     return out
+
+
+def group_sum(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Total per key (``reduceByKey``); combined map-side before the shuffle."""
+    return df.groupBy(key).agg(F.sum(col).alias("total"))
+
+
+def group_count(df: DataFrame, key: str, order_by: str | None = None) -> DataFrame:
+    """Rows per key, optionally ordered by ``key`` or ``count``."""
+    out = df.groupBy(key).agg(F.count(F.lit(1)).alias("count"))
+    if order_by == "count":
+        return out.orderBy(F.col("count").desc(), F.col(key))
+    return out.orderBy(key) if order_by == "key" else out
+
+
+def group_mean(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Mean per key, ignoring nulls."""
+    return df.groupBy(key).agg(F.avg(col).alias("mean"))
+
+
+def group_collect(df: DataFrame, key: str, col: str) -> DataFrame:
+    """Sorted list of values per key (``groupByKey``); the list is the result, so it lives in one row."""
+    return df.groupBy(key).agg(F.sort_array(F.collect_list(col)).alias("values"))
+
+
+def combine_by_key(df: DataFrame, key: str, aggs: Sequence[Column]) -> DataFrame:
+    """Several mergeable aggregates per key in one pass (``combineByKey``)."""
+    return df.groupBy(key).agg(*aggs)
+
+
+def ordered_fold(df: DataFrame, key: str, col: str, order: Sequence[str], reverse: bool = False,
+                 sep: str = "|", prefix: str = "") -> DataFrame:
+    """Values of each key folded in an explicit order into one string (prefix applied once).
+
+    The values are sorted by ``order`` inside one aggregate, so the result
+    does not depend on partitioning.
+    """
+    items = F.sort_array(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(col).alias("_v"))),
+                         asc=not reverse)
+    folded = F.array_join(F.transform(items, lambda s: s["_v"].cast("string")), sep)
+    return df.groupBy(key).agg(F.concat(F.lit(prefix), folded).alias("folded"))
+
+
+def accumulate_total(df: DataFrame, col: str, name: str = "total"):
+    """Gather a total as a side effect of another pass: returns (observed frame, observation)."""
+    from pyspark.sql import Observation
+    obs = Observation(name)
+    return df.observe(obs, F.sum(col).alias(name)), obs
+
+
+def predicate_summary(df: DataFrame, predicate: Column, order: Sequence[Column], value: str) -> DataFrame:
+    """How many rows match, whether any does, and ``value`` of the first match in ``order``."""
+    position = F.struct(*order)
+    return df.agg(F.count_if(predicate).alias("n_match"),
+                  F.coalesce(F.bool_or(predicate), F.lit(False)).alias("any_match"),
+                  F.min_by(F.when(predicate, F.col(value)), F.when(predicate, position)).alias("first_match"))
+
+
+def word_count(df: DataFrame, col: str, sep: str = " ") -> DataFrame:
+    """Case-sensitive token counts; empty tokens dropped."""
+    pattern = "".join(ch if ch.isalnum() else "\\" + ch for ch in sep)
+    words = df.select(F.explode(F.filter(F.split(F.col(col), pattern), lambda w: w != "")).alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def age_distribution(df: DataFrame, year: Column, base_year: int | None = None, sentinel: int = 1900) -> DataFrame:
+    """Counts per year, or per ``base_year - year`` with the sentinel year dropped."""
+    years = df.select(year.alias("year")).where(F.col("year") != sentinel)
+    if base_year is None:
+        return years.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
+    return years.groupBy((F.lit(base_year) - F.col("year")).alias("age")).agg(F.count(F.lit(1)).alias("n"))

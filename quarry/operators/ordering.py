@@ -93,3 +93,42 @@ def exact_median(df: DataFrame, col: str) -> DataFrame:
         F.when(covers(lo), F.col(col).cast("double")).alias("_lo"),
         F.when(covers(hi), F.col(col).cast("double")).alias("_hi"))
     return picked.agg(((F.max("_lo") + F.max("_hi")) / 2).alias("median"))
+
+
+def key_positions(df: DataFrame, key: str, order: Sequence[Column | str], position_col: str = "position") -> DataFrame:
+    """1-based position of each row within its key in ``order``, without a per-key window.
+
+    A global index in (key, order) by range partitioning splits a large key
+    across tasks; a key's position is the index minus the key's first index.
+    """
+    indexed = zip_with_index(df, [key, *order], "_g")
+    first = indexed.groupBy(key).agg(F.min("_g").alias("_first"))
+    return indexed.join(first, key).select(*df.columns, (F.col("_g") - F.col("_first") + 1).cast("int")
+                                           .alias(position_col))
+
+
+def per_key_holdout(df: DataFrame, key: str, order: Sequence[Column | str], start: int, stop: int,
+                    max_test: int) -> DataFrame:
+    """Rows ``start..stop`` of each key go to test, in (key, position) order, until ``max_test`` rows."""
+    pos = key_positions(df, key, order)
+    if max_test <= 0:
+        return pos.withColumn("split", F.lit("train"))
+    cands = pos.where((F.col("position") >= start) & (F.col("position") <= stop)).select(key, "position")
+    ranked = zip_with_index(cands, [key, "position"], "_c")
+    test = ranked.where(F.col("_c") < max_test).select(key, "position", F.lit(True).alias("_test"))
+    out = pos.join(test, [key, "position"], "left")
+    return out.select(*df.columns, "position", F.when(F.col("_test"), "test").otherwise("train").alias("split"))
+
+
+def take_while_span(df: DataFrame, key: str, order: Sequence[str], predicate: Column,
+                    flag: str = "in_prefix") -> DataFrame:
+    """Mark each key's rows before its first row failing ``predicate`` (in ``order``).
+
+    The first failing position per key is a min-aggregate (combined
+    map-side), joined back; later passing rows stay in the remainder.
+    """
+    position = F.struct(*[F.col(o) for o in order])
+    first_fail = df.where(~F.coalesce(predicate, F.lit(False))).groupBy(key) \
+        .agg(F.min(position).alias("_first_fail"))
+    joined = df.join(first_fail, key, "left")
+    return joined.select(*df.columns, (F.col("_first_fail").isNull() | (position < F.col("_first_fail"))).alias(flag))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import clean_title, extract_year, hour_of_day, split_words, time_of_day
 from quarry.operators.aggregates import distinct_counts, fixed_histogram, value_shares
 from quarry.operators.joins import attach_one_row
-from quarry.operators.ordering import contiguous_folds, exact_median, zip_with_index
+from quarry.operators.ordering import contiguous_folds, exact_median, per_key_holdout, zip_with_index
 from quarry.session import work_dir
 from quarry.sources.files import read_csv_typed
 from quarry.tables import read_table
@@ -106,33 +106,15 @@ FROM h GROUP BY 1
 """
 
 
-def user_positions(r: DataFrame, order=("rated_at", "movie_id", "rating")) -> DataFrame:
-    """Each rating's 1-based position within its user's ratings in ``order``.
-
-    A window per user would put a heavy user's whole history in one task.
-    Instead all ratings get a global index in (user, order) by range
-    partitioning – which splits a heavy user across tasks – and a user's
-    position is the index minus the user's first index (a min-aggregate).
-    """
-    indexed = zip_with_index(r, ["user_id", *order], "_g")
-    first = indexed.groupBy("user_id").agg(F.min("_g").alias("_first"))
-    return indexed.join(first, "user_id").select(
-        *r.columns, (F.col("_g") - F.col("_first") + 1).cast("int").alias("position"))
-
-
 def ratings_user_holdout(spark: SparkSession, data_dir: str, start: int = 1, stop: int = 10,
                          max_test: int = 100_000) -> DataFrame:
-    """Each user's ratings start..stop go to test, in (user, position) order, until ``max_test``."""
-    pos = user_positions(ratings(spark, data_dir).select(*RATING_COLUMNS))
-    candidate = (F.col("position") >= start) & (F.col("position") <= stop)
-    if max_test <= 0:
-        return pos.select(*RATING_COLUMNS, "position", F.lit("train").alias("split"))
-    cands = pos.where(candidate)
-    ranked = zip_with_index(cands, ["user_id", "position"], "_c")
-    test = ranked.where(F.col("_c") < max_test).select("user_id", "position", F.lit(True).alias("_test"))
-    out = pos.join(test, ["user_id", "position"], "left")
-    return out.select(*RATING_COLUMNS, "position",
-                      F.when(F.col("_test"), "test").otherwise("train").alias("split"))
+    """Each user's ratings start..stop go to test, in (user, position) order, until ``max_test``.
+
+    Positions come from a range-partitioned global index rather than a
+    per-user window, so a heavy user is spread over many tasks.
+    """
+    r = ratings(spark, data_dir).select(*RATING_COLUMNS)
+    return per_key_holdout(r, "user_id", ["rated_at", "movie_id", "rating"], start, stop, max_test)
 
 
 RATINGS_USER_HOLDOUT_SQL = """

@@ -10,6 +10,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.quality import cascade_delete
 from quarry.session import work_dir
 from quarry.tables import read_table
 
@@ -134,16 +135,6 @@ UNION ALL SELECT 'salary_positive', CAST(emp_no AS VARCHAR) || '|' || strftime(f
 """
 
 
-def cascade_delete(parent: DataFrame, children: dict[str, DataFrame], deleted_keys: DataFrame,
-                   key: str) -> dict[str, DataFrame]:
-    """Remove the parent rows with a deleted key and, by cascade, the child rows referring to them."""
-    keys = deleted_keys.select(key).distinct()
-    out = {"__parent__": parent.join(keys, key, "left_anti")}
-    for name, child in children.items():
-        out[name] = child.join(keys, key, "left_anti")
-    return out
-
-
 CASCADE_CUTOFF = dt_mod.date(1986, 1, 1)
 
 
@@ -158,7 +149,7 @@ def staff_cascade_delete(spark: SparkSession, data_dir: str, hired_before: dt_mo
     deleted = s.where(F.col("hire_date") < F.lit(hired_before)).select("emp_no")
     kept = cascade_delete(s, {"dept_history": d, "pay_history": p}, deleted, "emp_no")
     root = out_dir or work_dir(spark, "staff_cascade_delete")
-    tables = {"staff": (s, kept["__parent__"]), "dept_history": (d, kept["dept_history"]),
+    tables = {"staff": (s, kept["parent"]), "dept_history": (d, kept["dept_history"]),
               "pay_history": (p, kept["pay_history"])}
     counts = []
     for name, (before, after) in tables.items():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import equal_width_histogram
 from quarry.operators.joins import attach_one_row, broadcast_if_small, cogroup, subtract_rows
-from quarry.operators.ordering import exact_median, zip_with_index
+from quarry.operators.ordering import exact_median, take_while_span, zip_with_index
 from quarry.operators.sampling import (random_split_column, sample_bernoulli, sample_by_key, sample_exact,
                                        sample_with_replacement)
 from quarry.operators.staging import (one_row_per_key, partition_from_filename, replace_chars,
@@ -555,12 +555,8 @@ def account_spend_take_while(spark: SparkSession, data_dir: str, limit: float =
     a min-aggregate – combined map-side – joined back to the rows.
     """
     staged = _staged(spark, data_dir).where(F.col("accountID").isNotNull()).select(*ROW_COLUMNS)
-    position = F.struct(F.col("transactionDate"), F.col("transactionID"), F.col(AMOUNT))
-    fails = F.col(AMOUNT).isNull() | (F.col(AMOUNT) > limit)
-    first_fail = staged.where(fails).groupBy("accountID").agg(F.min(position).alias("_first_fail"))
-    joined = staged.join(first_fail, "accountID", "left")
-    in_prefix = F.col("_first_fail").isNull() | (position < F.col("_first_fail"))
-    return joined.select(*ROW_COLUMNS, in_prefix.alias("in_prefix"))
+    passes = F.col(AMOUNT).isNotNull() & (F.col(AMOUNT) <= limit)
+    return take_while_span(staged, "accountID", ["transactionDate", "transactionID", AMOUNT], passes)
 
 
 ACCOUNT_SPEND_TAKE_WHILE_SQL = _STAGED + """

@@ -137,3 +137,24 @@ def read_file_corpus(spark: SparkSession, path: str, glob: str = "*", tail: int
                     F.least(F.col("n_lines"), F.lit(tail)).cast("int")))
         out = out.withColumn("tail_text", F.array_join(keep, "\n"))
     return out.drop("_lines")
+
+
+def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+    """Flat or nested rows as JSON lines (microsecond timestamps)."""
+    df.write.mode(mode).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
+
+
+def avro_roundtrip(df: DataFrame, path: str, schema_json: str | None = None) -> DataFrame:
+    """Write Avro container files and read them back, optionally with a reader schema."""
+    from quarry.sources.partitioned import format_name
+    df.write.format(format_name("avro")).mode("overwrite").save(path)
+    return avro_projected_read(df.sparkSession, path, schema_json)
+
+
+def avro_projected_read(spark: SparkSession, path: str, schema_json: str | None = None) -> DataFrame:
+    """Read Avro files resolved against a (narrower) reader schema given as Avro JSON."""
+    from quarry.sources.partitioned import format_name
+    reader = spark.read.format(format_name("avro"))
+    if schema_json:
+        reader = reader.option("avroSchema", schema_json)
+    return reader.load(path)

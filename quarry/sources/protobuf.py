@@ -85,3 +85,8 @@ def decode_messages(df: DataFrame, fields: Sequence[tuple[str, int, str]], name:
 
     decoded = df.select(decode(F.col(in_col)).alias("_m"))
     return decoded.select("_m.*")
+
+
+def protobuf_roundtrip(df: DataFrame, fields: Sequence[tuple[str, int, str]], name: str) -> DataFrame:
+    """Encode rows as messages and decode them with the same type: the rows come back unchanged."""
+    return decode_messages(encode_messages(df, fields, name), fields, name)
