@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.joins import attach_one_row
-from quarry.session import cut_lineage
 
 _LOCAL_BITS = 33  # monotonically_increasing_id = partition id << 33 | position in partition
 
@@ -28,9 +27,12 @@ def zip_with_index(df: DataFrame, order: Sequence[Column | str], index_col: str
     """Dense, zero-based index over ``df`` in ``order``.
 
     Rows equal on every sort key take consecutive indices in some order.
-    The ranged and locally numbered rows are checkpointed to the shared
-    folder so that the per-range sizes and the final offsets come from one
-    materialisation, even if executors are lost in between.
+    The partition count is fixed by the caller (adaptive execution does not
+    coalesce it) and the range bounds are computed once for the plan, so
+    every evaluation – the per-range sizes and the final numbering, or a
+    recomputation after a lost executor – puts the same rows in the same
+    range. Only the numbering of rows tied on every key may differ between
+    evaluations, which the result cannot observe.
     """
     keys = _sort_keys(order)
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
@@ -38,7 +40,6 @@ def zip_with_index(df: DataFrame, order: Sequence[Column | str], index_col: str
     local = ranged.select("*", F.spark_partition_id().alias("_pid"),
                           F.monotonically_increasing_id().alias("_mid"))
     local = local.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS))
-    local = cut_lineage(local)
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
@@ -62,7 +63,6 @@ def weighted_positions(values: DataFrame, value_col: str, weight_col: str) -> Da
     """
     n_parts = values.sparkSession.sparkContext.defaultParallelism
     ranged = values.repartitionByRange(n_parts, F.col(value_col)).withColumn("_pid", F.spark_partition_id())
-    ranged = cut_lineage(ranged)
     sizes = ranged.groupBy("_pid").agg(F.sum(weight_col).alias("_w"))
     w_off = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_w").over(w_off), F.lit(0)).alias("_offset"))
