@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import split_words
-from quarry.functions.validation import NUMBER_PATTERN
 from quarry.functions.hashing import murmur3_bucket
+from quarry.operators.cleaning import coerce_numeric_column
 from quarry.operators.joins import attach_one_row, broadcast_if_small
 from quarry.operators.ordering import zip_with_index
 from quarry.session import work_dir
@@ -33,17 +33,11 @@ def raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_features")
 
 
-def coerce_numeric(col: Column, default: float = 0.0) -> Column:
-    """Strip double quotes and read a plain number; anything else becomes ``default``."""
-    text = F.replace(col, F.lit('"'), F.lit(""))
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double")).otherwise(F.lit(default))
-
-
 def typed_pages(raw: DataFrame) -> DataFrame:
     """Raw page fields as numbers: quotes removed, missing markers and junk as 0.0."""
     return raw.select("url", "urlid", "alchemy_category",
-                      *[coerce_numeric(F.col(c)).alias(c) for c in FEATURES],
-                      coerce_numeric(F.col("label")).alias("label"))
+                      *[coerce_numeric_column(F.col(c)).alias(c) for c in FEATURES],
+                      coerce_numeric_column(F.col("label")).alias("label"))
 
 
 def page_features_typed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quarry.functions.text import canonical_label, category_from_prefix
 from quarry.operators.aggregates import (covariance_correlation, crosstab, describe_columns,
                                          frequency_tables, missing_profile)
+from quarry.operators.cleaning import group_modes
 from quarry.operators.joins import attach_one_row, broadcast_if_small
 from quarry.tables import read_table
 
@@ -110,16 +111,6 @@ FROM outlet_sales GROUP BY 1
 """
 
 
-def group_modes(df: DataFrame, col: str, by: str) -> DataFrame:
-    """Most frequent non-null ``col`` per ``by`` group, lowest value on ties.
-
-    Counts per (group, value) are an ordinary aggregate; the winner per group
-    is the value minimising (-count, value).
-    """
-    counts = df.where(F.col(col).isNotNull()).groupBy(by, col).agg(F.count(F.lit(1)).alias("_n"))
-    return counts.groupBy(by).agg(F.min_by(F.col(col), F.struct(-F.col("_n"), F.col(col))).alias(f"mode_{col}"))
-
-
 def clean_sales(df: DataFrame) -> DataFrame:
     """Canonical fat label, category, mean-filled weight and visibility, group-mode size.
 
@@ -127,7 +118,8 @@ def clean_sales(df: DataFrame) -> DataFrame:
     table (one row per type), both attached by broadcast.
     """
     means = df.agg(F.avg("Item_Weight").alias("_w_mean"), F.avg("Item_Visibility").alias("_v_mean"))
-    modes = broadcast_if_small(group_modes(df, "Outlet_Size", "Outlet_Type"), MAX_CATEGORIES)
+    modes = broadcast_if_small(group_modes(df, "Outlet_Size", "Outlet_Type")
+                               .withColumnRenamed("_mode", "mode_Outlet_Size"), MAX_CATEGORIES)
     out = attach_one_row(df, means).join(modes, "Outlet_Type", "left")
     return out.select(
         "*", canonical_fat(F.col("Item_Fat_Content")).alias("fat"),

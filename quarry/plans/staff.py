@@ -10,6 +10,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.columns import records_as_map, to_keyed_cells
 from quarry.operators.quality import cascade_delete
 from quarry.session import work_dir
 from quarry.tables import read_table
@@ -234,19 +235,9 @@ FROM pay_history WHERE from_date > DATE '2015-01-01'
 # ------------------------------------------------------------- reshaping
 
 
-def _as_text(df: DataFrame, col: str):
-    if dict(df.dtypes)[col] == "date":
-        return F.date_format(F.col(col), "yyyy-MM-dd")
-    return F.col(col).cast("string")
-
-
 def staff_keyed_cells(spark: SparkSession, data_dir: str, family: str = "info") -> DataFrame:
-    """Wide-column cells (row key, family, qualifier, value) of staff, nulls omitted."""
-    s = staff(spark, data_dir)
-    cells = F.array(*[F.struct(F.lit(c).alias("qualifier"), _as_text(s, c).alias("value")) for c in STAFF_FIELDS])
-    out = s.select(F.col("emp_no").cast("string").alias("row_key"), F.explode(cells).alias("cell"))
-    return out.where(F.col("cell.value").isNotNull()).select(
-        "row_key", F.lit(family).alias("family"), "cell.qualifier", "cell.value")
+    """Wide-column cells (row key, family, qualifier, value) of staff, nulls omitted; dates as ISO text."""
+    return to_keyed_cells(staff(spark, data_dir), "emp_no", family, STAFF_FIELDS)
 
 
 STAFF_KEYED_CELLS_SQL = " UNION ALL ".join(
@@ -257,11 +248,7 @@ STAFF_KEYED_CELLS_SQL = " UNION ALL ".join(
 
 def staff_records_as_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each staff record as a map from field name to text value (null values keep their key)."""
-    s = staff(spark, data_dir)
-    pairs = []
-    for c in STAFF_FIELDS:
-        pairs += [F.lit(c), _as_text(s, c)]
-    return s.select("emp_no", F.create_map(*pairs).alias("fields"))
+    return records_as_map(staff(spark, data_dir), STAFF_FIELDS, keep=["emp_no"])
 
 
 def fixed_width_fields() -> list[tuple[str, int, str]]:

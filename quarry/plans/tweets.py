@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import split_words
+from quarry.operators.aggregates import word_count
+from quarry.operators.columns import array_combine, array_transform
 from quarry.operators.ordering import zip_with_index
 from quarry.session import work_dir
 from quarry.sources import protobuf as pb
@@ -108,12 +110,6 @@ SELECT *, CAST(row_number() OVER (ORDER BY n_posts DESC, id_str NULLS FIRST) AS
 """
 
 
-def word_count(df: DataFrame, col: str) -> DataFrame:
-    """Case-sensitive word count over text split on single spaces (empty tokens dropped)."""
-    words = df.select(F.explode(split_words(F.col(col))).alias("word"))
-    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-
-
 def tweet_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count over every delivered post text."""
     return word_count(tweets(spark, data_dir), "text")
@@ -150,17 +146,18 @@ FROM f GROUP BY id_str
 def tweet_hashtag_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Array operations on each post's hashtags: transform, filter, reduce, reverse, union."""
     posts = distinct_posts(tweets(spark, data_dir))
-    tags = F.transform(F.coalesce(F.col(HASHTAGS), F.array()), lambda h: h["text"])
+    tags = array_transform(F.coalesce(F.col(HASHTAGS), F.array()), fn=lambda h: h["text"])
     p = posts.select("id", "text", tags.alias("tags"))
-    lower_tags = F.transform("tags", lambda t: F.lower(t))
-    words = F.transform(split_words(F.col("text")), lambda w: F.lower(w))
+    lower_tags = array_transform(F.col("tags"), fn=F.lower)
+    words = array_transform(split_words(F.col("text")), fn=F.lower)
+    combined = array_combine(F.col("tags"), F.col("tags"))
     return p.select(
         "id", lower_tags.alias("lower_tags"),
-        F.filter("tags", lambda t: F.length(t) >= 6).alias("long_tags"),
-        F.size("tags").alias("n_tags"), F.get(F.col("tags"), 0).alias("first_tag"),
-        F.reverse("tags").alias("reversed_tags"),
+        array_transform(F.col("tags"), keep=lambda t: F.length(t) >= 6).alias("long_tags"),
+        F.size("tags").alias("n_tags"), combined["head"].alias("first_tag"),
+        combined["reversed"].alias("reversed_tags"),
         F.aggregate("tags", F.lit(0), lambda acc, t: acc + F.length(t)).alias("tag_chars"),
-        F.array_union(lower_tags, words).alias("all_words"))
+        array_combine(lower_tags, words)["union"].alias("all_words"))
 
 
 def tweet_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
