@@ -22,6 +22,13 @@ def _sort_keys(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(o) if isinstance(o, str) else o for o in order]
 
 
+def _range_partitions(df: DataFrame) -> int:
+    """Ranges for a global order: the larger of the cluster's parallelism and the shuffle partitions."""
+    spark = df.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(spark.sparkContext.defaultParallelism, shuffle)
+
+
 def zip_with_index(df: DataFrame, order: Sequence[Column | str], index_col: str = "row_index",
                    partitions: int | None = None) -> DataFrame:
     """Dense, zero-based index over ``df`` in ``order``.
@@ -35,7 +42,7 @@ def zip_with_index(df: DataFrame, order: Sequence[Column | str], index_col: str
     evaluations, which the result cannot observe.
     """
     keys = _sort_keys(order)
-    n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    n_parts = partitions or _range_partitions(df)
     ranged = df.repartitionByRange(n_parts, *keys).sortWithinPartitions(*keys)
     local = ranged.select("*", F.spark_partition_id().alias("_pid"),
                           F.monotonically_increasing_id().alias("_mid"))
@@ -61,7 +68,7 @@ def weighted_positions(values: DataFrame, value_col: str, weight_col: str) -> Da
     The table is range-partitioned on the value; a running sum inside each
     range plus the totals of earlier ranges gives the global running sum.
     """
-    n_parts = values.sparkSession.sparkContext.defaultParallelism
+    n_parts = _range_partitions(values)
     ranged = values.repartitionByRange(n_parts, F.col(value_col)).withColumn("_pid", F.spark_partition_id())
     sizes = ranged.groupBy("_pid").agg(F.sum(weight_col).alias("_w"))
     w_off = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)

@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.validation import convert, is_convertible
+from quarry.operators.ordering import key_positions
 from quarry.plans.spec import ColumnSpec, DatasetSpec
 
 ERROR_SEVERITY = "ErrorSeverity"
@@ -72,11 +73,10 @@ def add_row_key(df: DataFrame, columns: Sequence[str], position: Sequence[str] |
     if position:
         rk = F.sha2(F.concat_ws("\u001f", *[F.col(p).cast("string") for p in position]), 256)
         return df.select(rk.alias(key), *keep, *columns)
-    content = row_content_hash(columns)
-    hashed = df.withColumn("_content", content)
-    ordinal = F.row_number().over(Window.partitionBy("_content").orderBy("_content"))
-    rk = F.sha2(F.concat_ws(":", F.col("_content"), ordinal.cast("string")), 256)
-    return hashed.select(rk.alias(key), *keep, *columns)
+    hashed = df.withColumn("_content", row_content_hash(columns)).withColumn("_seq", F.monotonically_increasing_id())
+    numbered = key_positions(hashed, "_content", ["_seq"], "_ordinal")
+    rk = F.sha2(F.concat_ws(":", F.col("_content"), F.col("_ordinal").cast("string")), 256)
+    return numbered.select(rk.alias(key), *keep, *columns)
 
 
 def replace_chars(df: DataFrame, replacements: Sequence[tuple[str, str]],
