@@ -9,7 +9,7 @@ tables, for tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import equal_width_histogram
@@ -21,7 +21,7 @@ from quarry.operators.staging import (one_row_per_key, partition_from_filename,
                                       route_dataset)
 from quarry.plans import staging as st
 from quarry.plans.spec import DATASETS, DEMOGRAPHICS, TRANSACTIONS
-from quarry.plans.staging_sql import (ACCOUNT_SNAPSHOTS_SQL, LATEST_SNAPSHOT_SQL,
+from quarry.plans.staging_sql import (ACCOUNT_SNAPSHOTS_SQL, LATEST_SNAPSHOT_SQL, ROUTED_ACCOUNTS_SQL,
                                       STAGED_TRANSACTIONS_SQL)
 from quarry.session import work_dir
 from quarry.sources.partitioned import format_name, read_partitioned
@@ -666,3 +666,88 @@ def staged_avro_projected_read(spark: SparkSession, data_dir: str) -> DataFrame:
 STAGED_AVRO_PROJECTED_READ_SQL = _STAGED + """
 SELECT dt, transactionID, accountID, transactionAmountUSD FROM staged
 """
+
+
+# ------------------------------------------------------------ feed-quality reports
+
+
+def staging_error_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file day and field: rejected cells, rows staged that day, and the error rate.
+
+    Watches feed quality over time: a field whose error rate jumps on a day
+    points at a changed upstream format.
+    """
+    validated = st.validated_rows(st.transaction_feed(spark, data_dir), TRANSACTIONS)
+    rows_per_day = validated.groupBy("dt").agg(F.count(F.lit(1)).alias("n_rows"))
+    errors = st.rejected_cells(validated).groupBy("dt", "fieldName").agg(F.count(F.lit(1)).alias("n_errors"))
+    out = errors.join(rows_per_day, "dt")
+    return out.select("dt", "fieldName", "n_errors", "n_rows", (F.col("n_errors") / F.col("n_rows")).alias("error_rate"))
+
+
+STAGING_ERROR_SUMMARY_SQL = r"""
+WITH f AS (
+  SELECT CAST(try_strptime(regexp_extract(source_file, '^.*-([^-]*)\.[^.]*$', 1), '%Y_%m_%d') AS DATE) AS dt,
+         nullif(transactionID, '') AS id, nullif(transactionAmountUSD, '') AS amount, nullif(transactionDate, '') AS tdate
+  FROM card_txn_feed WHERE regexp_matches(source_file, 'transactions*')),
+e AS (
+  SELECT dt, 'transactionID' AS fieldName FROM f WHERE id IS NULL
+  UNION ALL SELECT dt, 'transactionAmountUSD' FROM f
+    WHERE amount IS NOT NULL AND NOT regexp_full_match(amount, '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+  UNION ALL SELECT dt, 'transactionDate' FROM f
+    WHERE tdate IS NOT NULL AND NOT (regexp_full_match(tdate, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                     AND try_strptime(tdate, '%Y-%m-%d') IS NOT NULL)),
+r AS (SELECT dt, COUNT(*) AS n_rows FROM f GROUP BY dt)
+SELECT e.dt, e.fieldName, COUNT(*) AS n_errors, any_value(r.n_rows) AS n_rows, COUNT(*) / any_value(r.n_rows) AS error_rate
+FROM e JOIN r ON e.dt IS NOT DISTINCT FROM r.dt GROUP BY e.dt, e.fieldName
+"""
+
+SNAPSHOT_COLUMNS = [c for c in DEMOGRAPHICS.column_names if c != "accountID"]
+
+
+def snapshot_account_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot day: accounts held, and how many are new, changed or carried over unchanged.
+
+    Each day is compared with the previous snapshot day of the same chain
+    (after a gap beyond the look-back every account counts as new). The
+    previous-day table has one row per day and is broadcast.
+    """
+    validated = st.validated_rows(st.account_feed(spark, data_dir), DEMOGRAPHICS)
+    snaps = st.build_snapshots(st.accepted_rows(validated, DEMOGRAPHICS), validated.select("dt"), DEMOGRAPHICS)
+    days = st.snapshot_days(validated.select("dt"), DEMOGRAPHICS.lookback_days)
+    prev = days.select("dt", F.lag("dt").over(Window.partitionBy("chain").orderBy("dt")).alias("prev_dt"))
+    cur = snaps.select("dt", "accountID", *SNAPSHOT_COLUMNS).join(F.broadcast(prev), "dt")
+    before = snaps.select(F.col("dt").alias("prev_dt"), "accountID", F.lit(True).alias("_seen"),
+                          *[F.col(c).alias(f"_p_{c}") for c in SNAPSHOT_COLUMNS])
+    joined = cur.join(before, ["prev_dt", "accountID"], "left")
+    same = F.lit(True)
+    for c in SNAPSHOT_COLUMNS:
+        same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
+    status = F.when(F.col("_seen").isNull(), "new").when(same, "carried").otherwise("changed")
+    per_day = joined.groupBy("dt").agg(
+        F.count(F.lit(1)).alias("n_accounts"), F.count_if(status == "new").alias("n_new"),
+        F.count_if(status == "changed").alias("n_changed"), F.count_if(status == "carried").alias("n_carried"))
+    return per_day
+
+
+SNAPSHOT_ACCOUNT_CHURN_SQL = (
+    "WITH snaps AS (" + ACCOUNT_SNAPSHOTS_SQL + "),\n"
+    """days AS (SELECT DISTINCT dt FROM snaps),
+routed_days AS (SELECT DISTINCT dt FROM (""" + ROUTED_ACCOUNTS_SQL + """) r WHERE dt IS NOT NULL),
+g AS (SELECT dt, lag(dt) OVER (ORDER BY dt) AS p FROM routed_days),
+chain AS (SELECT dt, SUM(CASE WHEN p IS NULL OR date_diff('day', p, dt) > 10 THEN 1 ELSE 0 END)
+          OVER (ORDER BY dt ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS c FROM g),
+prev AS (SELECT dt, lag(dt) OVER (PARTITION BY c ORDER BY dt) AS prev_dt FROM chain),
+j AS (
+  SELECT s.dt, s.accountID,
+    CASE WHEN b.accountID IS NULL THEN 'new'
+         WHEN s.creditLimit IS NOT DISTINCT FROM b.creditLimit AND s.maritalStatus IS NOT DISTINCT FROM b.maritalStatus
+          AND s.sex IS NOT DISTINCT FROM b.sex AND s.education IS NOT DISTINCT FROM b.education
+          AND s.income IS NOT DISTINCT FROM b.income AND s.accountSetupStatus IS NOT DISTINCT FROM b.accountSetupStatus
+          AND s.badFlag IS NOT DISTINCT FROM b.badFlag AND s.age IS NOT DISTINCT FROM b.age THEN 'carried'
+         ELSE 'changed' END AS status
+  FROM snaps s JOIN prev ON prev.dt = s.dt
+  LEFT JOIN snaps b ON b.dt = prev.prev_dt AND b.accountID = s.accountID)
+SELECT dt, COUNT(*) AS n_accounts, COUNT(*) FILTER (WHERE status = 'new') AS n_new,
+       COUNT(*) FILTER (WHERE status = 'changed') AS n_changed, COUNT(*) FILTER (WHERE status = 'carried') AS n_carried
+FROM j GROUP BY dt
+""")
