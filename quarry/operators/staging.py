@@ -74,7 +74,7 @@ def add_row_key(df: DataFrame, columns: Sequence[str], position: Sequence[str] |
         rk = F.sha2(F.concat_ws("\u001f", *[F.col(p).cast("string") for p in position]), 256)
         return df.select(rk.alias(key), *keep, *columns)
     hashed = df.withColumn("_content", row_content_hash(columns)).withColumn("_seq", F.monotonically_increasing_id())
-    numbered = key_positions(hashed, "_content", ["_seq"], "_ordinal")
+    numbered = key_positions(hashed, "_content", ["_seq"], "_ordinal", stable_input=True)
     rk = F.sha2(F.concat_ws(":", F.col("_content"), F.col("_ordinal").cast("string")), 256)
     return numbered.select(rk.alias(key), *keep, *columns)
 

@@ -114,7 +114,8 @@ def ratings_user_holdout(spark: SparkSession, data_dir: str, start: int = 1, sto
     per-user window, so a heavy user is spread over many tasks.
     """
     r = ratings(spark, data_dir).select(*RATING_COLUMNS)
-    return per_key_holdout(r, "user_id", ["rated_at", "movie_id", "rating"], start, stop, max_test)
+    return per_key_holdout(r, "user_id", ["rated_at", "movie_id", "rating"], start, stop, max_test,
+                           stable_input=True)
 
 
 RATINGS_USER_HOLDOUT_SQL = """
@@ -131,7 +132,7 @@ FROM p LEFT JOIN c ON p.user_id = c.user_id AND p.position = c.position
 def ratings_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """k contiguous, disjoint folds in (rated_at, user, film, rating) order."""
     r = ratings(spark, data_dir).select(*RATING_COLUMNS)
-    return contiguous_folds(r, ["rated_at", "user_id", "movie_id", "rating"], k)
+    return contiguous_folds(r, ["rated_at", "user_id", "movie_id", "rating"], k, stable_input=True)
 
 
 RATINGS_KFOLD_SQL = """

@@ -172,17 +172,19 @@ def write_staged(validated: DataFrame, spec: DatasetSpec, root: str, fmt: str =
     rejects are missing. Both writes replace exactly the days processed,
     including days that now have no rows, so re-running a day is idempotent.
     """
-    # The days in the input: a distinct over the file-name column only.
-    processed_days = [r[0] for r in validated.select("dt").distinct().collect() if r[0] is not None]
+    def processed_days():
+        # The days in the input: a distinct over the file-name column only.
+        return [r[0] for r in validated.select("dt").distinct().collect() if r[0] is not None]
+
     replace_partitions(rejected_cells(validated), errors_path(root, spec), processed_days, fmt=fmt)
     if not write_data:
-        return {"data": data_path(root, spec), "errors": errors_path(root, spec), "days": processed_days}
+        return {"data": data_path(root, spec), "errors": errors_path(root, spec)}
     if spec.kind == DIMENSION and snapshots:
         data = build_snapshots(accepted_rows(validated, spec), validated.select("dt"), spec)
     else:
         data = accepted_rows(validated, spec)
     replace_partitions(data, data_path(root, spec), processed_days, fmt=fmt)
-    return {"data": data_path(root, spec), "errors": errors_path(root, spec), "days": processed_days}
+    return {"data": data_path(root, spec), "errors": errors_path(root, spec)}
 
 
 def stage_feed(spark: SparkSession, feed: DataFrame, spec: DatasetSpec, root: str,

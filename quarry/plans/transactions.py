@@ -536,7 +536,9 @@ WHERE t.total IS NOT NULL ORDER BY t.total DESC, l.accountID LIMIT 3
 def transaction_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense zero-based index over staged rows in a fixed order."""
     order = ["dt", "transactionDate", "transactionID", AMOUNT, "accountID", "merchantIndustry"]
-    return zip_with_index(_staged(spark, data_dir).select(*ROW_COLUMNS), [F.col(c).asc_nulls_first() for c in order])
+    # Staged rows are a file scan plus filters and projections: a fixed row order.
+    return zip_with_index(_staged(spark, data_dir).select(*ROW_COLUMNS), [F.col(c).asc_nulls_first() for c in order],
+                          stable_input=True)
 
 
 TRANSACTION_ROW_INDEX_SQL = _STAGED + """

@@ -31,28 +31,34 @@ def replace_partitions(df: DataFrame, path: str, processed_days, partition_col:
                        fmt: str = "parquet") -> list:
     """Replace every processed partition of ``path`` with the rows of ``df``.
 
-    A single processed day (the daily job) is an overwrite of that day's
-    folder, which also clears a day that now has no rows. Several days are
-    one dynamic-overwrite write; when the table already existed (a re-run),
-    days that now have no rows are then overwritten with empty partitions,
-    since dynamic overwrite alone would leave their old files in place.
+    A new table is one dynamic-overwrite write. On an existing table a
+    single processed day (the daily job) is an overwrite of that day's
+    folder, which also clears a day that now has no rows; several days are
+    one dynamic-overwrite write, after which days that now have no rows are
+    overwritten with empty partitions (dynamic overwrite alone would leave
+    their old files in place). ``processed_days`` may be a callable, so the
+    day list is only computed when the table already exists.
     """
-    days = sorted({d for d in processed_days if d is not None})
     spark = df.sparkSession
+    if not _exists(spark, path, fmt):
+        # A new table has no stale partitions: one dynamic write is enough.
+        write_partitioned(df, path, partition_col, fmt)
+        return []
+    if callable(processed_days):
+        processed_days = processed_days()
+    days = sorted({d for d in processed_days if d is not None})
     if len(days) == 1:
         day_rows = df.where(F.col(partition_col) == F.lit(days[0])).drop(partition_col)
         (day_rows.write.format(format_name(fmt)).mode("overwrite")
          .save(f"{path}/{partition_col}={_partition_text(days[0])}"))
         return days
-    existed = _exists(spark, path, fmt)
     write_partitioned(df, path, partition_col, fmt)
-    if existed:
-        written = {r[0] for r in df.select(partition_col).distinct().collect()}
-        empty = spark.createDataFrame([], df.drop(partition_col).schema)
-        for day in days:
-            if day not in written:
-                empty.write.format(format_name(fmt)).mode("overwrite").save(
-                    f"{path}/{partition_col}={_partition_text(day)}")
+    written = {r[0] for r in df.select(partition_col).distinct().collect()}
+    empty = spark.createDataFrame([], df.drop(partition_col).schema)
+    for day in days:
+        if day not in written:
+            empty.write.format(format_name(fmt)).mode("overwrite").save(
+                f"{path}/{partition_col}={_partition_text(day)}")
     return days
 
 
