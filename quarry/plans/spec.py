@@ -1,4 +1,4 @@
-"""Dataset and column contracts for the staging pipeline."""
+"""Dataset and column specifications for the staging pipeline."""
 
 from __future__ import annotations
 
