@@ -180,8 +180,9 @@ def page_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test ROC area per value of one parameter at a time.
 
     Iterations {1, 5, 10, 50} and L2 strength {0.001 ... 10} of logistic
-    regression, naive Bayes smoothing {0.001 ... 10}, and tree depth
-    {1-5, 10, 20} for each impurity.
+    regression, step size {0.001 ... 10} of logistic regression trained by
+    stochastic gradient descent, naive Bayes smoothing {0.001 ... 10}, and
+    tree depth {1-5, 10, 20} for each impurity.
     """
     train, test = _split(spark, data_dir)
     train, test = train.cache(), test.cache()
@@ -197,6 +198,8 @@ def page_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     for s in SMOOTHING_VALUES:
         scored = clf.naive_bayes_score(nb_test, clf.naive_bayes_fit(nb_train, FEATURES, s), FEATURES)
         rows.append(("naive_bayes", "smoothing", "", s, clf.auc_of(scored)))
+    for step in (0.001, 0.01, 0.1, 1.0, 10.0):
+        rows.append(("logistic_sgd", "stepSize", "", step, _sgd_auc(spark, train, test, step)))
     for impurity in ("gini", "entropy"):
         for depth in (1, 2, 3, 4, 5, 10, 20):
             rows.append(("tree", "maxDepth", impurity, float(depth),
@@ -206,6 +209,25 @@ def page_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "algorithm string, parameter string, impurity string, value double, auc double")
 
 
+def _sgd_auc(spark: SparkSession, train: DataFrame, test: DataFrame, step: float, iterations: int = 10) -> float:
+    """Test ROC area of logistic regression trained by SGD with ``step`` (MLlib's RDD trainer).
+
+    Only this trainer exposes a step size; rows become labelled points on
+    the executors and only the model's weights come back to the driver.
+    """
+    from pyspark.mllib.classification import LogisticRegressionWithSGD
+    from pyspark.mllib.regression import LabeledPoint
+    points = train.select("label", *FEATURES).rdd.map(lambda r: LabeledPoint(r[0], list(r[1:])))
+    model = LogisticRegressionWithSGD.train(points, iterations=iterations, step=step, miniBatchFraction=1.0,
+                                            intercept=True)
+    weights, intercept = [float(w) for w in model.weights], float(model.intercept)
+    margin = F.lit(intercept)
+    for w, c in zip(weights, FEATURES):
+        margin = margin + F.lit(w) * F.col(c)
+    scored = test.select("label", (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))).alias("p1"))
+    return clf.auc_of(scored)
+
+
 def page_regularization_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and test ROC area of logistic regression per L2 strength on one 60/40 split."""
     data = clf.assemble(page_features_typed(spark, data_dir), FEATURES)
