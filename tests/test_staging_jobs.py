@@ -103,3 +103,17 @@ def test_snapshot_chain_restarts_after_long_gap(spark):
     acc = acc.select("rowKey", "dt", *DATA_COLS)
     snaps = st.build_snapshots(acc, acc.select("dt"), DEMOGRAPHICS).collect()
     assert sorted((r.dt, r.accountID) for r in snaps) == [(dt.date(2019, 3, 1), "A1"), (dt.date(2019, 3, 21), "A2")]
+
+
+def test_incremental_import_resumes_from_stored_mark(spark, small_dir):
+    from quarry.plans.staff import PAY_IMPORT_START, incremental_import, pay_history, read_high_water
+    root = tempfile.mkdtemp(prefix="quarry-import-")
+    source = pay_history(spark, small_dir)
+    first = incremental_import(spark, source, "from_date", f"{root}/t", f"{root}/s", PAY_IMPORT_START)
+    expected = source.where(F.col("from_date") > F.lit(PAY_IMPORT_START)).count()
+    assert first.count() == expected > 0
+    mark = read_high_water(spark, f"{root}/s")
+    assert mark == str(source.agg(F.max("from_date")).first()[0])
+    second = incremental_import(spark, source, "from_date", f"{root}/t", f"{root}/s", PAY_IMPORT_START)
+    assert second.count() == 0
+    assert spark.read.parquet(f"{root}/t").count() == expected
