@@ -230,7 +230,7 @@ def page_features_libsvm_roundtrip(spark: SparkSession, data_dir: str) -> DataFr
     """Typed features exported as LIBSVM lines and read back as sparse vectors."""
     from pyspark.ml.functions import vector_to_array
     path = f"{work_dir(spark, 'pages_libsvm')}/lines"
-    libsvm_lines(page_features_typed(spark, data_dir), "label", FEATURES).write.mode("overwrite").text(path)
+    libsvm_lines(page_features_typed(spark, data_dir), "label", FEATURES).write.text(path)
     back = read_libsvm(spark, path, len(FEATURES)).select("label", vector_to_array("features").alias("_v"))
     idx = F.filter(F.sequence(F.lit(0), F.lit(len(FEATURES) - 1)), lambda i: F.get(F.col("_v"), i) != 0)
     return back.select("label", idx.alias("indices"), F.filter("_v", lambda v: v != 0).alias("values"))

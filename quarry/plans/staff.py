@@ -154,7 +154,7 @@ def staff_cascade_delete(spark: SparkSession, data_dir: str, hired_before: dt_mo
               "pay_history": (p, kept["pay_history"])}
     counts = []
     for name, (before, after) in tables.items():
-        after.write.mode("overwrite").parquet(f"{root}/{name}")
+        after.write.mode("errorifexists").parquet(f"{root}/{name}")
         written = spark.read.parquet(f"{root}/{name}")
         counts.append(before.agg(F.count(F.lit(1)).alias("n_before"))
                       .join(written.agg(F.count(F.lit(1)).alias("n_after")), how="inner")
@@ -258,7 +258,7 @@ def fixed_width_fields() -> list[tuple[str, int, str]]:
 
 
 def jdbc_import(spark: SparkSession, url: str, table: str, split_by: str, readers: int, target: str,
-                where: str | None = None, properties: dict | None = None) -> DataFrame:
+                where: str | None = None, properties: dict | None = None, mode: str = "errorifexists") -> DataFrame:
     """Copy a database table to delimited files with parallel key-range readers.
 
     Bounds of the split column come from one aggregate query at the source;
@@ -272,5 +272,5 @@ def jdbc_import(spark: SparkSession, url: str, table: str, split_by: str, reader
                              f"WHERE {where}) b", properties=props).first()
     df = spark.read.jdbc(url, source, column=split_by, lowerBound=int(bounds[0] or 0),
                          upperBound=int(bounds[1] or 0) + 1, numPartitions=readers, properties=props)
-    df.write.mode("overwrite").option("nullValue", "\\N").option("dateFormat", "yyyy-MM-dd").csv(target)
+    df.write.mode(mode).option("nullValue", "\\N").option("dateFormat", "yyyy-MM-dd").csv(target)
     return df

@@ -167,8 +167,8 @@ def tweet_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_json_lines(spark, path, TWEET_SCHEMA)
 
 
-def write_json_lines(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
+def write_json_lines(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    df.write.mode(mode).option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

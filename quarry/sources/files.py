@@ -87,9 +87,9 @@ def libsvm_lines(df: DataFrame, label: str, features: Sequence[str]) -> DataFram
     return df.select(F.array_join(parts, " ").alias("value"))
 
 
-def write_text(df: DataFrame, col: str, path: str) -> None:
+def write_text(df: DataFrame, col: str, path: str, mode: str = "errorifexists") -> None:
     """One value per line."""
-    df.select(F.col(col).cast("string").alias("value")).write.mode("overwrite").text(path)
+    df.select(F.col(col).cast("string").alias("value")).write.mode(mode).text(path)
 
 
 def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
@@ -98,18 +98,18 @@ def read_libsvm(spark: SparkSession, path: str, num_features: int) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, files: int | None = None,
-              null_value: str | None = None, date_format: str = "yyyy-MM-dd") -> None:
+              null_value: str | None = None, date_format: str = "yyyy-MM-dd", mode: str = "errorifexists") -> None:
     """CSV export; ``files`` coalesces the output to that many files (opt-in)."""
     out = df.coalesce(files) if files else df
-    writer = out.write.mode("overwrite").option("header", header).option("dateFormat", date_format)
+    writer = out.write.mode(mode).option("header", header).option("dateFormat", date_format)
     if null_value is not None:
         writer = writer.option("nullValue", null_value)
     writer.csv(path)
 
 
-def parquet_roundtrip(df: DataFrame, path: str, codec: str = "snappy") -> DataFrame:
-    """Write Parquet with a codec (``snappy``, ``none`` ...) and read it back."""
-    df.write.mode("overwrite").option("compression", codec).parquet(path)
+def parquet_roundtrip(df: DataFrame, path: str, codec: str = "snappy", mode: str = "errorifexists") -> DataFrame:
+    """Write Parquet with a codec (``snappy``, ``uncompressed`` ...) and read it back."""
+    df.write.mode(mode).option("compression", codec).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -139,15 +139,16 @@ def read_file_corpus(spark: SparkSession, path: str, glob: str = "*", tail: int
     return out.drop("_lines")
 
 
-def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_json(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Flat or nested rows as JSON lines (microsecond timestamps)."""
     df.write.mode(mode).option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX").json(path)
 
 
-def avro_roundtrip(df: DataFrame, path: str, schema_json: str | None = None) -> DataFrame:
+def avro_roundtrip(df: DataFrame, path: str, schema_json: str | None = None,
+                   mode: str = "errorifexists") -> DataFrame:
     """Write Avro container files and read them back, optionally with a reader schema."""
     from quarry.sources.partitioned import format_name
-    df.write.format(format_name("avro")).mode("overwrite").save(path)
+    df.write.format(format_name("avro")).mode(mode).save(path)
     return avro_projected_read(df.sparkSession, path, schema_json)
 
 
