@@ -105,7 +105,7 @@ def replace_chars(df: DataFrame, replacements: Sequence[tuple[str, str]],
     return df.select(cols)
 
 
-def _checks_for(spec_columns: Sequence[ColumnSpec]) -> list[tuple[Column, Column]]:
+def _rules_for(spec_columns: Sequence[ColumnSpec]) -> list[tuple[Column, Column]]:
     """(failure condition, error struct) for every rule of every column."""
     checks = []
     for c in spec_columns:
@@ -128,7 +128,7 @@ def cell_errors(spec_columns: Sequence[ColumnSpec]) -> Column:
     generated code (a lambda filter would not).
     """
     empty = F.array().cast(T.ArrayType(ERROR_STRUCT))
-    parts = [F.when(cond, F.array(err)).otherwise(empty) for cond, err in _checks_for(spec_columns)]
+    parts = [F.when(cond, F.array(err)).otherwise(empty) for cond, err in _rules_for(spec_columns)]
     if not parts:
         return empty
     return parts[0] if len(parts) == 1 else F.concat(*parts)
@@ -137,7 +137,7 @@ def cell_errors(spec_columns: Sequence[ColumnSpec]) -> Column:
 def row_is_valid(spec_columns: Sequence[ColumnSpec]) -> Column:
     """True when no rule of any column fails."""
     ok = F.lit(True)
-    for cond, _ in _checks_for(spec_columns):
+    for cond, _ in _rules_for(spec_columns):
         ok = ok & ~F.coalesce(cond, F.lit(False))
     return ok
 
