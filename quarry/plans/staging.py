@@ -146,11 +146,29 @@ def account_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_snapshots(accepted_rows(validated, DEMOGRAPHICS), validated.select("dt"), DEMOGRAPHICS)
 
 
+def latest_snapshot(accepted: DataFrame, processed_days: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """The latest dated snapshot alone, without expanding the earlier ones.
+
+    It holds, for every key seen in the last chain of days, the key's newest
+    version in that chain – the same rows as the last day of
+    :func:`build_snapshots`, from one aggregate over the versions.
+    """
+    keys = spec.primary_key
+    data_cols = [c for c in spec.column_names if c not in keys]
+    per_day = one_row_per_key(accepted.where(F.col("dt").isNotNull()), ["dt", *keys], data_cols + ["rowKey"])
+    days = snapshot_days(processed_days, spec.lookback_days)
+    last = days.agg(F.max(F.struct("dt", "chain")).alias("_last")).select(
+        F.col("_last.dt").alias("_latest"), F.col("_last.chain").alias("chain"))
+    days_b = broadcast_if_small(days, MAX_SNAPSHOT_DAYS)
+    in_last_chain = per_day.join(days_b, "dt").join(F.broadcast(last), "chain")
+    newest = one_row_per_key(in_last_chain.drop("chain"), keys, ["dt"])
+    return newest.select(F.col("_latest").alias("dt"), *keys, "rowKey", *data_cols)
+
+
 def latest_account_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows of the latest dated snapshot."""
-    snaps = account_snapshots(spark, data_dir)
-    latest = snaps.agg(F.max("dt").alias("dt"))
-    return snaps.join(F.broadcast(latest), "dt")
+    """Rows of the latest dated account snapshot (lazy; nothing written)."""
+    validated = validated_rows(account_feed(spark, data_dir), DEMOGRAPHICS)
+    return latest_snapshot(accepted_rows(validated, DEMOGRAPHICS), validated.select("dt"), DEMOGRAPHICS)
 
 
 # --------------------------------------------------------------------- writes

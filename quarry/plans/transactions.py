@@ -81,8 +81,9 @@ def summarize_account_spend(spark: SparkSession, root: str, fmt: str = "parquet"
     """
     fact = read_partitioned(spark, st.data_path(root, TRANSACTIONS), fmt)
     dim = read_partitioned(spark, st.data_path(root, DEMOGRAPHICS), fmt)
-    latest_day = dim.agg(F.max("dt").alias("dt"))
-    latest = dim.join(F.broadcast(latest_day), "dt").select("accountID")
+    # The latest day comes from partition values; the literal filter then prunes every other day.
+    latest_day = dim.agg(F.max("dt")).first()[0]
+    latest = dim.where(F.col("dt") == F.lit(latest_day)).select("accountID")
     totals = (fact.select("accountID", AMOUNT).join(latest, "accountID")
               .groupBy("accountID").agg(F.sum(AMOUNT).alias("total")))
     return describe_key_and_total(totals)

@@ -117,3 +117,11 @@ def test_incremental_import_resumes_from_stored_mark(spark, small_dir):
     second = incremental_import(spark, source, "from_date", f"{root}/t", f"{root}/s", PAY_IMPORT_START)
     assert second.count() == 0
     assert spark.read.parquet(f"{root}/t").count() == expected
+
+
+def test_latest_snapshot_equals_last_day_of_all_snapshots(spark, odd_dir):
+    snaps = st.account_snapshots(spark, odd_dir)
+    last_day = snaps.agg(F.max("dt")).first()[0]
+    want = sorted(map(tuple, snaps.where(F.col("dt") == last_day).select("dt", *DATA_COLS).collect()), key=str)
+    got = sorted(map(tuple, st.latest_account_snapshot(spark, odd_dir).select("dt", *DATA_COLS).collect()), key=str)
+    assert got == want and len(got) > 0
