@@ -435,8 +435,8 @@ def top_transactions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFra
     order = [F.col(AMOUNT).desc(), F.col("transactionID"), F.col("dt"), F.col("accountID"),
              F.col("transactionDate"), F.col("merchantIndustry")]
     top = _staged(spark, data_dir).where(F.col(AMOUNT).isNotNull()).select(*ROW_COLUMNS).orderBy(*order).limit(k)
-    return zip_with_index(top, order, "_i", partitions=1).select(
-        *ROW_COLUMNS, (F.col("_i") + 1).cast("int").alias("rank"))
+    # At most k rows remain, so numbering them in one ordered window is cheap.
+    return top.select(*ROW_COLUMNS, F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"))
 
 
 TOP_TRANSACTIONS_SQL = _STAGED + """
