@@ -198,7 +198,13 @@ def ordered_fold(df: DataFrame, key: str, col: str, order: Sequence[str], revers
 
 
 def accumulate_total(df: DataFrame, col: str, name: str = "total"):
-    """Gather a total as a side effect of another pass: returns (observed frame, observation)."""
+    """Gather a total as a side effect of another pass: returns (observed frame, observation).
+
+    The total is filled in when an action runs on the observed frame. On this
+    Spark version an observation attaches a manager to its session that MLlib
+    training in the same session cannot serialise; observe in a separate
+    session (``spark.newSession()``) when the session also trains models.
+    """
     from pyspark.sql import Observation
     obs = Observation(name)
     return df.observe(obs, F.sum(col).alias(name)), obs

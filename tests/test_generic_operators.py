@@ -84,7 +84,9 @@ def test_group_ops_and_fold(spark):
     assert back["a"] == "1|3|2"
     s = ag.predicate_summary(df, F.col("v") > 1, [F.col("t"), F.col("k")], "k").first()
     assert tuple(s) == (3, True, "a")
-    observed, obs = ag.accumulate_total(df, "v")
+    # Observed in its own session, so this session stays usable for model training.
+    other = spark.newSession()
+    observed, obs = ag.accumulate_total(other.createDataFrame(df.collect(), df.schema), "v")
     observed.count()
     assert obs.get["total"] == 11
 
