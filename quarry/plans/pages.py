@@ -243,3 +243,32 @@ SELECT label, [CAST(i - 1 AS INTEGER) FOR i IN range(1, 23) IF v[i] <> 0] AS ind
        [x FOR x IN v IF x <> 0] AS "values"
 FROM a
 """
+
+
+_FEATURE_LIST_SQL = "[" + ", ".join(FEATURES) + "]"
+
+PAGE_FEATURES_L2_NORMALIZED_SQL = f"""
+WITH t AS ({TYPED_PAGE_FIELDS_SQL}),
+a AS (SELECT url, {_FEATURE_LIST_SQL} AS v FROM t),
+n AS (SELECT url, v, sqrt(list_sum([x * x FOR x IN v])) AS nrm FROM a)
+SELECT url, CASE WHEN nrm = 0 THEN v ELSE [x / nrm FOR x IN v] END AS normalized FROM n
+"""
+
+PAGE_FEATURES_SCALED_SQL = f"""
+WITH t AS ({TYPED_PAGE_FIELDS_SQL}),
+s AS (SELECT {", ".join(f"stddev_samp({c}) AS s_{c}" for c in FEATURES)} FROM t)
+SELECT url, label,
+  [{", ".join(f"CASE WHEN coalesce(s_{c}, 0) = 0 THEN 0.0 ELSE {c} / s_{c} END" for c in FEATURES)}] AS scaled
+FROM t, s
+"""
+
+PAGE_CATEGORY_ONE_HOT_SQL = f"""
+WITH t AS ({TYPED_PAGE_FIELDS_SQL}),
+c AS (SELECT alchemy_category, row_number() OVER (ORDER BY COUNT(*) DESC, alchemy_category) - 1 AS idx
+      FROM t GROUP BY alchemy_category),
+k AS (SELECT COUNT(*) AS k FROM c)
+SELECT t.url, t.alchemy_category, CAST(c.idx AS INTEGER) AS category_index,
+  list_concat([CASE WHEN i = c.idx THEN 1.0 ELSE 0.0 END FOR i IN range(k.k)], {_FEATURE_LIST_SQL}) AS features,
+  t.label
+FROM t JOIN c USING (alchemy_category), k
+"""
