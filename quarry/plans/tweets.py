@@ -160,6 +160,20 @@ def tweet_hashtag_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
         array_combine(lower_tags, words)["union"].alias("all_words"))
 
 
+TWEET_HASHTAG_ARRAYS_SQL = """
+WITH p AS (SELECT DISTINCT ON (id) id, text,
+             coalesce([h.text FOR h IN extended_tweet.entities.hashtags], []::VARCHAR[]) AS tags FROM tweet_feed),
+q AS (SELECT id, tags, [lower(t) FOR t IN tags] AS lower_tags,
+             [lower(w) FOR w IN string_split(text, ' ') IF w <> ''] AS words FROM p),
+u AS (SELECT *, list_concat(lower_tags, words) AS both_lists FROM q)
+SELECT id, lower_tags, [t FOR t IN tags IF length(t) >= 6] AS long_tags, CAST(len(tags) AS INTEGER) AS n_tags,
+       tags[1] AS first_tag, list_reverse(tags) AS reversed_tags,
+       CAST(coalesce(list_sum([length(t) FOR t IN tags]), 0) AS INTEGER) AS tag_chars,
+       [x FOR x, i IN both_lists IF list_position(both_lists, x) = i] AS all_words
+FROM u
+"""
+
+
 def tweet_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write posts as JSON lines and read them back with the feed's schema."""
     path = f"{work_dir(spark, 'tweet_json')}/posts"
