@@ -251,6 +251,12 @@ def staff_records_as_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return records_as_map(staff(spark, data_dir), STAFF_FIELDS, keep=["emp_no"])
 
 
+STAFF_RECORDS_AS_MAP_SQL = (
+    "SELECT emp_no, MAP {" + ", ".join(
+        f"'{c}': " + (f"strftime({c}, '%Y-%m-%d')" if c.endswith("date") else c) for c in STAFF_FIELDS)
+    + "} AS fields FROM staff")
+
+
 def fixed_width_fields() -> list[tuple[str, int, str]]:
     """Layout of a staff line: (field, width, type)."""
     return [("emp_no", 12, "bigint"), ("birth_date", 10, "date"), ("first_name", 24, "string"),
