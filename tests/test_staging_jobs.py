@@ -125,3 +125,18 @@ def test_latest_snapshot_equals_last_day_of_all_snapshots(spark, odd_dir):
     want = sorted(map(tuple, snaps.where(F.col("dt") == last_day).select("dt", *DATA_COLS).collect()), key=str)
     got = sorted(map(tuple, st.latest_account_snapshot(spark, odd_dir).select("dt", *DATA_COLS).collect()), key=str)
     assert got == want and len(got) > 0
+
+
+def test_accepted_and_rejected_rows_partition_the_input(spark, odd_dir):
+    root = tempfile.mkdtemp(prefix="quarry-staged-")
+    feed = st.transaction_feed(spark, odd_dir)
+    st.stage_feed(spark, feed, TRANSACTIONS, root)
+    data = spark.read.parquet(st.data_path(root, TRANSACTIONS))
+    errors = spark.read.parquet(st.errors_path(root, TRANSACTIONS))
+    data_keys = [r.rowKey for r in data.select("rowKey").collect()]
+    error_keys = {r.rowKey for r in errors.select("rowKey").distinct().collect()}
+    routed = st.routed_rows(feed, TRANSACTIONS).count()
+    assert len(data_keys) == len(set(data_keys))
+    assert not (set(data_keys) & error_keys)
+    assert len(data_keys) + len(error_keys) == routed
+    assert {r.severity for r in errors.select("severity").distinct().collect()} == {"ErrorSeverity"}
