@@ -31,18 +31,16 @@ def _range_partitions(df: DataFrame) -> int:
 
 
 def zip_with_index(df: DataFrame, order: Sequence[Column | str], index_col: str = "row_index",
-                   partitions: int | None = None, stable_input: bool = False) -> DataFrame:
+                   partitions: int | None = None) -> DataFrame:
     """Dense, zero-based index over ``df`` in ``order``.
 
     Rows equal on every sort key take consecutive indices in some order.
-    Range bounds come from a sample of the input, and when the input comes
-    out of a shuffle its row order – hence the sample – can differ between
-    evaluations. The ranged, locally numbered rows are therefore checkpointed
-    to the shared folder once, and both the per-range sizes and the final
-    numbering read that one materialisation (which also survives executor
-    loss). ``stable_input=True`` skips it for inputs whose row order is fixed
-    – a file scan followed only by filters and projections – where every
-    evaluation samples the same rows.
+    Range bounds come from a sample that can differ between evaluations, so
+    the ranged, locally numbered rows are checkpointed to the shared folder
+    once. Both the per-range sizes and the final numbering read that one
+    materialisation, which also survives executor loss. ``partitions`` sets
+    the number of ranges; raise it with the input (a range is sorted by one
+    task).
     """
     keys = _sort_keys(order)
     n_parts = partitions or _range_partitions(df)
@@ -50,8 +48,7 @@ def zip_with_index(df: DataFrame, order: Sequence[Column | str], index_col: str
     local = ranged.select("*", F.spark_partition_id().alias("_pid"),
                           F.monotonically_increasing_id().alias("_mid"))
     local = local.withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), _LOCAL_BITS))
-    if not stable_input:
-        local = cut_lineage(local)
+    local = cut_lineage(local)
     sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_offset"))
@@ -59,10 +56,9 @@ def zip_with_index(df: DataFrame, order: Sequence[Column | str], index_col: str
     return out.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(index_col))
 
 
-def contiguous_folds(df: DataFrame, order: Sequence[Column | str], k: int, fold_col: str = "fold",
-                     stable_input: bool = False) -> DataFrame:
+def contiguous_folds(df: DataFrame, order: Sequence[Column | str], k: int, fold_col: str = "fold") -> DataFrame:
     """k contiguous, disjoint blocks in ``order``: fold = floor(i * k / n)."""
-    indexed = zip_with_index(df, order, "_i", stable_input=stable_input)
+    indexed = zip_with_index(df, order, "_i")
     total = indexed.agg(F.count(F.lit(1)).alias("_total"))
     out = attach_one_row(indexed, total)
     return out.select(*df.columns, F.floor(F.col("_i") * F.lit(k) / F.col("_total")).cast("int").alias(fold_col))
@@ -109,23 +105,22 @@ def exact_median(df: DataFrame, col: str) -> DataFrame:
     return picked.agg(((F.max("_lo") + F.max("_hi")) / 2).alias("median"))
 
 
-def key_positions(df: DataFrame, key: str, order: Sequence[Column | str], position_col: str = "position",
-                  stable_input: bool = False) -> DataFrame:
+def key_positions(df: DataFrame, key: str, order: Sequence[Column | str], position_col: str = "position") -> DataFrame:
     """1-based position of each row within its key in ``order``, without a per-key window.
 
     A global index in (key, order) by range partitioning splits a large key
     across tasks; a key's position is the index minus the key's first index.
     """
-    indexed = zip_with_index(df, [key, *order], "_g", stable_input=stable_input)
+    indexed = zip_with_index(df, [key, *order], "_g")
     first = indexed.groupBy(key).agg(F.min("_g").alias("_first"))
     return indexed.join(first, key).select(*df.columns, (F.col("_g") - F.col("_first") + 1).cast("int")
                                            .alias(position_col))
 
 
 def per_key_holdout(df: DataFrame, key: str, order: Sequence[Column | str], start: int, stop: int,
-                    max_test: int, stable_input: bool = False) -> DataFrame:
+                    max_test: int) -> DataFrame:
     """Rows ``start..stop`` of each key go to test, in (key, position) order, until ``max_test`` rows."""
-    pos = key_positions(df, key, order, stable_input=stable_input)
+    pos = key_positions(df, key, order)
     if max_test <= 0:
         return pos.withColumn("split", F.lit("train"))
     cands = pos.where((F.col("position") >= start) & (F.col("position") <= stop)).select(key, "position")

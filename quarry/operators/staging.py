@@ -66,16 +66,17 @@ def add_row_key(df: DataFrame, columns: Sequence[str], position: Sequence[str] |
     With ``position`` columns (for example the file and the row's index in
     it) the key is a hash of the position: unique, stable across re-runs and
     task retries, and free of any shuffle. Without them the key is
-    the content hash plus an ordinal among identical rows, which needs one
-    shuffle on the content hash; identical rows are interchangeable, so the
-    ordinal assignment does not change the set of keys.
+    a hash of the content plus an ordinal among identical rows: identical rows
+    are counted (combined map-side) and each count is expanded again, so the
+    set of keys depends on the rows alone, not on their order or partitioning.
     """
     if position:
         rk = F.sha2(F.concat_ws("\u001f", *[F.col(p).cast("string") for p in position]), 256)
         return df.select(rk.alias(key), *keep, *columns)
-    hashed = df.withColumn("_content", row_content_hash(columns)).withColumn("_seq", F.monotonically_increasing_id())
-    numbered = key_positions(hashed, "_content", ["_seq"], "_ordinal", stable_input=True)
-    rk = F.sha2(F.concat_ws(":", F.col("_content"), F.col("_ordinal").cast("string")), 256)
+    kept = list(dict.fromkeys([*keep, *columns]))
+    counted = df.groupBy(*kept).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = counted.select(*kept, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_ordinal"))
+    rk = F.sha2(F.concat_ws(":", row_content_hash(kept), F.col("_ordinal").cast("string")), 256)
     return numbered.select(rk.alias(key), *keep, *columns)
 
 
