@@ -40,24 +40,44 @@ def slices(batch: pa.RecordBatch, column: int, limit: int = BATCH_BYTES) -> Iter
 
 
 def map_texts(df: DataFrame, make: Callable[[], Callable[[list], Sequence]], fields: Sequence[T.StructField],
-              text: str = "text") -> DataFrame:
-    """Replace the text column by columns computed from it, batch by batch.
+              text: str = "text", keep: bool = False) -> DataFrame:
+    """Replace the text column by columns computed from it, batch by batch; ``keep`` keeps it as well.
 
     ``make`` runs once per task and returns the function that turns a list of
     texts (nulls included) into one list or array per field. The other columns
-    of ``df`` pass through unchanged.
+    of ``df`` pass through unchanged; one that has the name of a new field
+    gives way to it.
     """
-    kept = [f for f in df.schema.fields if f.name != text]
-    names = [f.name for f in [*kept, *fields]]
+    made_names = {f.name.lower() for f in fields}
+    kept = [f for f in df.schema.fields if f.name != text and f.name.lower() not in made_names]
     types = [to_arrow_type(f.dataType) for f in fields]
     ordered = df.select(*[f.name for f in kept], text)
+    kept += [df.schema[text]] * keep
+    names = [f.name for f in [*kept, *fields]]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = make()
         for batch in batches:
-            for part in slices(batch, len(kept)):
-                made = compute(part.column(len(kept)).to_pylist())
+            for part in slices(batch, batch.num_columns - 1):
+                made = compute(part.column(part.num_columns - 1).to_pylist())
                 columns = [pa.array(values, kind) for values, kind in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], *columns], names=names)
 
     return ordered.mapInArrow(run, T.StructType([*kept, *fields]))
+
+
+def filter_texts(df: DataFrame, make: Callable[[], Callable[[list], Sequence]], text: str = "text") -> DataFrame:
+    """Keep the rows whose text passes, with all their columns.
+
+    ``make`` runs once per task and returns the function that turns a list of
+    texts (nulls included) into one truth value each.
+    """
+    column = df.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keep = make()
+        for batch in batches:
+            for part in slices(batch, column):
+                yield part.filter(pa.array(keep(part.column(column).to_pylist()), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)

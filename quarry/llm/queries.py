@@ -8,10 +8,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import fingerprints, mixing, secrets, sharding, simhash, token_counts
+from quarry.llm import (
+    decontamination,
+    fingerprints,
+    language_id,
+    mixing,
+    secrets,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from quarry.llm.batches import staged
 from quarry.tables import read_table
 
@@ -28,6 +38,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def held_out() -> Column:
+    """True for the fifth of all documents that no model learns from."""
+    return F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 5 == 0
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 150% of the corpus takes from each document."""
     docs = documents(spark, data_dir, "doc_id", "source", "text")
@@ -38,6 +53,14 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is toxic, learned from the labelled ones outside the held-out fifth."""
+    docs = documents(spark, data_dir, "doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels"), ~held_out())
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprint of each document and the smallest id of its near-duplicate group."""
     groups = simhash.near_duplicate_groups(documents(spark, data_dir, "doc_id", "text"), NEAR_WORDS, NEAR_BITS)
@@ -46,6 +69,12 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark passage, with the item and the number of its words found."""
+    found = decontamination.find_leaks(documents(spark, data_dir, "doc_id", "text"), read_table(spark, data_dir, "benchmark"))
+    return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.words")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of secrets in each document."""
     with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as f:
@@ -84,3 +113,11 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as f:
         counted = token_counts.count_tokens(documents(spark, data_dir, "doc_id", "text"), f.read())
     return counted.select("*", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from the ones outside the held-out fifth."""
+    docs = documents(spark, data_dir, "doc_id", "lang", "text")
+    models = language_id.fit_languages(docs, ~held_out())
+    return language_id.identify_languages(docs.drop("lang"), models).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")

@@ -67,3 +67,10 @@ def text_size(text: Column) -> Column:
 def document_keys() -> list[Column]:
     """Order documents by text, so equal texts lie together, then by id."""
     return [F.xxhash64("text"), F.xxhash64("doc_id"), F.col("doc_id")]
+
+
+def shard_documents(docs: DataFrame, shards: int = 8) -> DataFrame:
+    """Add ``shard`` and ``slot`` to documents; columns that already have these names give way."""
+    placed = shard_records(docs, text_size(F.col("text")), document_keys(), shards)
+    own = [F.col("record")[c].alias(c) for c in docs.columns if c.lower() not in ("shard", "slot")]
+    return placed.select(*own, "shard", "slot")

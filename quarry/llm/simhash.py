@@ -49,10 +49,10 @@ def simhash(text: str | None, words: int) -> int:
     return int(np.packbits(votes * 2 > n).view(">i8")[0])
 
 
-def fingerprints(docs: DataFrame, words: int) -> DataFrame:
-    """Replace ``text`` by ``fingerprint``."""
+def fingerprints(docs: DataFrame, words: int, keep: bool = False) -> DataFrame:
+    """Replace ``text`` by ``fingerprint``, or add it with ``keep``."""
     return map_texts(docs, lambda: lambda texts: [[simhash(t, words) for t in texts]],
-                     [T.StructField("fingerprint", T.LongType())])
+                     [T.StructField("fingerprint", T.LongType())], keep=keep)
 
 
 def segment_masks(bits: int, segments: int) -> list[list[int]]:
@@ -97,14 +97,33 @@ def close_pairs(prints: DataFrame, bits: int, segments: int = 5) -> DataFrame:
     return a.join(b, (a["choice"] == b["choice"]) & (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & near).select("a", "b")
 
 
-def near_duplicate_groups(docs: DataFrame, words: int, bits: int) -> DataFrame:
-    """Add ``fingerprint`` and ``group`` in place of ``text``.
+def with_groups(marked: DataFrame, bits: int) -> DataFrame:
+    """Add ``group`` to rows with a ``fingerprint``.
 
     Rows are in one group exactly if a chain of fingerprints at most ``bits``
     apart connects them. Equal fingerprints meet before any join, so a group of
-    copies counts as one fingerprint. Empty and null texts share fingerprint 0.
+    copies counts as one fingerprint.
     """
-    marked = staged(fingerprints(docs, words), "simhash")
     roots = connected_components(close_pairs(marked.select("fingerprint").distinct(), bits))
     joined = marked.join(roots, marked["fingerprint"] == roots["node"], "left")
-    return joined.select(*marked.columns, F.coalesce("root", "fingerprint").alias("group"))
+    return joined.select(*[marked[c] for c in marked.columns], F.coalesce("root", "fingerprint").alias("group"))
+
+
+def near_duplicate_groups(docs: DataFrame, words: int, bits: int) -> DataFrame:
+    """Replace ``text`` by ``fingerprint`` and ``group``. Empty and null texts share fingerprint 0."""
+    return with_groups(staged(fingerprints(docs.drop("group"), words), "simhash"), bits)
+
+
+def one_per_group(docs: DataFrame, words: int, bits: int) -> DataFrame:
+    """The row with the smallest ``doc_id`` of each near-duplicate group, with all its columns.
+
+    Of rows that share that id one stays; a null id comes last. Column names
+    that begin with ``_simhash`` are used inside.
+    """
+    row, order = "_simhash_row", F.struct(F.col("doc_id").isNull(), "doc_id", "_simhash_row")
+    numbered = docs.withColumn(row, F.monotonically_increasing_id())
+    packed = numbered.select("text", F.struct(*[c for c in numbered.columns if c != "text"]).alias("record"))
+    marked = staged(fingerprints(packed, words, keep=True), "simhash-rows").select("text", "record.*", F.col("fingerprint").alias("_simhash"))
+    groups = with_groups(marked.select("doc_id", row, F.col("_simhash").alias("fingerprint")), bits)
+    first = groups.groupBy("group").agg(F.min(order).alias("first")).select(F.col("first")[row].alias(row))
+    return marked.join(first, row, "left_semi").select(*docs.columns)
