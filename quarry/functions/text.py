@@ -26,7 +26,7 @@ def extract_year(col: Column, default: int = 1900) -> Column:
 
 def hour_of_day(epoch_seconds: Column) -> Column:
     """Hour (0-23) of an epoch-seconds value, read in UTC."""
-    return F.hour(F.timestamp_seconds(epoch_seconds.cast("long")))
+    return F.floor(F.pmod(epoch_seconds.cast("long"), F.lit(86_400)) / 3_600).cast("int")
 
 
 def time_of_day(hour: Column) -> Column:
@@ -68,3 +68,9 @@ def canonical_label(col: Column, synonyms: dict) -> Column:
     for k, v in synonyms.items():
         out = F.when(col == F.lit(k), F.lit(v)).otherwise(out)
     return out
+
+
+def text_lines(text: Column) -> Column:
+    """The lines of a whole file; a line end closes its line, so blank last lines count."""
+    parts = F.split(text, "\n")
+    return F.when(F.element_at(parts, -1) == "", F.slice(parts, F.lit(1), F.size(parts) - 1)).otherwise(parts)

@@ -13,11 +13,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Plain decimal or exponent notation: optional sign, digits, optional
-# fraction, optional exponent. No spaces, separators, NaN or infinity.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+# fraction, optional exponent. No spaces, separators, line ends, NaN or infinity.
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # An optional sign followed by digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-BOOLEAN_PATTERN = r"^(?i)(true|false)$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+BOOLEAN_PATTERN = r"^(?i)(true|false)\z"
 
 _INTEGRAL = {"int", "integer", "long", "bigint", "short", "smallint", "byte", "tinyint"}
 _FRACTIONAL = {"double", "float", "real"}
@@ -47,7 +47,7 @@ def datetime_format_regex(fmt: str) -> str:
         else:
             out.append(re.escape(fmt[i]))
             i += 1
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 def normalized_type(dtype: str) -> str:

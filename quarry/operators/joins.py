@@ -1,4 +1,4 @@
-"""Joins: size-checked broadcast, equi, outer, anti, cogroup and set operations."""
+"""Joins: equi, outer, anti, cogroup and set operations."""
 
 from __future__ import annotations
 
@@ -7,22 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A side with at most this many rows is small enough to copy to every executor.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it small.
-
-    Meant for sides that are small by construction (one row per day, per
-    category, per model setting): the count is a cheap job over an already
-    aggregated table. Beyond the bound the plain DataFrame is returned and
-    Spark plans a shuffle join.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
     return left.join(right, on, "inner")
 

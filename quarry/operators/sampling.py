@@ -34,7 +34,7 @@ def poisson_thresholds(mean: float, tail: float = 1e-17) -> list[float]:
     while True:
         cdf += p
         out.append(cdf)
-        if 1.0 - cdf < tail or k > 10_000:
+        if k >= mean and p < tail:
             return out
         k += 1
         p *= mean / k

@@ -20,7 +20,6 @@ from quarry.operators.ordering import key_positions
 from quarry.plans.spec import ColumnSpec, DatasetSpec
 
 ERROR_SEVERITY = "ErrorSeverity"
-WARN_SEVERITY = "WarnSeverity"
 NULL_VALUE = "NULL_VALUE"
 VALIDATION_STAGE = "validate_types"
 
@@ -59,8 +58,16 @@ def row_content_hash(columns: Sequence[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*[F.col(c) for c in columns])), 256)
 
 
+FILE_KEY_LENGTH = 16
+
+
+def file_key(name: Column) -> Column:
+    """How the keys of a file's rows begin."""
+    return F.substring(F.sha2(name, 256), 1, FILE_KEY_LENGTH)
+
+
 def add_row_key(df: DataFrame, columns: Sequence[str], position: Sequence[str] | None = None,
-                keep: Sequence[str] = (), key: str = "rowKey") -> DataFrame:
+                keep: Sequence[str] = (), key: str = "rowKey", file: str | None = None) -> DataFrame:
     """Prepend a deterministic, unique ``rowKey`` and keep ``keep`` + ``columns``.
 
     With ``position`` columns (for example the file and the row's index in
@@ -69,6 +76,8 @@ def add_row_key(df: DataFrame, columns: Sequence[str], position: Sequence[str] |
     a hash of the content plus an ordinal among identical rows: identical rows
     are counted (combined map-side) and each count is expanded again, so the
     set of keys depends on the rows alone, not on their order or partitioning.
+    With ``file`` (a column with the row's file name) the key begins with
+    :func:`file_key`, so a file's rows can be told from others' later.
     """
     if position:
         rk = F.sha2(F.concat_ws("\u001f", *[F.col(p).cast("string") for p in position]), 256)
@@ -77,6 +86,8 @@ def add_row_key(df: DataFrame, columns: Sequence[str], position: Sequence[str] |
     counted = df.groupBy(*kept).agg(F.count(F.lit(1)).alias("_copies"))
     numbered = counted.select(*kept, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))).alias("_ordinal"))
     rk = F.sha2(F.concat_ws(":", row_content_hash(kept), F.col("_ordinal").cast("string")), 256)
+    if file:
+        rk = F.concat(file_key(F.col(file)), F.substring(rk, FILE_KEY_LENGTH + 1, 64 - FILE_KEY_LENGTH))
     return numbered.select(rk.alias(key), *keep, *columns)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from quarry.functions.text import split_words
 from quarry.functions.hashing import murmur3_bucket
 from quarry.operators.cleaning import coerce_numeric_column
-from quarry.operators.joins import attach_one_row, broadcast_if_small
+from quarry.operators.joins import attach_one_row
 from quarry.operators.ordering import zip_with_index
 from quarry.session import work_dir
 from quarry.sources.files import libsvm_lines, read_libsvm
@@ -26,7 +26,6 @@ FEATURES = ["alchemy_category_score", "avglinksize", "commonlinkratio_1", "commo
 BOILERPLATE_SCHEMA = T.StructType([T.StructField("title", T.StringType()), T.StructField("body", T.StringType()),
                                    T.StructField("url", T.StringType())])
 HASH_BUCKETS = 1 << 20
-MAX_VOCABULARY_BROADCAST = 2_000_000
 
 
 def raw_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,7 +122,7 @@ def category_index(df: DataFrame, col: str) -> DataFrame:
 
 def one_hot_with_features(typed: DataFrame) -> DataFrame:
     """``typed`` plus ``category_index`` and ``features`` = one-hot block, then the 22 values."""
-    index = broadcast_if_small(category_index(typed, "alchemy_category"), 100_000)
+    index = category_index(typed, "alchemy_category")
     k = index.agg(F.count(F.lit(1)).cast("int").alias("_k"))
     joined = attach_one_row(typed.join(index, "alchemy_category", "left"), k)
     one_hot = F.transform(F.sequence(F.lit(0), F.col("_k") - 1),
@@ -205,7 +204,7 @@ def page_body_hashed_counts(spark: SparkSession, data_dir: str, buckets: int = H
     tf = body_term_counts(spark, data_dir)
     vocab = tf.select("term").distinct()
     hashed = vocab.select("term", murmur3_bucket(F.col("term"), buckets).alias("bucket"))
-    joined = tf.join(broadcast_if_small(hashed, MAX_VOCABULARY_BROADCAST), "term")
+    joined = tf.join(hashed, "term")
     return joined.groupBy("url", "bucket").agg(F.sum("tf").cast("double").alias("count"))
 
 
@@ -215,7 +214,7 @@ def page_word_totals_join_back(spark: SparkSession, data_dir: str, min_length: i
     words = titles.select("url", F.explode(split_words(F.col("title"))).alias("word")) \
         .where(F.length("word") >= min_length)
     totals = words.groupBy("word").agg(F.count(F.lit(1)).alias("total"))
-    return words.join(broadcast_if_small(totals, MAX_VOCABULARY_BROADCAST), "word").select("url", "word", "total")
+    return words.join(totals, "word").select("url", "word", "total")
 
 
 PAGE_WORD_TOTALS_JOIN_BACK_SQL = f"""

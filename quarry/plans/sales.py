@@ -11,7 +11,8 @@ from quarry.functions.text import canonical_label, category_from_prefix
 from quarry.operators.aggregates import (covariance_correlation, crosstab, describe_columns,
                                          frequency_tables, missing_profile)
 from quarry.operators.cleaning import group_modes
-from quarry.operators.joins import attach_one_row, broadcast_if_small
+from quarry.operators.joins import attach_one_row
+from quarry.session import work_dir
 from quarry.tables import read_table
 
 # Spelling variants of the fat-content label and their canonical form.
@@ -24,7 +25,6 @@ CATEGORICAL_COLUMNS = ["Item_Fat_Content", "Item_Type", "Outlet_Identifier", "Ou
 CORRELATION_PAIRS = [("Item_MRP", "Item_Outlet_Sales"), ("Item_Weight", "Item_MRP"),
                      ("Item_Visibility", "Item_Outlet_Sales")]
 MODEL_BASE_YEAR = 2013
-MAX_CATEGORIES = 100_000
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,11 +115,10 @@ def clean_sales(df: DataFrame) -> DataFrame:
     """Canonical fat label, category, mean-filled weight and visibility, group-mode size.
 
     The fill values come from one-row aggregates and a per-outlet-type mode
-    table (one row per type), both attached by broadcast.
+    table (one row per type).
     """
     means = df.agg(F.avg("Item_Weight").alias("_w_mean"), F.avg("Item_Visibility").alias("_v_mean"))
-    modes = broadcast_if_small(group_modes(df, "Outlet_Size", "Outlet_Type")
-                               .withColumnRenamed("_mode", "mode_Outlet_Size"), MAX_CATEGORIES)
+    modes = group_modes(df, "Outlet_Size", "Outlet_Type").withColumnRenamed("_mode", "mode_Outlet_Size")
     out = attach_one_row(df, means).join(modes, "Outlet_Type", "left")
     return out.select(
         "*", canonical_fat(F.col("Item_Fat_Content")).alias("fat"),
@@ -211,19 +210,19 @@ def fit_sales_model(cleaned: DataFrame):
     return model, labelled, unlabelled
 
 
-def outlet_sales_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predicted sales for the rows without sales, from a model fitted on the rows with them."""
+def outlet_sales_regression(spark: SparkSession, data_dir: str, report_path: str | None = None) -> DataFrame:
+    """Predicted sales for the rows without sales, from a model fitted on the rows with them.
+
+    The model's training MSE, RMSE and R squared are written to ``report_path``
+    (a fresh folder of the shared work area unless given).
+    """
     model, _, unlabelled = fit_sales_model(clean_sales(sales(spark, data_dir)))
+    s = model.summary
+    report = spark.createDataFrame([(s.meanSquaredError, s.rootMeanSquaredError, s.r2)], "mse double, rmse double, r2 double")
+    report.coalesce(1).write.json(report_path or work_dir(spark, "outlet_sales_regression_report"))
     return model.transform(unlabelled).select("Item_Identifier", "Outlet_Identifier", "Item_MRP", "prediction")
 
 
-def sales_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training MSE, RMSE and R squared of the sales model."""
-    model, labelled, _ = fit_sales_model(clean_sales(sales(spark, data_dir)))
-    scored = model.transform(labelled)
-    return regression_metrics(scored, "prediction", "Item_Outlet_Sales")
-
-
 def regression_metrics(df: DataFrame, prediction: str, label: str) -> DataFrame:
     """n, MSE, RMSE, R² and explained variance of predictions against labels, in one pass."""
     p, y = F.col(prediction), F.col(label)

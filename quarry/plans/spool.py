@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.session import work_dir
 from quarry.tables import read_table
 
 # timestamp<TAB>level<TAB>service<TAB>user=N<TAB>message
@@ -20,7 +21,7 @@ def parse_log_lines(df: DataFrame, line: str = "line") -> DataFrame:
     def g(i):
         return F.regexp_extract(F.col(line), LOG_LINE_PATTERN, i)
 
-    ts = F.try_to_timestamp(g(1), F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'"))
+    ts = F.try_to_timestamp(g(1), F.lit("yyyy-MM-dd'T'HH:mm:ssXXX"))
     ok = F.col(line).rlike(LOG_LINE_PATTERN) & ts.isNotNull() & g(4).try_cast("long").isNotNull()
     return df.select("*", ok.alias("_ok"), ts.alias("event_time"), g(2).alias("level"), g(3).alias("service"),
                      g(4).try_cast("long").alias("user_id"), g(5).alias("message"))
@@ -31,14 +32,20 @@ def log_fields(df: DataFrame) -> DataFrame:
         "spool_file", "line_no", "event_time", "level", "service", "user_id", "message")
 
 
-def spool_log_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed log lines with file name and line number; lines that do not parse are left out."""
-    return log_fields(spool_lines(spark, data_dir))
+def spool_log_fields(spark: SparkSession, data_dir: str, unparsed_path: str | None = None) -> DataFrame:
+    """Parsed log lines with file name and line number; lines that do not parse are left out.
+
+    How many lines of each file did not parse is written to ``unparsed_path``
+    (a fresh folder of the shared work area unless given).
+    """
+    lines = spool_lines(spark, data_dir)
+    unparsed_per_file(lines).write.parquet(unparsed_path or work_dir(spark, "spool_unparsed"))
+    return log_fields(lines)
 
 
-def unparsed_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def unparsed_per_file(lines: DataFrame) -> DataFrame:
     """Lines per file that do not parse (blank lines, traces)."""
-    parsed = parse_log_lines(spool_lines(spark, data_dir))
+    parsed = parse_log_lines(lines)
     return parsed.groupBy("spool_file").agg(F.count_if(~F.col("_ok")).alias("n_unparsed"))
 
 
@@ -58,7 +65,7 @@ FROM ({_PARSED_SQL}) p
 
 def spool_errors_per_service_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day and service: ERROR lines, all parsed lines and the error share (retries excluded)."""
-    f = spool_log_fields(spark, data_dir).where(~F.col("spool_file").endswith(".retry"))
+    f = log_fields(spool_lines(spark, data_dir)).where(~F.col("spool_file").endswith(".retry"))
     per = f.groupBy(F.to_date("event_time").alias("day"), "service").agg(
         F.count_if(F.col("level") == "ERROR").alias("n_errors"), F.count(F.lit(1)).alias("n_lines"))
     return per.where(F.col("n_errors") > 0).select(

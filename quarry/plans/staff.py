@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.columns import records_as_map, to_keyed_cells
 from quarry.operators.quality import cascade_delete
-from quarry.session import work_dir
+from quarry.session import path_exists, work_dir
 from quarry.tables import read_table
 
 OPEN_END = dt_mod.date(9999, 1, 1)
@@ -179,13 +179,10 @@ UNION ALL SELECT 'pay_history', COUNT(*), COUNT(*) FILTER (WHERE emp_no IN (SELE
 
 def read_high_water(spark: SparkSession, state_path: str):
     """The stored high-water mark, or None when no import has run."""
-    try:
-        rows = spark.read.text(state_path).collect()
-    except Exception:
+    if not path_exists(spark, state_path):
         return None
-    if not rows:
-        return None
-    return json.loads(rows[0][0])["high_water"]
+    marks = [json.loads(row[0]) for row in spark.read.text(state_path).collect()]
+    return max(marks, key=lambda m: m["run"])["high_water"] if marks else None
 
 
 def incremental_import(spark: SparkSession, source: DataFrame, check_col: str, target: str, state_path: str,
@@ -208,8 +205,10 @@ def incremental_import(spark: SparkSession, source: DataFrame, check_col: str, t
     written = spark.read.parquet(batch_dir)
     new_mark = written.agg(F.max("high_water")).first()[0]
     if new_mark is not None:
-        state = spark.createDataFrame([(json.dumps({"high_water": str(new_mark)}),)], "value string")
-        state.coalesce(1).write.mode("overwrite").text(state_path)
+        # Marks are added, never replaced, so a crash can't lose the last one.
+        run = spark.read.text(state_path).count() if stored is not None else 0
+        state = spark.createDataFrame([(json.dumps({"run": run, "high_water": str(new_mark)}),)], "value string")
+        state.coalesce(1).write.mode("append").text(state_path)
     return written
 
 

@@ -22,17 +22,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import broadcast_if_small
+from quarry.operators.joins import attach_one_row
 from quarry.operators.staging import (add_row_key, blank_as_null, cast_columns, error_records,
-                                      merge_dimension, one_row_per_key, partition_from_filename,
+                                      file_key, merge_dimension, one_row_per_key, partition_from_filename,
                                       quarantine_rows, route_dataset, validate_types)
 from quarry.plans.spec import DATASETS, DEMOGRAPHICS, DIMENSION, TRANSACTIONS, DatasetSpec
+from quarry.session import cut_lineage, path_exists
 from quarry.sources.partitioned import format_name, read_partitioned, replace_partitions
 from quarry.tables import read_table_with_position
 
 SOURCE_FILE = "source_file"
 POSITION = ("_file", "_row")
-MAX_SNAPSHOT_DAYS = 100_000
+ERROR_SCHEMA = ("rowKey string, dt date, stage string, fieldName string, fieldValue string, error string, "
+                "severity string, addlInfo string")
 
 
 # --------------------------------------------------------------------------- rows
@@ -58,7 +60,7 @@ def validated_rows(feed: DataFrame, spec: DatasetSpec, name_col: str = SOURCE_FI
     if position and all(p in rows.columns for p in position):
         keyed = add_row_key(rows, spec.column_names, position=list(position), keep=["dt"])
     else:
-        keyed = add_row_key(rows, [name_col, *spec.column_names], keep=["dt"])
+        keyed = add_row_key(rows, [name_col, *spec.column_names], keep=["dt"], file=name_col)
         keyed = keyed.drop(name_col)
     return validate_types(keyed, spec)
 
@@ -120,24 +122,21 @@ def build_snapshots(accepted: DataFrame, processed_days: DataFrame, spec: Datase
     over the nearest earlier snapshot within the look-back: within a chain of
     days, snapshot(D) holds each key's row from its latest day at or before D.
     Each (day, key) version is therefore valid from its day up to the key's
-    next version in the chain; joining versions to the (small, broadcast)
-    table of snapshot days expands them into the snapshots.
+    next version in the chain. The snapshot days travel as one row, from which
+    every version takes the days that it covers.
     """
     keys = spec.primary_key
     data_cols = [c for c in spec.column_names if c not in keys]
     per_day = one_row_per_key(accepted.where(F.col("dt").isNotNull()), ["dt", *keys], data_cols + ["rowKey"])
-    days = snapshot_days(processed_days, spec.lookback_days)
-    days_b = broadcast_if_small(days, MAX_SNAPSHOT_DAYS)
-    versions = per_day.join(days_b, "dt")
+    days = snapshot_days(processed_days, spec.lookback_days).agg(
+        F.collect_list(F.struct("dt", "chain")).alias("_days"))
+    own = F.get(F.filter("_days", lambda d: d["dt"] == F.col("dt")), F.lit(0))
+    versions = attach_one_row(per_day, days).withColumn("chain", own["chain"]).drop("_days")
     nxt = F.lead("dt").over(Window.partitionBy("chain", *keys).orderBy("dt"))
-    versions = versions.withColumn("_until", nxt).withColumnRenamed("dt", "_from")
-    d = days_b.alias("d")
-    v = versions.alias("v")
-    cond = ((F.col("d.chain") == F.col("v.chain")) & (F.col("d.dt") >= F.col("v._from"))
-            & (F.col("v._until").isNull() | (F.col("d.dt") < F.col("v._until"))))
-    expanded = v.join(d, cond)
-    return expanded.select(F.col("d.dt").alias("dt"), *[F.col(f"v.{k}") for k in keys],
-                           F.col("v.rowKey").alias("rowKey"), *[F.col(f"v.{c}") for c in data_cols])
+    dated = attach_one_row(versions.withColumn("_until", nxt), days)
+    covered = F.filter("_days", lambda d: (d["chain"] == F.col("chain")) & (d["dt"] >= F.col("dt"))
+                       & (F.col("_until").isNull() | (d["dt"] < F.col("_until"))))
+    return dated.select(F.explode(F.transform(covered, lambda d: d["dt"])).alias("dt"), *keys, "rowKey", *data_cols)
 
 
 def account_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,12 +155,11 @@ def latest_snapshot(accepted: DataFrame, processed_days: DataFrame, spec: Datase
     keys = spec.primary_key
     data_cols = [c for c in spec.column_names if c not in keys]
     per_day = one_row_per_key(accepted.where(F.col("dt").isNotNull()), ["dt", *keys], data_cols + ["rowKey"])
-    days = snapshot_days(processed_days, spec.lookback_days)
-    last = days.agg(F.max(F.struct("dt", "chain")).alias("_last")).select(
-        F.col("_last.dt").alias("_latest"), F.col("_last.chain").alias("chain"))
-    days_b = broadcast_if_small(days, MAX_SNAPSHOT_DAYS)
-    in_last_chain = per_day.join(days_b, "dt").join(F.broadcast(last), "chain")
-    newest = one_row_per_key(in_last_chain.drop("chain"), keys, ["dt"])
+    chains = snapshot_days(processed_days, spec.lookback_days).groupBy("chain").agg(
+        F.max("dt").alias("_latest"), F.min("dt").alias("_first"))
+    last = chains.agg(F.max(F.struct("_latest", "_first")).alias("_last")).select("_last.*")
+    in_last_chain = attach_one_row(per_day, last).where(F.col("dt") >= F.col("_first")).drop("_first")
+    newest = one_row_per_key(in_last_chain, keys, ["dt"])
     return newest.select(F.col("_latest").alias("dt"), *keys, "rowKey", *data_cols)
 
 
@@ -182,29 +180,40 @@ def errors_path(root: str, spec: DatasetSpec) -> str:
     return f"{root.rstrip('/')}/{spec.name}/errors"
 
 
-def write_staged(validated: DataFrame, spec: DatasetSpec, root: str, fmt: str = "parquet",
-                 snapshots: bool = True, write_data: bool = True) -> dict:
+def write_staged(validated: DataFrame, spec: DatasetSpec, root: str, fmt: str = "parquet") -> dict:
     """Write errors, then data, each partitioned by ``dt``.
 
     Errors go first so that a reader of the data never sees a day whose
     rejects are missing. Both writes replace exactly the days processed,
     including days that now have no rows, so re-running a day is idempotent.
+    A dimension's first day continues the nearest snapshot already stored.
     """
     def processed_days():
         # The days in the input: a distinct over the file-name column only.
-        return [r[0] for r in validated.select("dt").distinct().collect() if r[0] is not None]
+        return [r[0] for r in validated.select("dt").distinct().collect()]
 
     replace_partitions(rejected_cells(validated), errors_path(root, spec), processed_days, fmt=fmt)
-    if not write_data:
-        return {"data": data_path(root, spec), "errors": errors_path(root, spec)}
-    if spec.kind == DIMENSION and snapshots:
-        data = build_snapshots(accepted_rows(validated, spec), validated.select("dt"), spec)
-    else:
-        data = accepted_rows(validated, spec)
+    data = accepted_rows(validated, spec)
+    if spec.kind == DIMENSION:
+        data = _continued_snapshots(data, validated.select("dt"), spec, root, fmt)
     replace_partitions(data, data_path(root, spec), processed_days, fmt=fmt)
     return {"data": data_path(root, spec), "errors": errors_path(root, spec)}
 
 
+def _continued_snapshots(accepted: DataFrame, days: DataFrame, spec: DatasetSpec, root: str, fmt: str) -> DataFrame:
+    spark = accepted.sparkSession
+    if not path_exists(spark, data_path(root, spec)):
+        return build_snapshots(accepted, days, spec)
+    first = days.agg(F.min("dt")).first()[0]
+    earlier = previous_snapshot(spark, root, spec, first, fmt) if first else None
+    if earlier is None:
+        return build_snapshots(accepted, days, spec)
+    # A copy, as the write replaces partitions of the table it is read from.
+    earlier = cut_lineage(earlier.select(*accepted.columns))
+    snapshots = build_snapshots(accepted.unionByName(earlier), days.unionByName(earlier.select("dt")), spec)
+    return snapshots.where(F.col("dt") >= F.lit(first))
+
+
 def stage_feed(spark: SparkSession, feed: DataFrame, spec: DatasetSpec, root: str,
                fmt: str = "parquet") -> dict:
     """Stage every file of ``spec`` found in ``feed`` into ``root``."""
@@ -221,10 +230,9 @@ def previous_snapshot(spark: SparkSession, root: str, spec: DatasetSpec, day: dt
     Only partition values are consulted to find the day, then a single
     partition is read; both steps prune directories.
     """
-    try:
-        table = read_partitioned(spark, data_path(root, spec), fmt)
-    except Exception:  # no snapshot written yet
+    if not path_exists(spark, data_path(root, spec)):
         return None
+    table = read_partitioned(spark, data_path(root, spec), fmt, _schema(spec))
     earlier = table.where(F.col("dt") < F.lit(day))
     if spec.lookback_days is not None:
         earlier = earlier.where(F.col("dt") >= F.date_sub(F.lit(day), spec.lookback_days))
@@ -245,45 +253,54 @@ def stage_file(spark: SparkSession, path: str, root: str, specs: Sequence[Datase
                fmt: str = "parquet") -> dict:
     """Daily entry point: route an arriving file by its name and stage it.
 
-    A fact file is appended to its day. A dimension file is merged over the
-    nearest earlier snapshot within the look-back and written as that day's
-    full snapshot. Re-running the same file replaces the day's partitions.
+    The file's rows join those of the day's other files; staging it again
+    replaces its own rows alone. For a dimension, all accepted rows of the day
+    are then merged over the nearest earlier snapshot within the look-back and
+    written as that day's full snapshot.
     """
     name = path.rstrip("/").rsplit("/", 1)[-1]
     spec = next((s for s in specs if _found(s.file_pattern, name)), None)
     if spec is None:
         raise ValueError(f"no dataset pattern matches file {name!r}")
-    feed = read_raw_file(spark, path, spec)
-    validated = validated_rows(feed, spec, position=None)
+    validated = validated_rows(read_raw_file(spark, path, spec), spec, position=None)
+    day = spark.range(1).select(partition_from_filename(F.lit(name))).first()[0]
+    result = {"data": data_path(root, spec), "errors": errors_path(root, spec)}
+    _replace_file(rejected_cells(validated), result["errors"], name, day, fmt)
+    accepted = accepted_rows(validated, spec)
     if spec.kind != DIMENSION:
-        return write_staged(validated, spec, root, fmt)
-    day = _day_of(name)
-    result = write_staged(validated, spec, root, fmt, write_data=False)
-    today = one_row_per_key(accepted_rows(validated, spec).drop("dt"), spec.primary_key,
-                            [c for c in spec.column_names if c not in spec.primary_key] + ["rowKey"])
-    prev = previous_snapshot(spark, root, spec, day, fmt)
-    cols = today.columns
-    merged = today if prev is None else merge_dimension(
-        today, prev.select(*cols), spec.primary_key,
-        [c for c in spec.column_names if c not in spec.primary_key] + ["rowKey"])
-    merged = merged.select(*[c for c in ["rowKey", *spec.column_names]])
-    # Materialise before overwriting: the merge may read the partition it replaces.
-    merged = _materialize(spark, merged, root, spec, day, fmt)
-    (merged.write.format(format_name(fmt)).mode("overwrite")
-        .save(f"{data_path(root, spec)}/dt={day.isoformat()}"))
+        _replace_file(accepted, result["data"], name, day, fmt)
+        return result
+    if day is None:
+        raise ValueError(f"no date in the name of snapshot file {name!r}")
+    rows_path = f"{root.rstrip('/')}/{spec.name}/accepted"
+    _replace_file(accepted, rows_path, name, day, fmt)
+    order = [c for c in spec.column_names if c not in spec.primary_key] + ["rowKey"]
+    of_day = read_partitioned(spark, rows_path, fmt, _schema(spec)).where(F.col("dt") == F.lit(day)).drop("dt")
+    merged = one_row_per_key(of_day, spec.primary_key, order)
+    earlier = previous_snapshot(spark, root, spec, day, fmt)
+    if earlier is not None:
+        merged = merge_dimension(merged, earlier.select(*merged.columns), spec.primary_key, order)
+    # The merge reads an earlier day's folder, never the one it writes.
+    (merged.select("rowKey", *spec.column_names).write.format(format_name(fmt)).mode("overwrite")
+     .save(f"{result['data']}/dt={day.isoformat()}"))
     return result
 
 
-def _materialize(spark: SparkSession, df: DataFrame, root: str, spec: DatasetSpec, day, fmt: str) -> DataFrame:
-    tmp = f"{root.rstrip('/')}/_work/{spec.name}-{day.isoformat()}"
-    df.write.format(format_name(fmt)).mode("overwrite").save(tmp)
-    return spark.read.format(format_name(fmt)).load(tmp)
+def _replace_file(rows: DataFrame, path: str, name: str, day: dt_mod.date | None, fmt: str) -> None:
+    """Put one file's rows into its day, in place of those it left there before."""
+    spark = rows.sparkSession
+    if path_exists(spark, path):
+        stored = read_partitioned(spark, path, fmt, rows.schema).where(F.col("dt").eqNullSafe(F.lit(day).cast("date")))
+        others = stored.where(~F.col("rowKey").startswith(file_key(F.lit(name))))
+        # A copy, as the write replaces the partition that the other files' rows are read from.
+        rows = cut_lineage(rows.unionByName(others))
+    replace_partitions(rows, path, [day], fmt=fmt)
 
 
-def _found(pattern: str, name: str) -> bool:
-    return re.search(pattern, name) is not None
+def _schema(spec: DatasetSpec) -> str:
+    """Columns of a staged table."""
+    return ", ".join(["rowKey string", "dt date", *(f"`{c.name}` {c.dtype}" for c in spec.columns)])
 
 
-def _day_of(name: str) -> dt_mod.date:
-    stem = name[name.rindex("-") + 1:name.rindex(".")]
-    return dt_mod.datetime.strptime(stem, "%Y_%m_%d").date()
+def _found(pattern: str, name: str) -> bool:
+    return re.search(pattern, name) is not None

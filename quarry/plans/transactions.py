@@ -9,11 +9,13 @@ tables, for tests.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.aggregates import equal_width_histogram
-from quarry.operators.joins import attach_one_row, broadcast_if_small, cogroup, subtract_rows
+from quarry.operators.joins import attach_one_row, cogroup, subtract_rows
 from quarry.operators.ordering import exact_median, take_while_span, zip_with_index
 from quarry.operators.sampling import (random_split_column, sample_bernoulli, sample_by_key, sample_exact,
                                        sample_with_replacement)
@@ -23,7 +25,7 @@ from quarry.plans import staging as st
 from quarry.plans.spec import DATASETS, DEMOGRAPHICS, TRANSACTIONS
 from quarry.plans.staging_sql import (ACCOUNT_SNAPSHOTS_SQL, LATEST_SNAPSHOT_SQL, ROUTED_ACCOUNTS_SQL,
                                       STAGED_TRANSACTIONS_SQL)
-from quarry.session import work_dir
+from quarry.session import path_exists, work_dir
 from quarry.sources.partitioned import format_name, read_partitioned
 from quarry.tables import read_table
 
@@ -60,7 +62,7 @@ def transaction_staging_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Error records of transaction staging, written partitioned by dt and read back."""
     root = work_dir(spark, "transaction_staging_errors")
     out = st.stage_feed(spark, st.transaction_feed(spark, data_dir), TRANSACTIONS, root)
-    errs = read_partitioned(spark, out["errors"])
+    errs = read_partitioned(spark, out["errors"], schema=st.ERROR_SCHEMA)
     return errs.select("rowKey", "dt", "stage", "fieldName", "fieldValue", "error", "severity", "addlInfo")
 
 
@@ -84,8 +86,8 @@ def summarize_account_spend(spark: SparkSession, root: str, fmt: str = "parquet"
     # The latest day comes from partition values; the literal filter then prunes every other day.
     latest_day = dim.agg(F.max("dt")).first()[0]
     latest = dim.where(F.col("dt") == F.lit(latest_day)).select("accountID")
-    totals = (fact.select("accountID", AMOUNT).join(latest, "accountID")
-              .groupBy("accountID").agg(F.sum(AMOUNT).alias("total")))
+    # Sums come first: they combine before the shuffle, so one busy account burdens no task.
+    totals = fact.groupBy("accountID").agg(F.sum(AMOUNT).alias("total")).join(latest, "accountID")
     return describe_key_and_total(totals)
 
 
@@ -191,9 +193,30 @@ def upsert_transactions(current: DataFrame | None, day_rows: DataFrame) -> DataF
     return one_row_per_key(merged, ["transactionID"], UPSERT_ORDER).select(*UPSERT_COLUMNS)
 
 
+def merge_into_current(day_rows: DataFrame, table: str) -> DataFrame:
+    """Merge rows into the current-transactions table stored at ``table`` and return its new state.
+
+    Every merge writes a new version beside the earlier ones and then adds its
+    name to the list of versions, so a failed merge leaves the last state in force.
+    """
+    spark, versions = day_rows.sparkSession, f"{table}/versions"
+    number, current = 0, None
+    if path_exists(spark, versions):
+        number, name = spark.read.parquet(versions).agg(F.max(F.struct("number", "name"))).first()[0]
+        current = spark.read.parquet(f"{table}/{name}")
+    name = f"rows-{uuid.uuid4().hex}"
+    upsert_transactions(current, day_rows).write.parquet(f"{table}/{name}")
+    spark.createDataFrame([(number + 1, name)], "number int, name string").coalesce(1).write.mode("append").parquet(versions)
+    return spark.read.parquet(f"{table}/{name}")
+
+
 def current_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final state of the current-transactions table after applying every day in order."""
-    return upsert_transactions(None, _staged(spark, data_dir))
+    """Current-transactions table: the history is stored first, then the newest day is merged into it."""
+    rows, table = _staged(spark, data_dir), work_dir(spark, "current_transactions")
+    last = rows.agg(F.max("dt")).first()[0]
+    newest = F.col("dt").eqNullSafe(F.lit(last).cast("date"))
+    merge_into_current(rows.where(~newest), table)
+    return merge_into_current(rows.where(newest), table)
 
 
 CURRENT_TRANSACTIONS_UPSERT_SQL = _STAGED + """
@@ -374,16 +397,16 @@ FROM staged GROUP BY merchantIndustry
 def industry_currency_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts on the full industry-by-currency grid, zero-filled.
 
-    Both axes are distinct category values, so the grid is small; the
-    currency axis is broadcast behind a size check.
+    Both axes are distinct category values; the currencies are gathered into
+    one row, which each industry then expands.
     """
     staged = _staged(spark, data_dir).select("merchantIndustry", "transactionCurrencyCode")
     both = staged.where(F.col("merchantIndustry").isNotNull() & F.col("transactionCurrencyCode").isNotNull())
     counts = both.groupBy("merchantIndustry", "transactionCurrencyCode").agg(F.count(F.lit(1)).alias("n"))
     industries = staged.select("merchantIndustry").where(F.col("merchantIndustry").isNotNull()).distinct()
-    currencies = staged.select("transactionCurrencyCode").where(
-        F.col("transactionCurrencyCode").isNotNull()).distinct()
-    grid = industries.join(broadcast_if_small(currencies, 100_000), how="inner")
+    currencies = staged.agg(F.collect_set("transactionCurrencyCode").alias("_codes"))
+    grid = attach_one_row(industries, currencies).select(
+        "merchantIndustry", F.explode("_codes").alias("transactionCurrencyCode"))
     out = grid.join(counts, ["merchantIndustry", "transactionCurrencyCode"], "left")
     return out.select("merchantIndustry", "transactionCurrencyCode",
                       F.concat_ws("/", "merchantIndustry", "transactionCurrencyCode").alias("label"),
@@ -455,7 +478,7 @@ def account_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer comparison of latest-snapshot accounts and accounts with transactions."""
     snap = st.latest_account_snapshot(spark, data_dir).select(
         "accountID", "creditLimit", F.lit(True).alias("in_snapshot"))
-    fact = account_totals(spark, data_dir).select("accountID", "total", F.lit(True).alias("in_fact"))
+    fact = account_totals_table(spark, data_dir).select("accountID", "total", F.lit(True).alias("in_fact"))
     joined = snap.join(fact, "accountID", "full")
     return joined.select("accountID", F.coalesce("in_snapshot", F.lit(False)).alias("in_snapshot"),
                          F.coalesce("in_fact", F.lit(False)).alias("in_fact"), "total", "creditLimit")

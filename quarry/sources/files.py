@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.text import text_lines
+
 
 def table_from_rows(spark: SparkSession, rows: Sequence, schema: T.StructType | str) -> DataFrame:
     """A typed table from a small local list of records (lookups, fixtures)."""
@@ -125,11 +127,9 @@ def read_file_corpus(spark: SparkSession, path: str, glob: str = "*", tail: int
     executors; a document is assumed to fit in one task's memory.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    text = F.decode(F.col("content"), "UTF-8")
-    lines = F.split(F.regexp_replace(text, r"\n$", ""), "\n")
-    n_lines = F.when(F.length(text) == 0, F.lit(0)).otherwise(F.size(lines))
+    lines = text_lines(F.decode(F.col("content"), "UTF-8"))
     out = files.select(F.element_at(F.split(F.col("path"), "/"), -1).alias("name"),
-                       F.col("length").alias("size_bytes"), n_lines.cast("long").alias("n_lines"),
+                       F.col("length").alias("size_bytes"), F.size(lines).cast("long").alias("n_lines"),
                        lines.alias("_lines"))
     if tail is not None:
         keep = F.when(F.col("n_lines") == 0, F.array().cast("array<string>")).otherwise(

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-import datetime as dt_mod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from quarry.session import path_exists
 
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -28,56 +30,38 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str = "dt", fmt:
 
 
 def replace_partitions(df: DataFrame, path: str, processed_days, partition_col: str = "dt",
-                       fmt: str = "parquet") -> list:
+                       fmt: str = "parquet") -> None:
     """Replace every processed partition of ``path`` with the rows of ``df``.
 
-    A new table is one dynamic-overwrite write. On an existing table a
-    single processed day (the daily job) is an overwrite of that day's
-    folder, which also clears a day that now has no rows; several days are
-    one dynamic-overwrite write, after which days that now have no rows are
-    overwritten with empty partitions (dynamic overwrite alone would leave
-    their old files in place). ``processed_days`` may be a callable, so the
-    day list is only computed when the table already exists.
+    Rows are written with dynamic overwrite; processed days that now have no
+    rows are then overwritten with empty partitions, as dynamic overwrite
+    leaves their old files in place. A null day is the partition of rows
+    without a date. ``processed_days`` may be a callable, so the day list is
+    only computed when the table already exists.
     """
     spark = df.sparkSession
-    if not _exists(spark, path, fmt):
-        # A new table has no stale partitions: one dynamic write is enough.
-        write_partitioned(df, path, partition_col, fmt)
-        return []
-    if callable(processed_days):
-        processed_days = processed_days()
-    days = sorted({d for d in processed_days if d is not None})
-    if len(days) == 1:
-        day_rows = df.where(F.col(partition_col) == F.lit(days[0])).drop(partition_col)
-        (day_rows.write.format(format_name(fmt)).mode("overwrite")
-         .save(f"{path}/{partition_col}={_partition_text(days[0])}"))
-        return days
+    existed = path_exists(spark, path)
     write_partitioned(df, path, partition_col, fmt)
+    if not existed:
+        return
+    days = set(processed_days() if callable(processed_days) else processed_days)
     written = {r[0] for r in df.select(partition_col).distinct().collect()}
     empty = spark.createDataFrame([], df.drop(partition_col).schema)
-    for day in days:
-        if day not in written:
-            empty.write.format(format_name(fmt)).mode("overwrite").save(
-                f"{path}/{partition_col}={_partition_text(day)}")
-    return days
-
-
-def _exists(spark: SparkSession, path: str, fmt: str) -> bool:
-    try:
-        spark.read.format(format_name(fmt)).load(path).schema
-        return True
-    except Exception:
-        return False
+    for day in days - written:
+        folder = f"{path}/{partition_col}={_partition_text(day)}"
+        if path_exists(spark, folder):
+            empty.write.format(format_name(fmt)).mode("overwrite").save(folder)
 
 
 def _partition_text(value) -> str:
-    if isinstance(value, (dt_mod.date, dt_mod.datetime)):
-        return value.isoformat()[:10] if isinstance(value, dt_mod.date) else value.isoformat()
-    return str(value)
+    return "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
 
 
-def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(format_name(fmt)).load(path)
+def read_partitioned(spark: SparkSession, path: str, fmt: str = "parquet",
+                     schema: T.StructType | str | None = None) -> DataFrame:
+    """A partitioned table; with ``schema`` also one that has no rows yet."""
+    reader = spark.read.format(format_name(fmt))
+    return (reader.schema(schema) if schema else reader).load(path)
 
 
 def read_partition(spark: SparkSession, root: str, day, partition_col: str = "dt",

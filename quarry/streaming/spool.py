@@ -9,8 +9,19 @@ checkpoint without losing or repeating a file.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql import functions as F
 
+from quarry.functions.text import text_lines
+
+
+# Files are taken however old they are compared with the newest one.
+ANY_AGE = "36500d"
+
+
+def _new_files(spark: SparkSession) -> DataStreamReader:
+    return spark.readStream.format("text").option("maxFileAge", ANY_AGE)
+
 
 def ingest_spool_directory(spark: SparkSession, src: str, dst: str, checkpoint: str,
                            max_records_per_file: int = 10_000, max_files_per_trigger: int | None = None) -> None:
@@ -19,7 +30,7 @@ def ingest_spool_directory(spark: SparkSession, src: str, dst: str, checkpoint:
     The sink rolls its output files by record count. Returns once all files
     available at start have been processed.
     """
-    reader = spark.readStream.format("text")
+    reader = _new_files(spark).option("lineSep", "\n")  # a carriage return is part of its line
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(src)
@@ -30,9 +41,7 @@ def ingest_spool_directory(spark: SparkSession, src: str, dst: str, checkpoint:
 
 def file_lines(stream: DataFrame) -> DataFrame:
     """Whole-file rows to one row per line with file name and 1-based line number."""
-    text = F.regexp_replace(F.col("value"), r"\n$", "")
-    lines = F.split(text, "\n")
-    exploded = stream.select(F.col("_file").alias("spool_file"), F.posexplode(lines).alias("_pos", "line"))
+    exploded = stream.select(F.col("_file").alias("spool_file"), F.posexplode(text_lines(F.col("value"))).alias("_pos", "line"))
     return exploded.select("spool_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
 
 
@@ -44,7 +53,7 @@ def log_spool_lines(spark: SparkSession, src: str, log_dir: str, checkpoint: str
     batch id, with overwrite, so a retried batch replaces its own output and
     every line is logged once.
     """
-    files = spark.readStream.format("text").option("wholetext", True).load(src)
+    files = _new_files(spark).option("wholetext", True).load(src)
     with_name = files.select("value", F.col("_metadata.file_name").alias("_file"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
