@@ -124,7 +124,8 @@ def read_file_corpus(spark: SparkSession, path: str, glob: str = "*", tail: int
     """A folder of text documents: name, byte size, line count and optionally the last lines.
 
     Files are read whole by the binary-file source, one row per file, on the
-    executors; a document is assumed to fit in one task's memory.
+    executors; a document is assumed to fit in one task's memory. Spark's file
+    sources pass over files without a byte, so these give no row.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
     lines = text_lines(F.decode(F.col("content"), "UTF-8"))

@@ -141,7 +141,7 @@ def test_spool_keeps_every_line(spark, tmp_path):
     logged = spark.read.parquet(str(tmp_path / "log"))
     assert sorted(r.line for r in logged.collect()) == want
     counts = {r["name"]: r.n_lines for r in read_file_corpus(spark, str(folder)).collect()}
-    assert counts == {"blank-end.log": 2, "empty.log": 0, "return.log": 2, "late.log": 1}
+    assert counts == {"blank-end.log": 2, "return.log": 2, "late.log": 1}
 
 
 def test_current_transactions_survive_a_repeated_day(spark, small_dir):
