@@ -16,6 +16,7 @@ from quarry.llm import (
     fingerprints,
     language_id,
     mixing,
+    repeats,
     secrets,
     sharding,
     simhash,
@@ -75,6 +76,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", F.explode("leaks").alias("leak")).select("doc_id", "leak.item_id", "leak.words")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of 50 bytes and more that an earlier one holds."""
+    return repeats.remove_repeats(documents(spark, data_dir, "doc_id", "text")).drop("kept")
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and positions of secrets in each document."""
     with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as f:
