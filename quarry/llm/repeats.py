@@ -195,32 +195,56 @@ def _send_stretches(packs: DataFrame, parts: int) -> DataFrame:
                     yield pa.RecordBatch.from_pydict({
                         "part": pa.array([part], pa.int32()), "pack": pa.array([row["pack"]], pa.int64()),
                         "owners": pa.array([pack.owner[own].tobytes()], pa.binary()),
+                        "anchors": pa.array([(pack.anchor[own] >> np.uint64(1)).tobytes()], pa.binary()),
                         "windows": pa.array([(pack.last[own] - pack.first[own] + 1).astype(np.uint8).tobytes()], pa.binary()),
                         "data": pa.array([body], pa.binary())})
 
-    return packs.mapInArrow(run, "part int, pack long, owners binary, windows binary, data binary")
+    return packs.mapInArrow(run, "part int, pack long, owners binary, anchors binary, windows binary, data binary")
 
 
 def _find_earlier(stretches: pa.Table) -> pa.Table:
-    """For each stretch a 64-bit number: bit i tells if its window i stands in an earlier document."""
-    owners = [np.frombuffer(x, np.int64) for x in stretches.column("owners").to_pylist()]
-    windows = np.concatenate([np.frombuffer(x, np.uint8) for x in stretches.column("windows").to_pylist()]).astype(np.int64)
-    body = np.frombuffer(b"".join(stretches.column("data").to_pylist()), np.uint8)
-    lengths = windows + WINDOW - 1
-    ends = np.cumsum(lengths + 1)
-    text = np.zeros(int(ends[-1]) + 1 + WINDOW + 8, np.uint8)
-    begins = ends - lengths  # a 0 stands before each stretch
-    place = np.arange(len(body)) + np.repeat(np.arange(1, len(lengths) + 1), lengths)
-    text[place] = body + 1  # UTF-8 has no byte 255
-    owner = np.zeros(len(text), np.int64)
-    owner[place] = np.repeat(np.concatenate(owners), lengths)
-    earlier = earlier_elsewhere(text, owner)
-    offset = np.arange(int(windows.sum())) - np.repeat(np.cumsum(windows) - windows, windows)
-    bits = earlier[np.repeat(begins, windows) + offset].astype(np.uint64) << offset.astype(np.uint64)
-    found = np.add.reduceat(bits, np.cumsum(windows) - windows)
-    cuts = np.cumsum([len(o) for o in owners])[:-1]
+    """For each stretch a 64-bit number: bit i tells if its window i stands in an earlier document.
+
+    Of equal stretches the one with the smallest owner stands for all. Only
+    where an anchor has different stretches around it do suffixes decide.
+    """
+    def joined(name, kind):
+        parts = [np.frombuffer(x, kind) for x in stretches.column(name).to_pylist()]
+        return np.concatenate(parts), np.cumsum([len(p) for p in parts])[:-1]
+
+    (owner, cuts), (anchor, _), (windows, _) = joined("owners", np.int64), joined("anchors", np.uint64), joined("windows", np.uint8)
+    body = b"".join(stretches.column("data").to_pylist())
+    ends = np.cumsum(windows.astype(np.int64) + WINDOW - 1).tolist()
+    known: dict[bytes, int] = {}
+    content = np.array([known.setdefault(body[a:b], len(known)) for a, b in zip([0, *ends[:-1]], ends, strict=True)], np.int64)
+    order = np.lexsort((owner, content))
+    first = order[np.concatenate(([True], content[order][1:] != content[order][:-1]))]
+    least, marks = owner[first], anchor[first]
+    _, place, times = np.unique(marks, return_inverse=True, return_counts=True)
+    unlike = np.flatnonzero(times[place] > 1)
+    found = np.zeros(len(first), np.uint64)
+    if len(unlike):
+        texts = list(known)
+        found[unlike] = _earlier_windows([texts[i] for i in unlike.tolist()], least[unlike])
+    bits = np.where(owner > least[content], ~np.uint64(0), found[content])
     return pa.table({"part": stretches.column("part"), "pack": stretches.column("pack"),
-                     "data": pa.array([f.tobytes() for f in np.split(found, cuts)], pa.binary())})
+                     "data": pa.array([f.tobytes() for f in np.split(bits, cuts)], pa.binary())})
+
+
+def _earlier_windows(texts: list[bytes], owners: np.ndarray) -> np.ndarray:
+    """Bit i of a text's number tells if its window i also starts in a text of a smaller owner."""
+    lengths = np.array([len(t) for t in texts], np.int64)
+    begins = np.cumsum(lengths + 1) - lengths  # a 0 stands before each text
+    text = np.frombuffer(b"\xff" + b"\xff".join(texts) + b"\xff" * (WINDOW + 10), np.uint8) + np.uint8(1)  # UTF-8 has no byte 255
+    _, ranks = np.unique(owners, return_inverse=True)
+    owner = np.zeros(len(text), np.int32)
+    owner[1:int(lengths.sum()) + len(texts) + 1] = np.repeat(ranks, lengths + 1)
+    earlier = earlier_elsewhere(text, owner)
+    found = np.zeros(len(texts), np.uint64)
+    for i in range(WINDOW - GRAM + 1):
+        own = np.flatnonzero(lengths >= WINDOW + i)
+        found[own] |= earlier[begins[own] + i].astype(np.uint64) << np.uint64(i)
+    return found
 
 
 def _cut(packs: DataFrame, parts: int) -> DataFrame:

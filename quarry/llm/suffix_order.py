@@ -42,14 +42,22 @@ class SuffixQueue:
             self.blocks[byte].append((positions, shared))
 
     def pop(self, byte: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The blocks of a byte, among them those that are pushed meanwhile."""
-        for block in self.blocks[byte]:
-            if isinstance(block[0], int):
-                self.file.seek(block[0])
-                data = self.file.read(block[1] * 5)
-                yield np.frombuffer(data, np.int32, block[1]), np.frombuffer(data, np.uint8, block[1], block[1] * 4)
-            else:
-                yield block
+        """The suffixes of a byte, some at a time, among them those that are pushed meanwhile."""
+        blocks, done = self.blocks[byte], 0
+        while done < len(blocks):
+            taken, size = [], 0
+            while done < len(blocks) and size < BLOCK:
+                taken.append(self._load(blocks[done]))
+                size += len(taken[-1][0])
+                done += 1
+            yield tuple(np.concatenate(x) for x in zip(*taken, strict=True))
+
+    def _load(self, block: tuple) -> tuple[np.ndarray, np.ndarray]:
+        if not isinstance(block[0], int):
+            return block
+        self.file.seek(block[0])
+        data = self.file.read(block[1] * 5)
+        return np.frombuffer(data, np.int32, block[1]), np.frombuffer(data, np.uint8, block[1], block[1] * 4)
 
 
 class _Minima:
