@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from quarry.llm.batches import slices, staged
 from quarry.llm.suffix_order import WINDOW, earlier_elsewhere
 
-PACK_BYTES = 8 << 20
-SHARD_BYTES = 16 << 20
+PACK_BYTES = 3 << 20
+SHARD_BYTES = 8 << 20
 GRAM = 16
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 _FIRST, _SECOND, _MIX = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 _NO_ID = np.iinfo(np.int64).max
 
