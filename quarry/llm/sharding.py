@@ -24,7 +24,7 @@ def _splitters(keyed: DataFrame, total: int, ranges: int, samples: int) -> list:
 
 
 def shard_records(records: DataFrame, size: Column, keys: Sequence[Column], shards: int = 8,
-                  ranges: int = 128, samples: int = 8192) -> DataFrame:
+                  range_bytes: int = 256 << 20) -> DataFrame:
     """Pack each row of ``records`` as ``record`` and add ``size``, ``shard`` and ``slot``.
 
     Shards are consecutive stretches of the order of ``keys`` (64-bit integers,
@@ -32,13 +32,14 @@ def shard_records(records: DataFrame, size: Column, keys: Sequence[Column], shar
     ``slot`` numbers the rows of a shard from 0 without gaps. End the keys with
     one that differs between rows of a large group, so that splitters can fall
     inside the group. Rows equal on all keys take neighbouring slots in any
-    order. Raise ``ranges`` with the input: one task sorts each range. An empty
-    table gives an empty result; a null key sorts first.
+    order. One task sorts each range, of about ``range_bytes`` (a 4096th of a very
+    large input). An empty table gives an empty result; a null key sorts first.
     """
     key = F.struct(*[k.cast("long").alias(f"k{i}") for i, k in enumerate(keys)])
     keyed = records.select(F.struct("*").alias("record"), size.cast("long").alias("size"), key.alias("key"))
     total = keyed.agg(F.sum("size")).first()[0] or 0
-    splitters = _splitters(keyed, total, ranges, samples)
+    ranges = min(max(total // range_bytes, 128), 4096)
+    splitters = _splitters(keyed, total, ranges, ranges * 64)
     bounds = F.array(*[F.struct(*[F.lit(v).cast("long").alias(f"k{i}") for i, v in enumerate(s)]) for s in splitters])
     part = F.size(F.filter(bounds, lambda b: b < F.col("key"))) if splitters else F.lit(0)
     ranged = keyed.withColumn("part", part)
@@ -49,7 +50,7 @@ def shard_records(records: DataFrame, size: Column, keys: Sequence[Column], shar
                                     for c in ("bytes", "rows")])
     so_far = Window.partitionBy("part").orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = ranged.select("*", F.sum("size").over(so_far).alias("upto"), F.count(F.lit(1)).over(so_far).alias("nth"))
-    # One row per range, so the broadcast is bounded by ``ranges``.
+    # One row per range, so the broadcast is bounded by their number.
     placed = running.join(F.broadcast(offsets), "part")
     middle = F.col("bytes_before") + F.col("upto") - F.col("size") / 2
     placed = placed.select("record", "size", (F.col("rows_before") + F.col("nth") - 1).alias("rank"),

@@ -21,6 +21,7 @@ from quarry.llm.batches import filter_texts, map_texts
 SIZES = (3, 4, 5, 6, 7, 8)  # bytes per n-gram; eight fit a 64-bit integer
 BITS = 20
 BLOCK = 1 << 20
+NEUTRAL = 200  # n-grams without a say that every text is given, so that a few odd ones decide no short text
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Letters, digits and all bytes of non-ASCII characters make words; the rest parts them.
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
@@ -57,11 +58,11 @@ class ToxicityModel:
         for buckets in subwords(text or ""):
             total += float(self.weights[buckets].sum(dtype=np.float64))
             count += len(buckets)
-        return float(1 / (1 + np.exp(-np.clip(self.bias + total / max(count, 1), -50, 50))))
+        return float(1 / (1 + np.exp(-np.clip(self.bias + total / (count + NEUTRAL), -50, 50))))
 
 
-def train(texts: Sequence[str | None], labels: Sequence[int], dimensions: int = 8, steps: int = 60,
-          rate: float = 2.0, seed: int = 1) -> ToxicityModel:
+def train(texts: Sequence[str | None], labels: Sequence[int], dimensions: int = 8, steps: int = 100,
+          rate: float = 10.0, seed: int = 1) -> ToxicityModel:
     """Learn n-gram vectors and softmax weights together by gradient descent over all texts at once.
 
     N-grams count by how rare they are, and those in under a hundredth of the
@@ -132,7 +133,10 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column, per_class:
     # The sample holds about per_class rows of each class, whatever the table's size.
     sample = docs.select("doc_id", "text").join(F.broadcast(known.where(chance < share)), "doc_id")
     rows = sample.select("text", "toxic").toArrow().to_pydict()
-    return train(rows["text"], rows["toxic"])
+    model = train(rows["text"], rows["toxic"])
+    # Training weighs both labels alike; scores go by how frequent each is.
+    model.bias += float(np.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1)))
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -143,6 +147,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The documents that score below ``threshold``, with all their columns."""
+    """The documents that score below ``threshold``, with all their columns. Null and empty texts stay."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return filter_texts(docs, lambda: lambda texts: [shared.value.score(t) < threshold for t in texts])
+    return filter_texts(docs, lambda: lambda texts: [not t or shared.value.score(t) < threshold for t in texts])
