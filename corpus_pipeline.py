@@ -10,7 +10,6 @@ shard and each document's place in it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.llm import decontamination, mixing, sharding, simhash, toxicity
 from quarry.llm.batches import staged
