@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.validation import convert, is_convertible
-from quarry.operators.ordering import key_positions
 from quarry.plans.spec import ColumnSpec, DatasetSpec
 
 ERROR_SEVERITY = "ErrorSeverity"
