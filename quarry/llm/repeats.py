@@ -8,7 +8,9 @@ block, and a shard sorts their suffixes to find equal windows. One bit per
 window goes back to the blocks, which then cut the covered bytes.
 
 Nothing is compared pair by pair: a passage that millions of documents share
-reaches its shard once per block.
+reaches its shard once per block. A short phrase that stands in ever new text
+would fill one shard with different stretches, so the windows around a common
+anchor are dealt out one by one, by all of their bytes.
 """
 
 from __future__ import annotations
@@ -29,8 +31,12 @@ PACK_BYTES = 3 << 20
 SHARD_BYTES = 8 << 20
 GRAM = 16
 BLOCK = 1 << 19
+COMMON = 4096  # stretches from which an anchor's windows go to shards of their own
 _FIRST, _SECOND, _MIX = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 _NO_ID = np.iinfo(np.int64).max
+# The lowest bits of a listed anchor tell if several documents have it, and the power of two of its stretches.
+_NOTE_BITS = 5
+_HASH = ~np.uint64((1 << _NOTE_BITS) - 1)
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
@@ -105,30 +111,47 @@ class Pack:
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
     def anchors(self) -> np.ndarray:
-        """Distinct anchors in order; the lowest bit is set if several documents have it."""
-        order = np.lexsort((self.owner, self.anchor))
-        anchor, owner = self.anchor[order] & ~np.uint64(1), self.owner[order]
-        first = np.concatenate(([True], anchor[1:] != anchor[:-1]))[:len(anchor)]
-        starts = np.flatnonzero(first)
-        ends = np.concatenate((starts[1:], [len(anchor)])) - 1 if len(starts) else starts
-        return anchor[starts] | (owner[starts] != owner[ends]).astype(np.uint64)
-
-    def repeated(self, anchors: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Stretches whose anchor is marked; of equal ones the first of the smallest owner, and which one each equals."""
-        kept = anchors[marks] & ~np.uint64(1)
-        at = np.flatnonzero(np.isin(self.anchor & ~np.uint64(1), kept))
-        contents = [self.text[a:b + WINDOW].tobytes() for a, b in zip(self.first[at], self.last[at], strict=True)]
+        """Distinct anchors in order, with notes in the lowest bits."""
+        anchor = self.anchor & _HASH
+        order = np.lexsort((self.owner, anchor))
+        anchor, owner = anchor[order], self.owner[order]
+        starts = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1]))[:len(anchor)])
+        ends = np.concatenate((starts[1:], [len(anchor)]))[:len(starts)]
+        power = np.minimum(np.frexp((ends - starts).astype(np.float64))[1] - 1, 15).astype(np.uint64)
+        return anchor[starts] | power << np.uint64(1) | (owner[starts] != owner[ends - 1]).astype(np.uint64)
+
+    def keep_repeated(self, anchors: np.ndarray, marks: np.ndarray) -> None:
+        """Drop the stretches whose anchor isn't marked as repeated, and cut those of common anchors into windows."""
+        repeated, common = (np.isin(self.anchor & _HASH, anchors[m] & _HASH) for m in marks)
+        whole, cut = np.flatnonzero(repeated & ~common), np.flatnonzero(repeated & common)
+        sizes = self.last[cut] - self.first[cut] + 1
+        single = np.repeat(self.first[cut] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+        self.anchor = np.concatenate((self.anchor[whole], self._window_hashes(single)))
+        self.owner = np.concatenate((self.owner[whole], np.repeat(self.owner[cut], sizes)))
+        self.first, self.last = (np.concatenate((x[whole], single)) for x in (self.first, self.last))
+
+    def _window_hashes(self, starts: np.ndarray) -> np.ndarray:
+        code = np.zeros(len(starts), np.uint64)
+        if len(starts):
+            words = np.ndarray((len(self.text) - 7,), "<u8", self.text, 0, (1,))
+            for place in (*range(0, WINDOW - 8, 8), WINDOW - 8):
+                code = (code ^ words[starts + place]) * _MIX
+                code ^= code >> np.uint64(32)
+        return code
+
+    def distinct(self) -> tuple[np.ndarray, np.ndarray]:
+        """Of equal stretches the first of the smallest owner, and for every stretch which of these it equals."""
+        contents = [self.text[a:b + WINDOW].tobytes() for a, b in zip(self.first, self.last, strict=True)]
         chosen: dict[bytes, int] = {}
-        for i in np.lexsort((at, self.owner[at])).tolist():
+        for i in np.argsort(self.owner, kind="stable").tolist():
             chosen.setdefault(contents[i], i)
-        same = np.array([chosen[c] for c in contents], np.int64)
-        unique, place = np.unique(same, return_inverse=True)
-        return at, at[unique], place
+        return np.unique(np.array([chosen[c] for c in contents], np.int64), return_inverse=True)
 
 
 def _ranges(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """Cuts of sorted hashes into ``parts`` equal ranges of all 64-bit numbers."""
-    return np.searchsorted(hashes, np.array([(i << 64) // parts for i in range(parts)] , np.uint64)).tolist() + [len(hashes)]
+    """Cuts of sorted anchors into ``parts`` equal ranges of all 64-bit numbers."""
+    bounds = [(i << 64 - _NOTE_BITS) // parts << _NOTE_BITS for i in range(parts)]
+    return np.searchsorted(hashes, np.array(bounds, np.uint64)).tolist() + [len(hashes)]
 
 
 def _rows(packs: pa.RecordBatch) -> Iterator[dict]:
@@ -153,29 +176,35 @@ def _list_anchors(packs: DataFrame, parts: int) -> DataFrame:
     return packs.mapInArrow(run, "part int, pack long, data binary")
 
 
-def _mark_repeated(listed: pa.Table) -> pa.Table:
-    """For each block's anchors, whether another document has them too, as packed bits."""
+def _mark_repeated(listed: pa.Table, common: int) -> pa.Table:
+    """For each block's anchors, whether another document has them too and whether they are common, as packed bits."""
     parts = [np.frombuffer(data, np.uint64) for data in listed.column("data").to_pylist()]
     every = np.concatenate(parts)
-    order = np.argsort(every, kind="stable")
-    plain = every[order] >> np.uint64(1)
-    same = plain[1:] == plain[:-1]
-    marks = np.zeros(len(every), bool)
-    marks[order] = np.concatenate((same, [False]))[:len(every)] | np.concatenate(([False], same))[:len(every)]
-    marks |= (every & np.uint64(1)).astype(bool)
+    _, place, blocks = np.unique(every & _HASH, return_inverse=True, return_counts=True)
+    stretches = np.bincount(place, np.exp2((every & ~_HASH) >> np.uint64(1)))
+    shared = np.bincount(place, every & np.uint64(1)) > 0
+    marks = np.stack(((blocks > 1) | shared, stretches >= common))[:, place]
     cuts = np.cumsum([len(p) for p in parts])[:-1]
     return pa.table({"part": listed.column("part"), "pack": listed.column("pack"),
-                     "data": pa.array([np.packbits(m).tobytes() for m in np.split(marks, cuts)], pa.binary())})
+                     "data": pa.array([np.packbits(m).tobytes() for m in np.split(marks, cuts, axis=1)], pa.binary())})
 
 
 def _marks(anchors: np.ndarray, found: list[dict], parts: int) -> np.ndarray:
-    cuts, marks = _ranges(anchors, parts), np.zeros(len(anchors), bool)
+    """Two rows of marks for a block's anchors: repeated, and common."""
+    cuts, marks = _ranges(anchors, parts), np.zeros((2, len(anchors)), bool)
     for piece in found or []:
         a, b = cuts[piece["part"]], cuts[piece["part"] + 1]
-        marks[a:b] = np.unpackbits(np.frombuffer(piece["data"], np.uint8), count=b - a)
+        marks[:, a:b] = np.unpackbits(np.frombuffer(piece["data"], np.uint8), count=2 * (b - a)).reshape(2, b - a)
     return marks
 
 
+def _repeated_anchors(packs: DataFrame, parts: int, common: int) -> DataFrame:
+    """``pack`` and ``marks``: the marks of its anchors, by part."""
+    return (_list_anchors(packs, parts).groupBy("part")
+            .applyInArrow(lambda listed: _mark_repeated(listed, common), "part int, pack long, data binary")
+            .groupBy("pack").agg(F.collect_list(F.struct("part", "data")).alias("marks")))
+
+
 def _shard_of(anchor: np.ndarray, parts: int) -> np.ndarray:
     return ((anchor >> np.uint64(1)) % np.uint64(parts)).astype(np.int64)
 
@@ -187,7 +216,8 @@ def _send_stretches(packs: DataFrame, parts: int) -> DataFrame:
             for row in _rows(batch):
                 pack = _pack(row)
                 anchors = pack.anchors()
-                _, sent, _ = pack.repeated(anchors, _marks(anchors, row["marks"], parts))
+                pack.keep_repeated(anchors, _marks(anchors, row["marks"], parts))
+                sent, _ = pack.distinct()
                 shard = _shard_of(pack.anchor[sent], parts)
                 for part in np.unique(shard).tolist():
                     own = sent[shard == part]
@@ -253,16 +283,17 @@ def _cut(packs: DataFrame, parts: int) -> DataFrame:
             for row in _rows(batch):
                 pack = _pack(row)
                 anchors = pack.anchors()
-                every, sent, equal = pack.repeated(anchors, _marks(anchors, row["marks"], parts))
+                pack.keep_repeated(anchors, _marks(anchors, row["marks"], parts))
+                sent, equal = pack.distinct()
                 shard, found = _shard_of(pack.anchor[sent], parts), np.zeros(len(sent), np.uint64)
                 for piece in row["found"] or []:
                     found[shard == piece["part"]] = np.frombuffer(piece["data"], np.uint64)
                 # What equals a stretch of a smaller owner in this block is all repeated.
-                bits = np.where(pack.owner[every] > pack.owner[sent][equal], ~np.uint64(0), found[equal])
+                bits = np.where(pack.owner > pack.owner[sent][equal], ~np.uint64(0), found[equal])
                 steps = np.zeros(len(pack.text) + 1, np.int32)
                 for i in range(WINDOW - GRAM + 1):
-                    at = pack.first[every] + i
-                    at = at[(at <= pack.last[every]) & ((bits >> np.uint64(i)) & np.uint64(1)).astype(bool)]
+                    at = pack.first + i
+                    at = at[(at <= pack.last) & ((bits >> np.uint64(i)) & np.uint64(1)).astype(bool)]
                     steps[at] += 1
                     steps[at + WINDOW] -= 1
                 gone = np.cumsum(steps[:-1]) > 0
@@ -285,24 +316,21 @@ def _kept(pack: Pack, ids: list, gone: np.ndarray) -> pa.RecordBatch:
         ("kept", pa.binary()), ("kept_sha256", pa.string())]))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     """Cut every byte that lies in a 50-byte string which also starts in a document with a smaller ``doc_id``.
 
     Strings are judged on the input, and matches never reach over a document's
     end. Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed
     runs), ``kept`` (the remaining bytes) and their SHA-256. A null text is
     empty. Rows that share an id don't cut one another, and a null id counts as
-    the largest. An empty table gives an empty result.
+    the largest. An empty table gives an empty result. The windows around an
+    anchor with about ``common`` stretches or more are dealt out one by one.
     """
     packs = staged(pack_documents(docs), "repeats-packs")
     parts = (packs.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES + 1
-    piece = F.collect_list(F.struct("part", "data"))
-    marks = (_list_anchors(packs, parts).groupBy("part")
-             .applyInArrow(_mark_repeated, "part int, pack long, data binary")
-             .groupBy("pack").agg(piece.alias("marks")))
-    marks = staged(marks, "repeats-marks")
+    marks = staged(_repeated_anchors(packs, parts, common), "repeats-marks")
     found = (_send_stretches(packs.join(marks, "pack", "left"), parts).groupBy("part")
              .applyInArrow(_find_earlier, "part int, pack long, data binary")
-             .groupBy("pack").agg(piece.alias("found")))
+             .groupBy("pack").agg(F.collect_list(F.struct("part", "data")).alias("found")))
     found = staged(found, "repeats-found")
     return _cut(packs.join(marks, "pack", "left").join(found, "pack", "left"), parts)

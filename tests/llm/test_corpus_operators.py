@@ -86,6 +86,25 @@ def test_repeats_are_cut_to_the_byte(spark, monkeypatch):
     assert repeats.remove_repeats(table.limit(0)).count() == 0
 
 
+def test_a_phrase_in_ever_new_text_spreads_over_shards(spark):
+    rng = random.Random(5)
+
+    def noise(n):
+        return "".join(rng.choice("abcdefghijklmnop ") for _ in range(n))
+
+    phrase = "a phrase of under fifty bytes, in many texts"
+    docs = [(i, noise(150) + (phrase if i % 3 == 0 else "") + noise(150)) for i in range(1500)]
+    docs += [(2000 + i, docs[i * 3][1][100:260]) for i in range(50)]
+    table = spark.createDataFrame(docs, "doc_id long, text string")
+    packs, parts = repeats.pack_documents(table), 16
+    marks = repeats._repeated_anchors(packs, parts, 64)
+    sent = repeats._send_stretches(packs.join(marks, "pack"), parts).groupBy("part").agg(F.sum(F.length("data")).alias("n"))
+    sizes = [r.n for r in sent.collect()]
+    assert len(sizes) == parts and max(sizes) < 2 * sum(sizes) / parts
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.remove_repeats(table, 64).collect()}
+    assert got == _without_repeats(docs)
+
+
 def test_fingerprints_follow_the_next_document(spark):
     rng = random.Random(4)
     docs = [(i * 3, "".join(rng.choice("abcdef ") for _ in range(rng.randint(0, 500))) or None) for i in range(60)]
