@@ -15,11 +15,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.llm.batches import map_texts, slices, staged
+from quarry.llm.batches import map_texts, slices
 
 ORDER = 5
 WIDTH = 12  # bits per character; five fit a 64-bit integer
@@ -91,50 +92,41 @@ class KneserNey:
 
 @dataclass
 class LanguageModels:
-    """The models of all languages; ``keys`` and ``bits`` hold the costs of known sequences ready to use."""
+    """The models of all languages, and how a lead turns into the probability of being right."""
 
     languages: list[str]
     models: list[KneserNey]
-    keys: np.ndarray
-    bits: np.ndarray
     slope: float = 10.0
     offset: float = 0.0
 
     @classmethod
     def build(cls, counted: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
         languages = sorted(counted)
-        models = [KneserNey(*counted[name]) for name in languages]
-        keys = np.unique(np.concatenate([np.zeros(0, np.int64), *(counted[name][0] for name in languages)]))
-        return cls(languages, models, keys, cls._costs(models, keys))
-
-    @staticmethod
-    def _costs(models: list[KneserNey], keys: np.ndarray) -> np.ndarray:
-        costs = np.empty((len(keys), len(models)), np.float32)
-        for i, model in enumerate(models):
-            costs[:, i] = -np.log2(model.probability(keys))
-        return costs
+        return cls(languages, [KneserNey(*counted[name]) for name in languages])
 
     def entropies(self, texts: Sequence[str | None]) -> list[np.ndarray | None]:
         """Bits per character of each text under every language; None without letters."""
-        sums, sizes, strange, owners = [], [], [], []
+        sums, sizes = np.zeros((len(texts), len(self.models))), np.zeros(len(texts), np.int64)
+        waiting, owners, held = [], [], 0
+
+        def add():
+            keys, place = np.unique(np.concatenate(waiting), return_inverse=True)
+            owner = np.repeat(owners, [len(found) for found in waiting])
+            for j, model in enumerate(self.models):
+                sums[:, j] += np.bincount(owner, -np.log2(model.probability(keys))[place], len(texts))
+
         for i, text in enumerate(texts):
-            total, n = np.zeros(len(self.models)), 0
             for found in grams(text or ""):
-                found, times = np.unique(found, return_counts=True)
-                n += int(times.sum())
-                at, there = _find(self.keys, found)
-                if len(self.keys):
-                    total += times[there] @ self.bits[at[there]]
-                strange.append(np.repeat(found[~there], times[~there]))
-                owners.append(np.full(len(strange[-1]), i))
-            sums.append(total)
-            sizes.append(n)
-        if strange:
-            keys, place = np.unique(np.concatenate(strange), return_inverse=True)
-            costs, owner = self._costs(self.models, keys), np.concatenate(owners)
-            extra = [np.bincount(owner, costs[place, j], len(texts)) for j in range(len(self.models))]
-            sums = np.array(sums) + np.stack(extra, axis=1)
-        return [total / n if n else None for total, n in zip(sums, sizes, strict=True)]
+                waiting.append(found)
+                owners.append(i)
+                sizes[i] += len(found)
+                held += len(found)
+                if held >= BLOCK:
+                    add()
+                    waiting, owners, held = [], [], 0
+        if waiting:
+            add()
+        return [total / n if n else None for total, n in zip(sums, sizes.tolist(), strict=True)]
 
     @staticmethod
     def _lead(bits: np.ndarray) -> float:
@@ -218,35 +210,22 @@ def count_grams(docs: DataFrame) -> DataFrame:
     return partial.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
 
 
-def fit_languages(docs: DataFrame, usable: Column, entries: int = 1 << 19, calibration_rows: int = 2000) -> LanguageModels:
+def fit_languages(docs: DataFrame, usable: Column, calibration_rows: int = 2000) -> LanguageModels:
     """Learn from every row of ``docs`` that has a language and meets ``usable``.
 
-    All texts are counted. A model then keeps its most frequent sequences, so
-    that all models together have at most ``entries`` and fit any task. The
-    confidence is fitted on about ``calibration_rows`` rows. ``docs`` has
-    ``doc_id``, ``lang`` and ``text``; ``lang`` must be a label with a limited
-    number of values.
+    All texts are counted and the models keep every sequence, so the memory of a
+    task grows with the number of different ones. The confidence is fitted on
+    about ``calibration_rows`` rows. ``docs`` has ``doc_id``, ``lang`` and
+    ``text``; ``lang`` must be a label with a limited number of values.
     """
     known = docs.where(usable & F.col("lang").isNotNull())
-    counts = staged(count_grams(known), "language-grams")
-    often: dict[str, list] = {}
-    for row in counts.groupBy("lang", "count").agg(F.count(F.lit(1)).alias("n")).collect():
-        often.setdefault(row["lang"], []).append((row["count"], row["n"]))
-    keep = F.lit(False)
-    for lang, sizes in often.items():
-        room, least = entries // len(often), None
-        for count, n in sorted(sizes, reverse=True):
-            room -= n
-            if room < 0:
-                break
-            least = count
-        if least is not None:
-            keep = keep | ((F.col("lang") == lang) & (F.col("count") >= least))
-    table = counts.where(keep).toArrow()
-    names, keys, times = (table.column(i).to_numpy() for i in range(3))
-    order = np.lexsort((keys, names.astype(str))) if len(keys) else np.zeros(0, np.int64)
-    names, keys, times = names[order], keys[order], times[order]
-    models = LanguageModels.build({lang: (keys[names == lang], times[names == lang]) for lang in often})
+    table = count_grams(known).toArrow().combine_chunks()
+    labels = table.column("lang").unique().to_pylist()
+    counted = {}
+    for lang in labels:
+        own = table.filter(pc.equal(table.column("lang"), lang)).sort_by("gram")
+        counted[lang] = own.column("gram").to_numpy(), own.column("count").to_numpy()
+    models = LanguageModels.build(counted)
 
     rows = known.count()
     chance = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) / float(1 << 20)

@@ -91,6 +91,15 @@ def test_language_models(spark):
     assert models.predict(["12 !", "", "abcd" * 400_000])[0] == ["und", "und", "aa"]
 
 
+def test_language_models_keep_every_sequence(spark):
+    rng = random.Random(7)
+    texts = ["".join(rng.choices(string.ascii_lowercase, k=7000)) for _ in range(100)]
+    docs = _docs(spark, texts, lang="aa")
+    models = language_id.fit_languages(docs, F.lit(True))
+    every = np.unique(np.concatenate([found for t in texts for found in language_id.grams(t)]))
+    assert len(every) > 600_000 and (models.models[0].levels[0][0] == every).all()
+
+
 def test_probabilities_sum_to_one():
     keys, counts = np.unique(np.concatenate(list(language_id.grams("abracadabra cadabra abba"))), return_counts=True)
     model = language_id.KneserNey(keys, counts)
