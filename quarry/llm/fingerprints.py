@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from quarry.llm.batches import map_texts, slices
 
-K, WINDOW = 16, 64
+K, WINDOW = 8, 8  # passages from 15 characters on are seen, so short texts can be told apart as well
 BLOCK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _LOW = np.uint64(0xFFFFFFFF)

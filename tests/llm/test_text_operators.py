@@ -149,6 +149,17 @@ def test_winnowing_keeps_the_rightmost_minimum():
     assert [len(x) for x in fingerprints.winnow("")] == [0, 0]
 
 
+def test_edited_short_texts_stay_alike():
+    rng = random.Random(9)
+    for size in (30, 50, 80, 150):
+        for _ in range(50):
+            text, other = (_words(rng, 60)[:size] for _ in range(2))
+            edited = text[:size - size // 2] + other[:size // 2]
+            prints = [fingerprints.winnow(t)[0] for t in (text, edited, other)]
+            assert fingerprints.likeness(*prints[:2]) > 0 or size < 40
+            assert fingerprints.likeness(prints[0], prints[2]) < 0.1
+
+
 def test_random_keys_stand_out_from_digests_and_names():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
         encode = secrets._encoder(f.read())
