@@ -2,8 +2,8 @@
 
 A byte-pair vocabulary holds the pieces of ordinary words and names, so these
 take few tokens for their length. A random key falls apart into short tokens.
-Strings with few characters per token are therefore reported, after digests
-and identifiers, which are random but harmless, have been set aside.
+Strings with few characters per token are therefore reported, after digests,
+UUIDs and numbers, which are random but harmless, have been set aside.
 """
 
 from __future__ import annotations
@@ -24,10 +24,10 @@ ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Digests by their length in hex digits, UUIDs, and names built of words and short numbers.
+# Digests by their length in hex digits, UUIDs, and numbers and rules without a letter.
 HARMLESS = re.compile(r"(?:[0-9A-Fa-f]{32}|[0-9A-Fa-f]{40}|[0-9A-Fa-f]{56}|[0-9A-Fa-f]{64}|[0-9A-Fa-f]{96}"
                       r"|[0-9A-Fa-f]{128}|[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}"
-                      r"|[0-9+/_=-]+|[A-Za-z]+(?:[+/_=-]+[A-Za-z]+)*(?:[+/_=-]*[0-9]{1,4})?[+/_=-]*)")
+                      r"|[0-9+/_=-]+)")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 Span = tuple[int, int, int]  # start, kind, end: sorts by start, then by kind

@@ -169,6 +169,19 @@ def test_random_keys_stand_out_from_digests_and_names():
     assert [text[a:b] for a, _, b in found] == ["kJ8sQz2vXw9LpT4rBn7YhD3m"]
 
 
+def test_random_letters_are_reported_and_names_are_not():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as f:
+        encode = secrets._encoder(f.read())
+    rng = random.Random(8)
+    # Made-up keys, not credentials.
+    for letters in (string.ascii_letters, string.ascii_lowercase, string.ascii_uppercase):
+        keys = ["".join(rng.choices(letters, k=32)) + end for end in ("", "42", "==") for _ in range(100)]
+        assert sum(bool(secrets.random_strings(k, encode, [], 2.2)) for k in keys) >= 0.97 * len(keys)
+    names = ["getElementsByTagNameAndClass", "maximum_number_of_open_files", "application/configuration/default",
+             "DEFAULT_CONNECTION_TIMEOUT_SECONDS", "internationalization-2024", "Donaudampfschifffahrtsgesellschaft"]
+    assert [n for n in names if secrets.random_strings(n, encode, [], 2.2)] == []
+
+
 def test_token_counts_splice_long_texts():
     from tokenizers import Tokenizer
 
