@@ -20,8 +20,10 @@ from pyspark.sql import types as T
 from quarry.llm.batches import filter_texts, map_texts
 
 SPAN = 12
-# Places of a window that count. Any two changed words in a run of 16 leave one of these windows intact.
-MASKS = ((0, 1, 5, 6, 8, 9, 10, 11), (0, 1, 2, 3, 6, 8, 10, 11), (0, 1, 4, 5, 6, 7, 8, 11))
+# Places of a window that count. Any two changed words in a run of 12 leave one of these windows intact.
+MASKS = ((0, 1, 3, 5, 6, 7), (0, 1, 2, 5, 8, 10), (0, 1, 3, 4, 7, 8))
+# For items under 12 words: any changed word in a run of 5, and so any two in a run of 10.
+SHORT_MASKS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
 FEWEST = 5  # an item of fewer words says too little to be recognised
 BLOCK = 1 << 20
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
@@ -79,7 +81,7 @@ class BenchmarkIndex:
                 self.words.append(words)
         by_mask = defaultdict(list)
         for i, words in enumerate(self.words):
-            for mask in MASKS if len(words) >= SPAN else [tuple(range(len(words)))]:
+            for mask in MASKS if len(words) >= SPAN else SHORT_MASKS:
                 codes = masked_hashes(words, mask)
                 by_mask[mask].append((codes, np.full(len(codes), i), np.arange(len(codes))))
         self.seeds = {}

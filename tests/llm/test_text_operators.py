@@ -70,6 +70,21 @@ def test_masks_tolerate_any_two_changes_in_sixteen_words():
             assert any((decontamination.masked_hashes(other, m) == clean[m]).any() for m in decontamination.MASKS)
 
 
+@pytest.mark.parametrize("size", range(5, 17))
+def test_every_tolerated_change_is_found(size):
+    rng = random.Random(size)
+    item = [f"word{i}" for i in range(size)]
+    index = decontamination.BenchmarkIndex([(1, " ".join(item))])
+    span = min(size, decontamination.SPAN)
+    for a in range(size):
+        for b in range(a + 1):
+            text = ["other" if i in (a, b) else w for i, w in enumerate(item)]
+            same = [w == t for w, t in zip(item, text)]
+            tolerated = any(sum(same[i:i + span]) >= 0.8 * span for i in range(size - span + 1))
+            found = index.leaks(" ".join([_words(rng, 9), *text, _words(rng, 9)]), 0.8)
+            assert bool(found) == tolerated
+
+
 def test_word_hashes_do_not_depend_on_blocks(monkeypatch):
     text = "Été, naïve words; 12 more! " * 40 + "x" * 500
     whole = decontamination.word_hashes(text)
