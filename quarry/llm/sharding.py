@@ -23,6 +23,28 @@ def _splitters(keyed: DataFrame, total: int, ranges: int, samples: int) -> list:
     return [row["key"] for row in tops[:-1]]
 
 
+def _ranged(keyed: DataFrame, total: int, ranges: int) -> DataFrame:
+    """Add ``part``, the number of a record's range. Ranges with too many rows or bytes are split once more."""
+    def dealt(splitters):
+        bounds = [F.struct(*[F.lit(v).cast("long").alias(f"k{i}") for i, v in enumerate(s)]) for s in splitters]
+        part = F.size(F.filter(F.array(*bounds), lambda b: b < F.col("key"))) if bounds else F.lit(0)
+        return keyed.withColumn("part", part)
+
+    splitters = _splitters(keyed, total, ranges, ranges * 64)
+    first = dealt(splitters)
+    sizes = first.groupBy("part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()
+    rows = sum(r["rows"] for r in sizes)
+    full = [r["part"] for r in sizes if r["rows"] * ranges > 4 * rows or r["bytes"] * ranges > 4 * total]
+    if not full:
+        return first
+    # About 64 draws for each fair share of rows or bytes, of which the last is a splitter.
+    chance = (F.col("size") / max(total, 1) + 1 / rows) * (ranges * 64)
+    drawn = first.where(F.col("part").isin(full) & (F.rand(11) < chance)).select("part", "key")
+    nth = F.row_number().over(Window.partitionBy("part").orderBy("key"))
+    further = drawn.select("key", nth.alias("nth")).where(F.col("nth") % 64 == 0).select("key").distinct().collect()
+    return dealt(splitters + [row["key"] for row in further])
+
+
 def shard_records(records: DataFrame, size: Column, keys: Sequence[Column], shards: int = 8,
                   range_bytes: int = 256 << 20) -> DataFrame:
     """Pack each row of ``records`` as ``record`` and add ``size``, ``shard`` and ``slot``.
@@ -39,10 +61,7 @@ def shard_records(records: DataFrame, size: Column, keys: Sequence[Column], shar
     keyed = records.select(F.struct("*").alias("record"), size.cast("long").alias("size"), key.alias("key"))
     total = keyed.agg(F.sum("size")).first()[0] or 0
     ranges = min(max(total // range_bytes, 128), 4096)
-    splitters = _splitters(keyed, total, ranges, ranges * 64)
-    bounds = F.array(*[F.struct(*[F.lit(v).cast("long").alias(f"k{i}") for i, v in enumerate(s)]) for s in splitters])
-    part = F.size(F.filter(bounds, lambda b: b < F.col("key"))) if splitters else F.lit(0)
-    ranged = keyed.withColumn("part", part)
+    ranged = _ranged(keyed, total, ranges)
 
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     sums = ranged.groupBy("part").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows"))

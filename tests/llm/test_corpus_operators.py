@@ -60,6 +60,15 @@ def test_shards_are_equal_and_gapless(spark):
     assert sharding.shard_documents(docs.limit(0)).count() == 0
 
 
+def test_many_empty_texts_spread_over_ranges(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.repeat(F.col("id").cast("string"), 200)).alias("text"))
+    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(sharding.document_keys())])
+    keyed = docs.select(sharding.text_size(F.col("text")).alias("size"), key.alias("key"))
+    total = keyed.agg(F.sum("size")).first()[0]
+    rows = [r["count"] for r in sharding._ranged(keyed, total, 32).groupBy("part").count().collect()]
+    assert sum(rows) == 30_000 and max(rows) < 4 * 30_000 / 32
+
+
 def _without_repeats(docs):
     seen, results = {}, {}
     for doc_id, text in sorted(docs, key=lambda d: d[0]):
