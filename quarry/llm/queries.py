@@ -6,12 +6,15 @@ Every function takes the session and a folder that holds ``documents.parquet``
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
+    codebooks,
     decontamination,
     fingerprints,
     language_id,
@@ -22,6 +25,8 @@ from quarry.llm import (
     simhash,
     token_counts,
     toxicity,
+    vectors,
+    whitening,
 )
 from quarry.llm.batches import staged
 from quarry.tables import read_table
@@ -127,3 +132,37 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = language_id.fit_languages(docs, ~held_out())
     return language_id.identify_languages(docs.drop("lang"), models).select(
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight main components of each embedding, centred and scaled to variance one, a row for each.
+
+    ``deviation`` is the squared distance from the mean times the squared number
+    of vectors, an exact integer (null beyond 64 bits). ``identity_error``
+    measures over all rows how far the components are from being uncorrelated
+    and of variance one.
+    """
+    rows = vectors.on_grid(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), "embedding", 1024, 100_000)
+    moments = whitening.measure(rows, "embedding")
+    model = whitening.fit_whitening(moments, 8)
+    count = F.lit(moments.count).cast("long")
+    gaps = F.zip_with("embedding", F.array(*map(F.lit, moments.sums)), lambda x, total: (x * count - total).cast("decimal(19,0)"))
+    deviation = F.aggregate(gaps, F.lit(0).cast("decimal(38,0)"), lambda total, gap: (total + gap * gap).cast("decimal(38,0)"))
+    done = staged(whitening.whiten(rows.withColumn("deviation", deviation.try_cast("long")), "embedding", model).drop("embedding"), "whitened")
+    measured = whitening.measure(done, "whitened").covariance
+    error = float(np.abs(measured - np.eye(len(measured))).max(initial=0))
+    explained = F.array(*map(F.lit, model.explained)).cast("array<double>")
+    return done.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id", (F.col("place") + 1).alias("component"), count.alias("n"), "deviation", "whitened",
+        F.get(explained, "place").alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as 16 bytes, with the squared error and the error of all embeddings with the same label."""
+    rows = vectors.on_grid(read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"), "embedding", 256)
+    books = codebooks.fit_codebooks(rows, "embedding", "vec_id")
+    coded = staged(codebooks.compress(rows, "embedding", books), "embedding-codes")
+    sums = staged(coded.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error")), "embedding-errors")
+    digest = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(sums, coded["label"].eqNullSafe(sums["same"])).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
