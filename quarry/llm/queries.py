@@ -19,6 +19,7 @@ from quarry.llm import (
     fingerprints,
     language_id,
     mixing,
+    quality,
     repeats,
     secrets,
     sharding,
@@ -134,6 +135,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is good, by the votes of labelled ones outside the held-out third."""
+    held = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))) % 3 == 1
+    docs = documents(spark, data_dir, "doc_id", "text")
+    model = quality.fit_quality(docs, read_table(spark, data_dir, "labels"), ~held)
+    return quality.score_quality(docs, model).select(
+        "doc_id", held.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight main components of each embedding, centred and scaled to variance one, a row for each.
 
