@@ -35,9 +35,9 @@ def read_csv_inferred(spark: SparkSession, path: str, sep: str = ",") -> DataFra
     return spark.read.option("sep", sep).option("header", True).option("inferSchema", True).csv(path)
 
 
-def read_csv_raw(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
-    """Header scan, every column kept as text."""
-    return spark.read.option("sep", sep).option("header", True).csv(path)
+def read_csv_raw(spark: SparkSession, path: str, sep: str = ",", quote_escape: str = "\\") -> DataFrame:
+    """Header scan, every column kept as text. ``quote_escape`` stands before a quote within quotes."""
+    return spark.read.option("sep", sep).option("header", True).option("escape", quote_escape).csv(path)
 
 
 def parse_csv_lines(df: DataFrame, col: str, schema: str, sep: str = ",") -> DataFrame:
