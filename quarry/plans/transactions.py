@@ -9,8 +9,6 @@ tables, for tests.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +19,12 @@ from quarry.operators.sampling import (random_split_column, sample_bernoulli, sa
                                        sample_with_replacement)
 from quarry.operators.staging import (one_row_per_key, partition_from_filename, replace_chars,
                                       route_dataset)
+from quarry.operators.upsert import read_upserted, upsert
 from quarry.plans import staging as st
 from quarry.plans.spec import DATASETS, DEMOGRAPHICS, TRANSACTIONS
 from quarry.plans.staging_sql import (ACCOUNT_SNAPSHOTS_SQL, LATEST_SNAPSHOT_SQL, ROUTED_ACCOUNTS_SQL,
                                       STAGED_TRANSACTIONS_SQL)
-from quarry.session import path_exists, work_dir
+from quarry.session import work_dir
 from quarry.sources.partitioned import format_name, read_partitioned
 from quarry.tables import read_table
 
@@ -196,18 +195,11 @@ def upsert_transactions(current: DataFrame | None, day_rows: DataFrame) -> DataF
 def merge_into_current(day_rows: DataFrame, table: str) -> DataFrame:
     """Merge rows into the current-transactions table stored at ``table`` and return its new state.
 
-    Every merge writes a new version beside the earlier ones and then adds its
-    name to the list of versions, so a failed merge leaves the last state in force.
+    Only the parts of the table in which a row changes are written again.
     """
-    spark, versions = day_rows.sparkSession, f"{table}/versions"
-    number, current = 0, None
-    if path_exists(spark, versions):
-        number, name = spark.read.parquet(versions).agg(F.max(F.struct("number", "name"))).first()[0]
-        current = spark.read.parquet(f"{table}/{name}")
-    name = f"rows-{uuid.uuid4().hex}"
-    upsert_transactions(current, day_rows).write.parquet(f"{table}/{name}")
-    spark.createDataFrame([(number + 1, name)], "number int, name string").coalesce(1).write.mode("append").parquet(versions)
-    return spark.read.parquet(f"{table}/{name}")
+    rows = day_rows.select(*UPSERT_COLUMNS)
+    upsert(rows, table, ["transactionID"], UPSERT_ORDER)
+    return read_upserted(rows.sparkSession, table, rows.schema)
 
 
 def current_transactions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
