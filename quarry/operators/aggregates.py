@@ -184,17 +184,29 @@ def combine_by_key(df: DataFrame, key: str, aggs: Sequence[Column]) -> DataFrame
     return df.groupBy(key).agg(*aggs)
 
 
-def ordered_fold(df: DataFrame, key: str, col: str, order: Sequence[str], reverse: bool = False,
-                 sep: str = "|", prefix: str = "") -> DataFrame:
-    """Values of each key folded in an explicit order into one string (prefix applied once).
+def ordered_values(df: DataFrame, key: str, col: str, order: Sequence[str]) -> DataFrame:
+    """``key`` and ``values``: each key's values of ``col`` in an explicit order, nulls included.
 
-    The values are sorted by ``order`` inside one aggregate, so the result
-    does not depend on partitioning.
+    Rows are dealt out by ranges of key and order, so a key with very many rows
+    is sorted by several tasks. Each range gives one list per key, and these
+    are strung together in the order of the ranges.
     """
-    items = F.sort_array(F.collect_list(F.struct(*[F.col(o) for o in order], F.col(col).alias("_v"))),
-                         asc=not reverse)
-    folded = F.array_join(F.transform(items, lambda s: s["_v"].cast("string")), sep)
-    return df.groupBy(key).agg(F.concat(F.lit(prefix), folded).alias("folded"))
+    ranges = max(df.sparkSession.sparkContext.defaultParallelism, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = df.select(key, *[F.col(o).alias(f"_o{i}") for i, o in enumerate(order)], F.col(col).alias("_v"))
+    places = [c for c in dealt.columns if c.startswith("_o")]
+    dealt = dealt.repartitionByRange(ranges, key, *places).withColumn("_range", F.spark_partition_id())
+    part = F.transform(F.sort_array(F.collect_list(F.struct(*places, "_v"))), lambda item: item["_v"])
+    parts = dealt.groupBy("_range", key).agg(part.alias("_part"))
+    whole = F.sort_array(F.collect_list(F.struct("_range", "_part")))
+    return parts.groupBy(key).agg(F.flatten(F.transform(whole, lambda item: item["_part"])).alias("values"))
+
+
+def ordered_fold(df: DataFrame, key: str, col: str, order: Sequence[str], reverse: bool = False,
+                 sep: str = "|", prefix: str = "") -> DataFrame:
+    """Values of each key folded in an explicit order into one string (prefix applied once)."""
+    values = F.reverse("values") if reverse else F.col("values")
+    return ordered_values(df, key, col, order).select(
+        key, F.concat(F.lit(prefix), F.array_join(values.cast("array<string>"), sep)).alias("folded"))
 
 
 def accumulate_total(df: DataFrame, col: str, name: str = "total"):

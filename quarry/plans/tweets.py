@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import split_words
-from quarry.operators.aggregates import word_count
+from quarry.operators.aggregates import ordered_values, word_count
 from quarry.operators.columns import array_combine, array_transform
 from quarry.operators.ordering import zip_with_index
 from quarry.session import work_dir
@@ -124,12 +124,9 @@ WHERE word <> '' GROUP BY word
 def user_hashtag_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's hashtags in posting order folded into one text trail (and reversed)."""
     flat = flat_hashtags(distinct_posts(tweets(spark, data_dir)))
-    per_user = flat.groupBy("id_str").agg(
-        F.sort_array(F.collect_list(F.struct("created_at", "id", "pos", "tag"))).alias("_tags"),
-        F.count(F.lit(1)).alias("n_tags"))
-    tags = F.transform(F.col("_tags"), lambda s: s["tag"])
-    return per_user.select("id_str", F.array_join(tags, "|").alias("trail"),
-                           F.array_join(F.reverse(tags), "|").alias("reverse_trail"), "n_tags")
+    tags = ordered_values(flat, "id_str", "tag", ["created_at", "id", "pos"])
+    return tags.select("id_str", F.array_join("values", "|").alias("trail"), F.array_join(F.reverse("values"), "|").alias("reverse_trail"),
+                       F.size("values").cast("long").alias("n_tags"))
 
 
 USER_HASHTAG_TRAIL_SQL = """

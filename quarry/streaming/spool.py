@@ -8,12 +8,11 @@ checkpoint without losing or repeating a file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql import functions as F
 
-from quarry.functions.text import text_lines
-
+from quarry.session import cut_lineage
 
 # Files are taken however old they are compared with the newest one.
 ANY_AGE = "36500d"
@@ -39,26 +38,37 @@ def ingest_spool_directory(spark: SparkSession, src: str, dst: str, checkpoint:
     query.awaitTermination()
 
 
-def file_lines(stream: DataFrame) -> DataFrame:
-    """Whole-file rows to one row per line with file name and 1-based line number."""
-    exploded = stream.select(F.col("_file").alias("spool_file"), F.posexplode(text_lines(F.col("value"))).alias("_pos", "line"))
-    return exploded.select("spool_file", (F.col("_pos") + 1).cast("long").alias("line_no"), "line")
+def number_lines(lines: DataFrame) -> DataFrame:
+    """Number the lines of files that many tasks read side by side, a block of a file each.
+
+    ``lines`` has ``spool_file``, ``block`` (where in its file the block that
+    holds the line begins), ``place`` (which rises within a block by one from
+    line to line) and ``line``. A line's number is its place in the block after
+    all lines of the file's earlier blocks; only a count per block is gathered.
+    """
+    blocks = lines.groupBy("spool_file", "block").agg(F.count(F.lit(1)).alias("size"), F.min("place").alias("first"))
+    earlier = Window.partitionBy("spool_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # a row per block
+    starts = blocks.withColumn("before", F.coalesce(F.sum("size").over(earlier), F.lit(0)))
+    number = F.col("before") + F.col("place") - F.col("first") + 1
+    return lines.join(starts, ["spool_file", "block"]).select("spool_file", number.alias("line_no"), "line")
 
 
 def log_spool_lines(spark: SparkSession, src: str, log_dir: str, checkpoint: str) -> None:
     """Pass every line of new spool files, with file name and line number, to a log sink.
 
-    Files are read whole (a log file fits one task) so that line numbers are
-    exact. The sink writes each micro-batch to its own folder named by the
-    batch id, with overwrite, so a retried batch replaces its own output and
-    every line is logged once.
+    Spark splits large files over tasks. The lines of a micro-batch are kept
+    once in the shared folder, as another read might split the files elsewhere,
+    and then numbered. The sink writes each micro-batch to its own folder named
+    by the batch id, with overwrite, so a retried batch replaces its own output
+    and every line is logged once.
     """
-    files = _new_files(spark).option("wholetext", True).load(src)
-    with_name = files.select("value", F.col("_metadata.file_name").alias("_file"))
+    lines = _new_files(spark).option("lineSep", "\n").load(src).select(
+        F.col("_metadata.file_name").alias("spool_file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        file_lines(batch).write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
+        placed = cut_lineage(batch.withColumn("place", F.monotonically_increasing_id()))
+        number_lines(placed).write.mode("overwrite").parquet(f"{log_dir}/batch={batch_id}")
 
-    query = (with_name.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    query = (lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -157,3 +157,12 @@ def test_protobuf_full_roundtrip(spark):
                                              T.StructField("d", T.DoubleType())]))
     back = pb.protobuf_roundtrip(df, fields, "Probe")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
+
+
+def test_a_hot_key_is_folded_by_several_tasks(spark):
+    rows = [("hot", i * 7919 % 2000, i) for i in range(2000)] + [("cold", 2, 1), ("cold", 1, None), ("cold", 3, 5), (None, 1, 1)]
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    found = {r.k: r["values"] for r in ag.ordered_values(df, "k", "v", ["t", "v"]).collect()}
+    assert found == {k: [v for _, _, v in sorted((r for r in rows if r[0] == k), key=lambda r: r[1])] for k in ("hot", "cold", None)}
+    ranges = ag.ordered_values(df, "k", "v", ["t", "v"])._jdf.queryExecution().toString()
+    assert "rangepartitioning(k" in ranges

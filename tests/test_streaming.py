@@ -39,3 +39,23 @@ def test_line_log_numbers_lines_once(spark):
     log_spool_lines(spark, src, f"{root}/log", f"{root}/chk")
     rows = sorted(tuple(r) for r in spark.read.parquet(f"{root}/log").select("spool_file", "line_no", "line").collect())
     assert rows == [("b.log", 1, "one"), ("b.log", 2, ""), ("b.log", 3, "three"), ("c.log", 1, "only")]
+
+
+def test_one_file_is_numbered_by_many_tasks(spark):
+    root = tempfile.mkdtemp(prefix="quarry-stream-")
+    src = f"{root}/spool"
+    files = {name: [f"{name} ✓ line {i} " + "x" * (i * 7 % 300) for i in range(count)] for name, count in (("d.log", 900), ("e.log", 1), ("f.log", 300))}
+    settings = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.files.openCostInBytes": "0"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        for names in (["d.log"], ["e.log", "f.log"], []):  # the stream stops and starts again
+            for name in names:
+                _drop(src, name, files[name])
+            log_spool_lines(spark, src, f"{root}/log", f"{root}/chk")
+        assert spark.read.text(f"{src}/d.log").rdd.getNumPartitions() > 20
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    rows = spark.read.parquet(f"{root}/log").select("spool_file", "line_no", "line").collect()
+    assert sorted(map(tuple, rows)) == sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))
