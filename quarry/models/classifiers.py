@@ -8,12 +8,16 @@ one-row metrics.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Mapping, Sequence
+from multiprocessing.pool import ThreadPool
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, RandomForestClassifier)
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.models.metrics import auc_roc
@@ -118,6 +122,32 @@ def hash_split(df: DataFrame, fraction: float, seed: int, key_cols) -> tuple[Dat
     return tagged.where(F.col("_u") < fraction).drop("_u"), tagged.where(F.col("_u") >= fraction).drop("_u")
 
 
+def side_by_side(jobs: Sequence[Callable[[], Any]], at_once: int = 4) -> list:
+    """Run Spark jobs ``at_once`` at a time and return their results in order.
+
+    Many small jobs leave most of a cluster idle between their stages; side by
+    side they fill each other's gaps.
+    """
+    inherit = inheritable_thread_target(SparkSession.getActiveSession())
+    with ThreadPool(min(at_once, max(len(jobs), 1))) as pool:
+        return pool.map(lambda job: job(), [inherit(job) for job in jobs], chunksize=1)
+
+
+def fit_settings(estimator, settings: Sequence[Mapping[str, Any]], train: DataFrame, judge: Callable[[Any], Any], at_once: int = 4) -> list:
+    """Fit ``estimator`` with each of ``settings``, side by side over one ``train``, and return what ``judge`` says of each model.
+
+    Cache ``train``: every fit reads it. Only the models in work are kept.
+    """
+    maps = [{estimator.getParam(name): value for name, value in setting.items()} for setting in settings]
+    models = estimator.fitMultiple(train, maps)
+
+    def one():
+        number, model = next(models)  # safe among threads; the fit runs in here
+        return number, judge(model)
+
+    return [result for _, result in sorted(side_by_side([one] * len(maps), at_once), key=lambda found: found[0])]
+
+
 def logistic_grid():
     """regParam {0.1, 0.01} x fitIntercept {true, false} x elasticNetParam {0, .25, .5, .75, 1}."""
     return [{"regParam": r, "fitIntercept": fi, "elasticNetParam": en}

@@ -8,6 +8,7 @@ copies of a page always fall on the same side.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -146,34 +147,21 @@ def page_logistic_tuning(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _split(spark, data_dir)
     fit_part, validate = clf.hash_split(train, 0.8, clf.SEED, ["url"])
     fit_part, validate = fit_part.cache(), validate.cache()
-    rows, best = [], None
-    for params in clf.logistic_grid():
-        model = clf.estimator("logistic", **params).fit(fit_part)
-        scored = model.transform(validate).withColumn("p1", F.get(vector_to_array("probability"), 1))
-        auc = clf.auc_of(scored)
-        rows.append((params["regParam"], params["fitIntercept"], params["elasticNetParam"], auc))
-        if best is None or (auc is not None and auc > best[0]):
-            best = (auc, params, model)
-    test_scored = best[2].transform(test).withColumn("p1", F.get(vector_to_array("probability"), 1))
-    test_auc = clf.auc_of(test_scored)
-    out = [(r, fi, en, auc, (r, fi, en) == (best[1]["regParam"], best[1]["fitIntercept"],
-                                            best[1]["elasticNetParam"]), None) for r, fi, en, auc in rows]
-    out = [(r, fi, en, auc, is_best, test_auc if is_best else None) for r, fi, en, auc, is_best, _ in out]
+    grid = clf.logistic_grid()
+    judged = clf.fit_settings(clf.estimator("logistic"), grid, fit_part, lambda model: (clf.auc_of(_with_p1(model.transform(validate))), model))
+    aucs = [auc for auc, _ in judged]
+    best = max(range(len(grid)), key=lambda i: (aucs[i] is not None, aucs[i] or 0.0, -i))
+    test_auc = clf.auc_of(_with_p1(judged[best][1].transform(test)))
+    out = [(g["regParam"], g["fitIntercept"], g["elasticNetParam"], auc, i == best, test_auc if i == best else None)
+           for i, (g, auc) in enumerate(zip(grid, aucs, strict=True))]
     fit_part.unpersist()
     validate.unpersist()
     return spark.createDataFrame(out, "reg_param double, fit_intercept boolean, elastic_net double, auc double, "
                                       "is_best boolean, test_auc double")
 
 
-def _auc_for(train: DataFrame, test: DataFrame, algorithm: str, **params) -> tuple[float, float]:
-    model, scored = clf.fit_and_score(train, test, algorithm, **params)
-    train_scored = model.transform(train)
-    if algorithm == "svm":
-        scored = scored.withColumn("p1", F.get(vector_to_array("rawPrediction"), 1))
-        train_scored = train_scored.withColumn("p1", F.get(vector_to_array("rawPrediction"), 1))
-    else:
-        train_scored = train_scored.withColumn("p1", clf.class_one_probability(train_scored, algorithm))
-    return clf.auc_of(train_scored), clf.auc_of(scored)
+def _with_p1(scored: DataFrame, source: str = "probability") -> DataFrame:
+    return scored.withColumn("p1", F.get(vector_to_array(source), 1))
 
 
 def page_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,24 +174,28 @@ def page_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     train, test = _split(spark, data_dir)
     train, test = train.cache(), test.cache()
-    rows = []
-    for it in (1, 5, 10, 50):
-        rows.append(("logistic", "maxIter", "", float(it), _auc_for(train, test, "logistic", maxIter=it,
-                                                                    regParam=0.0, elasticNetParam=0.0)[1]))
-    for reg in (0.001, 0.01, 0.1, 1.0, 10.0):
-        rows.append(("logistic", "regParam", "", reg, _auc_for(train, test, "logistic", regParam=reg,
-                                                               elasticNetParam=0.0)[1]))
     typed = page_features_typed(spark, data_dir)
     nb_train, nb_test = typed.where(~clf.is_test_row()), typed.where(clf.is_test_row())
-    for s in SMOOTHING_VALUES:
-        scored = clf.naive_bayes_score(nb_test, clf.naive_bayes_fit(nb_train, FEATURES, s), FEATURES)
-        rows.append(("naive_bayes", "smoothing", "", s, clf.auc_of(scored)))
-    for step in (0.001, 0.01, 0.1, 1.0, 10.0):
-        rows.append(("logistic_sgd", "stepSize", "", step, _sgd_auc(spark, train, test, step)))
-    for impurity in ("gini", "entropy"):
-        for depth in (1, 2, 3, 4, 5, 10, 20):
-            rows.append(("tree", "maxDepth", impurity, float(depth),
-                         _auc_for(train, test, "tree", maxDepth=depth, impurity=impurity)[1]))
+    plain = clf.estimator("logistic", regParam=0.0, elasticNetParam=0.0)
+    values = (0.001, 0.01, 0.1, 1.0, 10.0)
+
+    def test_auc(model):
+        return clf.auc_of(_with_p1(model.transform(test)))
+
+    def bayes_auc(smoothing):
+        return clf.auc_of(clf.naive_bayes_score(nb_test, clf.naive_bayes_fit(nb_train, FEATURES, smoothing), FEATURES))
+
+    rows = []
+    for name, tried in (("maxIter", (1, 5, 10, 50)), ("regParam", values)):
+        aucs = clf.fit_settings(plain, [{name: value} for value in tried], train, test_auc)
+        rows += [("logistic", name, "", float(value), auc) for value, auc in zip(tried, aucs, strict=True)]
+    for algorithm, name, tried, judge in (("naive_bayes", "smoothing", SMOOTHING_VALUES, bayes_auc),
+                                          ("logistic_sgd", "stepSize", values, partial(_sgd_auc, spark, train, test))):
+        aucs = clf.side_by_side([partial(judge, value) for value in tried])
+        rows += [(algorithm, name, "", value, auc) for value, auc in zip(tried, aucs, strict=True)]
+    trees = [{"impurity": impurity, "maxDepth": depth} for impurity in ("gini", "entropy") for depth in (1, 2, 3, 4, 5, 10, 20)]
+    aucs = clf.fit_settings(clf.estimator("tree"), trees, train, test_auc)
+    rows += [("tree", "maxDepth", t["impurity"], float(t["maxDepth"]), auc) for t, auc in zip(trees, aucs, strict=True)]
     train.unpersist()
     test.unpersist()
     return spark.createDataFrame(rows, "algorithm string, parameter string, impurity string, value double, auc double")
@@ -233,10 +225,10 @@ def page_regularization_holdout(spark: SparkSession, data_dir: str) -> DataFrame
     data = clf.assemble(page_features_typed(spark, data_dir), FEATURES)
     train, test = clf.hash_split(data, 0.6, clf.SEED, ["url"])
     train, test = train.cache(), test.cache()
-    rows = []
-    for reg in (0.0, 0.001, 0.0025, 0.005, 0.01):
-        tr, te = _auc_for(train, test, "logistic", regParam=reg, elasticNetParam=0.0, maxIter=100)
-        rows.append((reg, tr, te))
+    strengths = (0.0, 0.001, 0.0025, 0.005, 0.01)
+    aucs = clf.fit_settings(clf.estimator("logistic", elasticNetParam=0.0, maxIter=100), [{"regParam": reg} for reg in strengths], train,
+                            lambda model: tuple(clf.auc_of(_with_p1(model.transform(part))) for part in (train, test)))
+    rows = [(reg, *both) for reg, both in zip(strengths, aucs, strict=True)]
     train.unpersist()
     test.unpersist()
     return spark.createDataFrame(rows, "reg_param double, train_auc double, test_auc double")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.models import classifiers as clf
 from quarry.models.metrics import auc_roc
+from quarry.plans import page_models
 from quarry.plans import sales as sl
 
 
@@ -60,3 +61,34 @@ def test_sales_model_matches_least_squares(spark, small_dir):
     want = np.sort(np.c_[np.ones(len(unl)), unl[sl.FEATURE_COLUMNS].values] @ beta)
     got = np.sort(sl.outlet_sales_regression(spark, small_dir).toPandas().prediction.values)
     assert len(got) == len(want) and np.allclose(got, want, rtol=1e-5, atol=1e-3)
+
+
+def test_settings_side_by_side_equal_single_fits(spark):
+    rng = np.random.default_rng(8)
+    x = rng.normal(0, 1, (400, 2))
+    rows = [(float(a), float(b), float(a + b + rng.normal(0, 1) > 0)) for a, b in x]
+    train = clf.assemble(spark.createDataFrame(rows, "a double, b double, label double"), ["a", "b"]).cache()
+
+    def judge(model):
+        return [round(float(c), 9) for c in (*model.coefficients, model.intercept)]
+
+    settings = [{"regParam": r, "maxIter": i} for r in (0.0, 0.1, 1.0) for i in (1, 20)]
+    together = clf.fit_settings(clf.estimator("logistic"), settings, train, judge, at_once=3)
+    assert together == [judge(clf.estimator("logistic", **s).fit(train)) for s in settings]
+    assert len({tuple(t) for t in together}) > 3
+    trees = clf.fit_settings(clf.estimator("tree"), [{"maxDepth": d} for d in (3, 1, 2)], train, lambda m: m.depth)
+    assert trees == [3, 1, 2]
+    assert clf.side_by_side([]) == [] and clf.side_by_side([lambda: 1, lambda: 2]) == [1, 2]
+
+
+def test_sweeps_and_tuning(spark, small_dir):
+    sweep = page_models.page_parameter_sweep(spark, small_dir).collect()
+    assert len(sweep) == 33 and all(r.auc is None or 0 <= r.auc <= 1 for r in sweep)
+    logistic = {(r.parameter, r.value): r.auc for r in sweep if r.algorithm == "logistic"}
+    train, test = page_models._split(spark, small_dir)
+    _, scored = clf.fit_and_score(train, test, "logistic", regParam=0.1, elasticNetParam=0.0)
+    assert abs(logistic["regParam", 0.1] - clf.auc_of(scored)) < 1e-9
+    tuned = page_models.page_logistic_tuning(spark, small_dir).collect()
+    best = [r for r in tuned if r.is_best]
+    assert len(tuned) == 20 and len(best) == 1 and best[0].auc == max(r.auc for r in tuned) and best[0].test_auc is not None
+    assert [r.reg_param for r in page_models.page_regularization_holdout(spark, small_dir).collect()] == [0.0, 0.001, 0.0025, 0.005, 0.01]
