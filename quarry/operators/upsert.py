@@ -47,6 +47,6 @@ def upsert(rows: DataFrame, table: str, keys: Sequence[str], order: Sequence[str
     return len(changing)
 
 
-def read_upserted(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+def read_upserted(spark: SparkSession, table: str, schema: T.StructType | str) -> DataFrame:
     """The table as the last merge left it."""
     return read_parts(spark, table, schema)

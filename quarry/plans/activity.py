@@ -1,13 +1,17 @@
-"""When card accounts were active."""
+"""How card accounts behave: when they are active, what they spend, and what is unusual for them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.sessions import NAME, register_sessions
+from quarry.operators.joins import attach_one_row
 from quarry.plans import staging as st
 from quarry.plans.transactions import AMOUNT, CURRENT_TRANSACTIONS_UPSERT_SQL, upsert_transactions
+from quarry.session import work_dir
 
 
 def account_activity_sessions(spark: SparkSession, data_dir: str, quiet_days: int = 7) -> DataFrame:
@@ -37,3 +41,81 @@ SELECT accountID, CAST(session AS INTEGER) AS session, MIN(transactionDate) AS f
   COUNT(*) AS n_txn, SUM(transactionAmountUSD) AS total
 FROM numbered GROUP BY accountID, session
 """
+
+
+def unusual_transactions(spark: SparkSession, data_dir: str, least_history: int = 10, deviations: float = 3.0) -> DataFrame:
+    """Transactions far above what their account spent on earlier days: over the mean by ``deviations`` standard deviations.
+
+    An account's days are summed up first and then added up in order of time,
+    so a busy account costs as many rows as it has days.
+    """
+    current = upsert_transactions(None, st.staged_transactions(spark, data_dir))
+    known = current.where(f"accountID IS NOT NULL AND transactionDate IS NOT NULL AND {AMOUNT} IS NOT NULL").select(
+        "transactionID", "accountID", "transactionDate", AMOUNT)
+    days = known.groupBy("accountID", "transactionDate").agg(
+        F.count(F.lit(1)).alias("n"), F.avg(AMOUNT).alias("mean"), F.var_pop(AMOUNT).alias("spread"), F.min(AMOUNT).alias("low"), F.max(AMOUNT).alias("high"))
+    by_day = Window.partitionBy("accountID").orderBy("transactionDate")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
+    # Distances from the first day's mean keep the sums of squares small.
+    apart = days.withColumn("base", F.first("mean").over(by_day)).withColumn("gap", F.col("mean") - F.col("base"))
+    n, gaps = F.sum("n").over(earlier), F.sum(F.col("n") * F.col("gap")).over(earlier)
+    squares = F.sum(F.col("n") * (F.col("spread") + F.col("gap") ** 2)).over(earlier)
+    history = apart.select(
+        F.col("accountID").alias("_account"), F.col("transactionDate").alias("_day"), n.alias("n_history"), (F.col("base") + gaps / n).alias("mean_history"),
+        F.sqrt(F.greatest(squares - gaps * gaps / n, F.lit(0.0)) / F.nullif(n - 1, F.lit(0))).alias("stddev_history"),
+        (F.min("low").over(earlier) < F.max("high").over(earlier)).alias("_varies")).where((F.col("n_history") >= least_history) & F.col("_varies"))
+    compared = known.join(history, (F.col("accountID") == F.col("_account")) & (F.col("transactionDate") == F.col("_day")))
+    return compared.where(F.col(AMOUNT) > F.col("mean_history") + F.col("stddev_history") * deviations).drop("_account", "_day", "_varies").select(
+        "transactionID", "accountID", "transactionDate", AMOUNT, "n_history", "mean_history", "stddev_history")
+
+
+UNUSUAL_TRANSACTIONS_SQL = f"""
+WITH current AS ({CURRENT_TRANSACTIONS_UPSERT_SQL}),
+known AS (SELECT transactionID, accountID, transactionDate, transactionAmountUSD FROM current
+  WHERE accountID IS NOT NULL AND transactionDate IS NOT NULL AND transactionAmountUSD IS NOT NULL),
+measured AS (
+  SELECT *, COUNT(*) OVER w AS n_history, AVG(transactionAmountUSD) OVER w AS mean_history, STDDEV_SAMP(transactionAmountUSD) OVER w AS stddev_history,
+    MIN(transactionAmountUSD) OVER w AS low, MAX(transactionAmountUSD) OVER w AS high
+  FROM known WINDOW w AS (PARTITION BY accountID ORDER BY transactionDate RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING))
+SELECT * EXCLUDE (low, high) FROM measured
+WHERE n_history >= 10 AND low < high AND transactionAmountUSD > mean_history + 3 * stddev_history
+"""
+
+
+def account_segments(spark: SparkSession, data_dir: str, segments: int = 5) -> DataFrame:
+    """Accounts in segments of similar behaviour: how long ago, how often and how much they spent; segment 1 spends most."""
+    current = upsert_transactions(None, st.staged_transactions(spark, data_dir))
+    known = current.where("accountID IS NOT NULL AND transactionDate IS NOT NULL")
+    per_account = known.groupBy("accountID").agg(
+        F.max("transactionDate").alias("last"), F.count(F.lit(1)).alias("n_txn"),
+        F.coalesce(F.sum(F.when(F.col(AMOUNT) > 0, F.col(AMOUNT))), F.lit(0.0)).alias("spend"))
+    per_account = attach_one_row(per_account, per_account.agg(F.max("last").alias("newest"))).select(
+        "accountID", F.date_diff("newest", "last").alias("days_quiet"), "n_txn", "spend")
+    table = work_dir(spark, "account_segments")
+    per_account.write.parquet(table)  # the fit reads it many times
+    return with_segments(spark.read.parquet(table), segments)
+
+
+def with_segments(accounts: DataFrame, segments: int, tries: int = 10) -> DataFrame:
+    """Add ``segment`` to accounts with ``days_quiet``, ``n_txn`` and ``spend``.
+
+    Each of the three counts alike, by its standard deviation, the latter two by
+    their logarithm. With a start that leaves a segment empty another is tried,
+    unless there are too few different accounts.
+    """
+    measures = {"quiet": F.col("days_quiet").cast("double"), "often": F.log1p("n_txn"), "much": F.log1p("spend")}
+    measured = accounts.withColumns(measures)
+    usual = measured.agg(*[f(c).alias(f"{name}_{c}") for c in measures for name, f in (("mean", F.avg), ("spread", F.stddev_pop))]).first()
+    placed = measured.withColumn("position", array_to_vector(F.array(*[
+        (F.col(c) - F.lit(usual[f"mean_{c}"] or 0.0)) / F.lit(usual[f"spread_{c}"]) if usual[f"spread_{c}"] else F.lit(0.0) for c in measures])))
+    possible = placed.select(*measures).distinct().limit(segments).count()
+    if not possible:
+        return accounts.withColumn("segment", F.lit(None).cast("int"))
+    for seed in range(tries):
+        model = KMeans(k=segments, featuresCol="position", predictionCol="found", maxIter=200, tol=1e-7, seed=seed).fit(placed) if possible > 1 else None
+        grouped = model.transform(placed) if model else placed.withColumn("found", F.lit(0))
+        spent = grouped.groupBy("found").agg(F.avg("spend").alias("spend")).orderBy(F.desc("spend"), "found").collect()  # a row per segment
+        if len(spent) >= possible:
+            break
+    places = F.array(*[F.lit(row["found"]) for row in spent])
+    return grouped.select(*accounts.columns, F.array_position(places, F.col("found")).cast("int").alias("segment"))

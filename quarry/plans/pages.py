@@ -154,13 +154,13 @@ def page_boilerplate_parse(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.coalesce(F.size(split_words(F.col("body"))), F.lit(0)).cast("int").alias("n_body_words"))
 
 
-_PARSED_SQL = """
+PARSED_PAGES_SQL = """
 SELECT url, boilerplate->>'title' AS title, boilerplate->>'body' AS body FROM page_features
 WHERE json_valid(boilerplate) AND json_type(boilerplate) = 'OBJECT'
 """
 
 PAGE_BOILERPLATE_PARSE_SQL = f"""
-WITH p AS ({_PARSED_SQL})
+WITH p AS ({PARSED_PAGES_SQL})
 SELECT url, title, body,
   CAST(coalesce(len(list_filter(string_split(body, ' '), lambda w: w <> '')), 0) AS INTEGER) AS n_body_words
 FROM p
@@ -186,7 +186,7 @@ def page_body_tf_idf(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PAGE_BODY_TF_IDF_SQL = f"""
-WITH p AS (SELECT DISTINCT ON (url) url, body FROM ({_PARSED_SQL}) x),
+WITH p AS (SELECT DISTINCT ON (url) url, body FROM ({PARSED_PAGES_SQL}) x),
 t AS (SELECT url, term, COUNT(*) AS tf FROM (SELECT url, unnest(string_split(body, ' ')) AS term FROM p) y
       WHERE term <> '' GROUP BY url, term),
 d AS (SELECT term, COUNT(*) AS df FROM t GROUP BY term),
@@ -218,7 +218,7 @@ def page_word_totals_join_back(spark: SparkSession, data_dir: str, min_length: i
 
 
 PAGE_WORD_TOTALS_JOIN_BACK_SQL = f"""
-WITH w AS (SELECT url, word FROM (SELECT url, unnest(string_split(title, ' ')) AS word FROM ({_PARSED_SQL}) p) x
+WITH w AS (SELECT url, word FROM (SELECT url, unnest(string_split(title, ' ')) AS word FROM ({PARSED_PAGES_SQL}) p) x
            WHERE length(word) >= 3),
 t AS (SELECT word, COUNT(*) AS total FROM w GROUP BY word)
 SELECT w.url, w.word, t.total FROM w JOIN t USING (word)

@@ -29,7 +29,7 @@ def part_folders(spark: SparkSession, table: str) -> tuple[int, dict[str, str |
     return max(row["number"] for row in rows), {row["part"]: row["folder"] for row in rows}
 
 
-def read_parts(spark: SparkSession, table: str, schema: T.StructType, wanted: Callable[[str], bool] = lambda part: True,
+def read_parts(spark: SparkSession, table: str, schema: T.StructType | str, wanted: Callable[[str], bool] = lambda part: True,
                folders: dict[str, str | None] | None = None) -> DataFrame:
     """The rows of the parts for which ``wanted`` holds. ``folders`` saves reading the list again."""
     known = part_folders(spark, table)[1] if folders is None else folders

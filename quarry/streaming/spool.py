@@ -18,7 +18,7 @@ from quarry.session import cut_lineage
 ANY_AGE = "36500d"
 
 
-def _new_files(spark: SparkSession) -> DataStreamReader:
+def new_files(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.format("text").option("maxFileAge", ANY_AGE)
 
 
@@ -29,7 +29,7 @@ def ingest_spool_directory(spark: SparkSession, src: str, dst: str, checkpoint:
     The sink rolls its output files by record count. Returns once all files
     available at start have been processed.
     """
-    reader = _new_files(spark).option("lineSep", "\n")  # a carriage return is part of its line
+    reader = new_files(spark).option("lineSep", "\n")  # a carriage return is part of its line
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     lines = reader.load(src)
@@ -62,7 +62,7 @@ def log_spool_lines(spark: SparkSession, src: str, log_dir: str, checkpoint: str
     by the batch id, with overwrite, so a retried batch replaces its own output
     and every line is logged once.
     """
-    lines = _new_files(spark).option("lineSep", "\n").load(src).select(
+    lines = new_files(spark).option("lineSep", "\n").load(src).select(
         F.col("_metadata.file_name").alias("spool_file"), F.col("_metadata.file_block_start").alias("block"), F.col("value").alias("line"))
 
     def sink(batch: DataFrame, batch_id: int) -> None:

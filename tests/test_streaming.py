@@ -4,6 +4,7 @@ import glob
 import os
 import tempfile
 
+from quarry.streaming.incidents import collect_errors, error_incidents, read_errors
 from quarry.streaming.spool import ingest_spool_directory, log_spool_lines
 
 
@@ -59,3 +60,22 @@ def test_one_file_is_numbered_by_many_tasks(spark):
             spark.conf.unset(key)
     rows = spark.read.parquet(f"{root}/log").select("spool_file", "line_no", "line").collect()
     assert sorted(map(tuple, rows)) == sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))
+
+
+def test_errors_become_incidents_in_any_order_of_arrival(spark):
+    def line(service, minute, user, level="ERROR"):
+        return f"2019-03-01T{minute // 60:02d}:{minute % 60:02d}:00Z\t{level}\t{service}\tuser={user}\tmade up"
+
+    files = {"a.log": [line("web", 10, 1), line("web", 70, 2), line("web", 70, 2), line("web", 20, 3, "INFO"), "no fields"],
+             "b.log": [line("web", 131, 1), line("db", 5, 1), line("web", 300, 7)],
+             "a.log.retry": [line("web", 10, 1), line("web", 71, 1)]}
+    results = []
+    for order in (list(files), list(files)[::-1]):
+        root = tempfile.mkdtemp(prefix="quarry-stream-")
+        for name in order:
+            _drop(f"{root}/spool", name, files[name])
+            for _ in range(2):  # the second run finds nothing new
+                collect_errors(spark, f"{root}/spool", f"{root}/errors", f"{root}/chk", buckets=2)
+        results.append(sorted((r.service, r.started_at.minute + 60 * r.started_at.hour, r.n_errors, r.n_users, r.n_files)
+                              for r in error_incidents(read_errors(spark, f"{root}/errors")).collect()))
+    assert results[0] == results[1] == [("db", 5, 1, 1, 1), ("web", 10, 4, 2, 2), ("web", 300, 1, 1, 1)]
