@@ -4,12 +4,12 @@ scaling, one-hot categories, boilerplate text features and LIBSVM export.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.text import split_words
-from quarry.functions.hashing import murmur3_bucket
 from quarry.operators.cleaning import coerce_numeric_column
 from quarry.operators.joins import attach_one_row
 from quarry.operators.ordering import zip_with_index
@@ -196,16 +196,13 @@ SELECT t.url, t.term, t.tf, d.df, t.tf * ln((n.n + 1) / (d.df + 1)) AS tf_idf FR
 
 
 def page_body_hashed_counts(spark: SparkSession, data_dir: str, buckets: int = HASH_BUCKETS) -> DataFrame:
-    """Hashed term counts: MurmurHash3 (seed 42) of each body token, modulo ``buckets``.
-
-    Each distinct term is hashed once, then the bucket is joined back to
-    the (document, term) counts; colliding terms add up.
-    """
-    tf = body_term_counts(spark, data_dir)
-    vocab = tf.select("term").distinct()
-    hashed = vocab.select("term", murmur3_bucket(F.col("term"), buckets).alias("bucket"))
-    joined = tf.join(hashed, "term")
-    return joined.groupBy("url", "bucket").agg(F.sum("tf").cast("double").alias("count"))
+    """Hashed term counts: MurmurHash3 (seed 42) of each body token, modulo ``buckets``; colliding terms add up."""
+    docs = parsed_boilerplate(raw_pages(spark, data_dir)).dropDuplicates(["url"])
+    words = docs.select("url", F.coalesce(split_words(F.col("body")), F.array().cast("array<string>")).alias("words"))
+    hashed = HashingTF(numFeatures=buckets, inputCol="words", outputCol="counts").transform(words)
+    sparse = F.unwrap_udt("counts")
+    return hashed.select("url", F.explode(F.arrays_zip(sparse["indices"].alias("bucket"), sparse["values"].alias("count"))).alias("cell")) \
+        .select("url", "cell.*").toDF("url", "bucket", "count")
 
 
 def page_word_totals_join_back(spark: SparkSession, data_dir: str, min_length: int = 3) -> DataFrame:

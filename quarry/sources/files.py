@@ -65,14 +65,24 @@ def read_json_lenient(spark: SparkSession, path: str, schema: T.StructType,
             .option("columnNameOfCorruptRecord", corrupt_col).json(path))
 
 
-def read_json_multiline(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_json_multiline(spark: SparkSession, path: str, schema: T.StructType | None = None, corrupt_col: str = "_corrupt_record") -> DataFrame:
     """Documents that span lines, read permissively."""
-    reader = spark.read.option("multiLine", True).option("mode", "PERMISSIVE")
+    reader = spark.read.option("multiLine", True).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", corrupt_col)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
 
 
+def read_json_documents(spark: SparkSession, path: str, schema: T.StructType, aside: str) -> DataFrame:
+    """Documents that span lines. Those that can't be read in full are written to ``aside`` and left out.
+
+    There they keep their file's name, their text (``unreadable``) and the fields that could be read.
+    """
+    read = read_json_multiline(spark, path, T.StructType([*schema.fields, T.StructField("unreadable", T.StringType())]), "unreadable")
+    read.where("unreadable IS NOT NULL").select(F.col("_metadata.file_name").alias("file"), "*").write.parquet(aside)
+    return read.where("unreadable IS NULL").drop("unreadable")
+
+
 def parse_json_lenient(df: DataFrame, col: str, schema: T.StructType) -> DataFrame:
     """Parse a JSON text column and drop rows that are not a valid JSON object."""
     parsed = df.withColumn("_json", F.from_json(F.col(col), schema, {"mode": "PERMISSIVE"}))

@@ -4,12 +4,12 @@ import statistics
 
 from pyspark.sql import functions as F
 
-from quarry.functions.hashing import murmur3_32, murmur3_bucket, spark_hashing_index
 from quarry.models.metrics import auc_roc, roc_curve
 from quarry.operators.joins import cogroup, subtract_rows
 from quarry.operators.ordering import contiguous_folds, exact_median, zip_with_index
 from quarry.operators.sampling import (random_split_column, sample_bernoulli, sample_exact,
                                        sample_with_replacement)
+from quarry.plans import pages
 
 
 def _rows(spark, n=2000):
@@ -81,13 +81,47 @@ def test_cogroup_empty_side(spark):
     assert out == {"a": ([1.0, 2.0], []), "b": ([], [3.0])}
 
 
-def test_murmur3_matches_mllib_hashing(spark):
-    terms = ["a", "ab", "abc", "abcd", "abcde", "zoë", "日本", "déjà", ""]
-    for t in terms:
-        assert (murmur3_32(t.encode("utf-8")) % (1 << 20)) == spark_hashing_index(t, 1 << 20)
-    df = spark.createDataFrame([(t,) for t in terms], "t string")
-    got = [r.b for r in df.select(murmur3_bucket(F.col("t"), 1 << 20).alias("b")).collect()]
-    assert got == [spark_hashing_index(t, 1 << 20) for t in terms]
+C1, C2, MASK = 0xCC9E2D51, 0x1B873593, 0xFFFFFFFF
+
+
+def _turned(x: int, r: int) -> int:
+    return ((x << r) | (x >> (32 - r))) & MASK
+
+
+def _murmur3(data: bytes, seed: int = 42) -> int:
+    """Signed 32-bit MurmurHash3 x86_32 of ``data``."""
+    h = seed & MASK
+    n = len(data)
+    blocks = n // 4
+    for i in range(blocks):
+        k = int.from_bytes(data[4 * i:4 * i + 4], "little")
+        k = _turned((k * C1) & MASK, 15)
+        h ^= (k * C2) & MASK
+        h = (_turned(h, 13) * 5 + 0xE6546B64) & MASK
+    tail = data[4 * blocks:]
+    k = 0
+    for j in range(len(tail) - 1, -1, -1):
+        k = (k << 8) | tail[j]
+    if tail:
+        k = _turned((k * C1) & MASK, 15)
+        h ^= (k * C2) & MASK
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h >= (1 << 31) else h
+
+
+def test_hashed_counts_by_plain_murmur3(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        wanted = {}
+        for r in pages.body_term_counts(spark, folder).collect():
+            place = r.url, _murmur3(r.term.encode("utf-8")) % (1 << 20)
+            wanted[place] = wanted.get(place, 0) + r.tf
+        found = pages.page_body_hashed_counts(spark, folder).collect()
+        assert {(r.url, r.bucket): r["count"] for r in found} == wanted and len(found) == len(wanted)
 
 
 def test_auc_and_roc_against_brute_force(spark):
