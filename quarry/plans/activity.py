@@ -53,7 +53,8 @@ def unusual_transactions(spark: SparkSession, data_dir: str, least_history: int
     known = current.where(f"accountID IS NOT NULL AND transactionDate IS NOT NULL AND {AMOUNT} IS NOT NULL").select(
         "transactionID", "accountID", "transactionDate", AMOUNT)
     days = known.groupBy("accountID", "transactionDate").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(AMOUNT).alias("mean"), F.var_pop(AMOUNT).alias("spread"), F.min(AMOUNT).alias("low"), F.max(AMOUNT).alias("high"))
+        F.count(F.lit(1)).alias("n"), F.sum(AMOUNT).alias("total"), F.avg(AMOUNT).alias("mean"), F.var_pop(AMOUNT).alias("spread"),
+        F.min(AMOUNT).alias("low"), F.max(AMOUNT).alias("high"))
     by_day = Window.partitionBy("accountID").orderBy("transactionDate")
     earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     # Distances from the first day's mean keep the sums of squares small.
@@ -61,7 +62,8 @@ def unusual_transactions(spark: SparkSession, data_dir: str, least_history: int
     n, gaps = F.sum("n").over(earlier), F.sum(F.col("n") * F.col("gap")).over(earlier)
     squares = F.sum(F.col("n") * (F.col("spread") + F.col("gap") ** 2)).over(earlier)
     history = apart.select(
-        F.col("accountID").alias("_account"), F.col("transactionDate").alias("_day"), n.alias("n_history"), (F.col("base") + gaps / n).alias("mean_history"),
+        F.col("accountID").alias("_account"), F.col("transactionDate").alias("_day"), n.alias("n_history"),
+        (F.sum("total").over(earlier) / n).alias("mean_history"),
         F.sqrt(F.greatest(squares - gaps * gaps / n, F.lit(0.0)) / F.nullif(n - 1, F.lit(0))).alias("stddev_history"),
         (F.min("low").over(earlier) < F.max("high").over(earlier)).alias("_varies")).where((F.col("n_history") >= least_history) & F.col("_varies"))
     compared = known.join(history, (F.col("accountID") == F.col("_account")) & (F.col("transactionDate") == F.col("_day")))
@@ -74,7 +76,8 @@ WITH current AS ({CURRENT_TRANSACTIONS_UPSERT_SQL}),
 known AS (SELECT transactionID, accountID, transactionDate, transactionAmountUSD FROM current
   WHERE accountID IS NOT NULL AND transactionDate IS NOT NULL AND transactionAmountUSD IS NOT NULL),
 measured AS (
-  SELECT *, COUNT(*) OVER w AS n_history, AVG(transactionAmountUSD) OVER w AS mean_history, STDDEV_SAMP(transactionAmountUSD) OVER w AS stddev_history,
+  SELECT *, COUNT(*) OVER w AS n_history, AVG(transactionAmountUSD) OVER w AS mean_history,
+    STDDEV_SAMP(transactionAmountUSD) OVER w AS stddev_history,
     MIN(transactionAmountUSD) OVER w AS low, MAX(transactionAmountUSD) OVER w AS high
   FROM known WINDOW w AS (PARTITION BY accountID ORDER BY transactionDate RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING))
 SELECT * EXCLUDE (low, high) FROM measured
@@ -112,8 +115,8 @@ def with_segments(accounts: DataFrame, segments: int, tries: int = 10) -> DataFr
     if not possible:
         return accounts.withColumn("segment", F.lit(None).cast("int"))
     for seed in range(tries):
-        model = KMeans(k=segments, featuresCol="position", predictionCol="found", maxIter=200, tol=1e-7, seed=seed).fit(placed) if possible > 1 else None
-        grouped = model.transform(placed) if model else placed.withColumn("found", F.lit(0))
+        means = KMeans(k=segments, featuresCol="position", predictionCol="found", maxIter=200, tol=1e-7, seed=seed)
+        grouped = means.fit(placed).transform(placed) if possible > 1 else placed.withColumn("found", F.lit(0))
         spent = grouped.groupBy("found").agg(F.avg("spend").alias("spend")).orderBy(F.desc("spend"), "found").collect()  # a row per segment
         if len(spent) >= possible:
             break
