@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.sessions import NAME, register_sessions
+from quarry.operators.distinct import count_values, value_bitmaps
 from quarry.operators.joins import attach_one_row
 from quarry.plans import staging as st
+from quarry.plans.staging_sql import STAGED_TRANSACTIONS_SQL
 from quarry.plans.transactions import AMOUNT, CURRENT_TRANSACTIONS_UPSERT_SQL, upsert_transactions
 from quarry.session import work_dir
 
@@ -43,6 +45,34 @@ FROM numbered GROUP BY accountID, session
 """
 
 
+def active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many different accounts bought something per day, month and overall, in each merchant industry and in all.
+
+    ``period`` is ``day``, ``month`` or ``all``, ``starts`` its first day (null for ``all``). Rows of all industries
+    together have ``all_industries`` true. An account counts once in a group, however often it comes back.
+    """
+    bought = st.staged_transactions(spark, data_dir).where("accountID IS NOT NULL AND transactionDate IS NOT NULL")
+    daily = value_bitmaps(bought, "accountID", ["transactionDate", "merchantIndustry"])
+    periods = {"day": F.col("transactionDate"), "month": F.trunc("transactionDate", "month"), "all": F.lit(None).cast("date")}
+    industries = {False: F.col("merchantIndustry"), True: F.lit(None).cast("string")}
+    return count_values(daily, [
+        [F.lit(period).alias("period"), starts.alias("starts"), F.lit(every).alias("all_industries"), industry.alias("merchantIndustry")]
+        for period, starts in periods.items() for every, industry in industries.items()], "n_accounts")
+
+
+ACTIVE_ACCOUNTS_SQL = f"""
+WITH staged AS ({STAGED_TRANSACTIONS_SQL}),
+bought AS (SELECT * FROM staged WHERE accountID IS NOT NULL AND transactionDate IS NOT NULL),
+dated AS (
+  SELECT 'day' AS period, transactionDate AS starts, merchantIndustry, accountID FROM bought
+  UNION ALL SELECT 'month', CAST(date_trunc('month', transactionDate) AS DATE), merchantIndustry, accountID FROM bought
+  UNION ALL SELECT 'all', NULL, merchantIndustry, accountID FROM bought)
+SELECT period, starts, false AS all_industries, merchantIndustry, COUNT(DISTINCT accountID) AS n_accounts
+FROM dated GROUP BY period, starts, merchantIndustry
+UNION ALL SELECT period, starts, true, NULL, COUNT(DISTINCT accountID) FROM dated GROUP BY period, starts
+"""
+
+
 def unusual_transactions(spark: SparkSession, data_dir: str, least_history: int = 10, deviations: float = 3.0) -> DataFrame:
     """Transactions far above what their account spent on earlier days: over the mean by ``deviations`` standard deviations.
 

@@ -115,6 +115,26 @@ def snapshot_days(processed_days: DataFrame, lookback_days: int | None) -> DataF
     return flagged.select("dt", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("chain"))
 
 
+def dated_versions(accepted: DataFrame, processed_days: DataFrame, spec: DatasetSpec) -> tuple[DataFrame, DataFrame]:
+    """What changes between the snapshots of a dimension, and the days that have one.
+
+    The first table has each key's accepted row of a day (``dt``), the
+    ``chain`` of snapshots that it belongs to, and ``replaced``, the day of the
+    key's next row in that chain. The row is part of every snapshot of the chain
+    from ``dt`` until before ``replaced``. The second table has ``dt`` and
+    ``chain`` of every snapshot with rows. So both grow with what the files
+    hold, not with accounts times days.
+    """
+    keys = spec.primary_key
+    data_cols = [c for c in spec.column_names if c not in keys]
+    per_day = one_row_per_key(accepted.where(F.col("dt").isNotNull()), ["dt", *keys], data_cols + ["rowKey"])
+    days = snapshot_days(processed_days, spec.lookback_days)
+    following = F.lead("dt").over(Window.partitionBy("chain", *keys).orderBy("dt"))
+    versions = per_day.join(F.broadcast(days), "dt").withColumn("replaced", following)  # a row per file day
+    first = accepted.select("dt").distinct().join(days, "dt").groupBy("chain").agg(F.min("dt").alias("_first"))
+    return versions, days.join(first, "chain").where(F.col("dt") >= F.col("_first")).select("dt", "chain")
+
+
 def build_snapshots(accepted: DataFrame, processed_days: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Every dated snapshot of a dimension, computed in one declarative plan.
 

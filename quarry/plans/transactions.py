@@ -725,25 +725,21 @@ def snapshot_account_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per snapshot day: accounts held, and how many are new, changed or carried over unchanged.
 
     Each day is compared with the previous snapshot day of the same chain
-    (after a gap beyond the look-back every account counts as new). The
-    previous-day table has one row per day and is broadcast.
+    (after a gap beyond the look-back every account counts as new). Only the
+    rows that files brought are compared; a snapshot holds the accounts that
+    were new up to its day, so none has to be built.
     """
     validated = st.validated_rows(st.account_feed(spark, data_dir), DEMOGRAPHICS)
-    snaps = st.build_snapshots(st.accepted_rows(validated, DEMOGRAPHICS), validated.select("dt"), DEMOGRAPHICS)
-    days = st.snapshot_days(validated.select("dt"), DEMOGRAPHICS.lookback_days)
-    prev = days.select("dt", F.lag("dt").over(Window.partitionBy("chain").orderBy("dt")).alias("prev_dt"))
-    cur = snaps.select("dt", "accountID", *SNAPSHOT_COLUMNS).join(F.broadcast(prev), "dt")
-    before = snaps.select(F.col("dt").alias("prev_dt"), "accountID", F.lit(True).alias("_seen"),
-                          *[F.col(c).alias(f"_p_{c}") for c in SNAPSHOT_COLUMNS])
-    joined = cur.join(before, ["prev_dt", "accountID"], "left")
-    same = F.lit(True)
-    for c in SNAPSHOT_COLUMNS:
-        same = same & F.col(c).eqNullSafe(F.col(f"_p_{c}"))
-    status = F.when(F.col("_seen").isNull(), "new").when(same, "carried").otherwise("changed")
-    per_day = joined.groupBy("dt").agg(
-        F.count(F.lit(1)).alias("n_accounts"), F.count_if(status == "new").alias("n_new"),
-        F.count_if(status == "changed").alias("n_changed"), F.count_if(status == "carried").alias("n_carried"))
-    return per_day
+    versions, days = st.dated_versions(st.accepted_rows(validated, DEMOGRAPHICS), validated.select("dt"), DEMOGRAPHICS)
+    details = F.struct(*SNAPSHOT_COLUMNS)
+    before = F.lag(details).over(Window.partitionBy("chain", "accountID").orderBy("dt"))
+    compared = versions.select("dt", before.isNull().alias("new"), (~before.eqNullSafe(details)).alias("differs"))
+    brought = compared.groupBy("dt").agg(F.count_if("new").alias("n_new"),
+                                         F.count_if(F.col("differs") & ~F.col("new")).alias("n_changed"))
+    filled = days.join(brought, "dt", "left").na.fill(0, ["n_new", "n_changed"])
+    held = F.sum("n_new").over(Window.partitionBy("chain").orderBy("dt"))  # over a row per day
+    return filled.withColumn("n_accounts", held).select(
+        "dt", "n_accounts", "n_new", "n_changed", (F.col("n_accounts") - F.col("n_new") - F.col("n_changed")).alias("n_carried"))
 
 
 SNAPSHOT_ACCOUNT_CHURN_SQL = (
