@@ -2,8 +2,8 @@
 
 The models are interpolated Kneser-Ney models over letters, kept as sorted
 arrays of packed character sequences. A text gets the language whose model
-spends the fewest bits per character on it. How far the runner-up lies behind
-tells how sure the answer is.
+spends the fewest bits per character on it. These bits and how far the
+runner-up lies behind tell how sure the answer is.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ WIDTH = 12  # bits per character; five fit a 64-bit integer
 GAP = 1  # stands for everything between words
 BLOCK = 1 << 20
 UNKNOWN = "und"
+UNSEEN = float(np.log2(4094))  # bits per character of a model that has counted nothing
 
 
 @lru_cache(maxsize=1)
@@ -81,7 +82,7 @@ class KneserNey:
     def probability(self, keys: np.ndarray, level: int = 0) -> np.ndarray:
         """Probability of each sequence's last character after the others."""
         if level == ORDER:
-            return np.full(len(keys), 1 / 4094)
+            return np.full(len(keys), 2 ** -UNSEEN)
         table, own, contexts, rest = self.levels[level]
         lower = self.probability(keys & ((1 << WIDTH * (ORDER - level - 1)) - 1), level + 1)
         at, there = _find(contexts, keys >> WIDTH)
@@ -92,12 +93,15 @@ class KneserNey:
 
 @dataclass
 class LanguageModels:
-    """The models of all languages, and how a lead turns into the probability of being right."""
+    """The models of all languages, and how the bits they spend turn into the probability of being right.
+
+    ``weights`` are for the winner's bits per character, its lead over the
+    runner-up, and a constant.
+    """
 
     languages: list[str]
     models: list[KneserNey]
-    slope: float = 10.0
-    offset: float = 0.0
+    weights: tuple[float, float, float] = (-1.0, 4.0, 4.0)
 
     @classmethod
     def build(cls, counted: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageModels:
@@ -129,9 +133,10 @@ class LanguageModels:
         return [total / n if n else None for total, n in zip(sums, sizes.tolist(), strict=True)]
 
     @staticmethod
-    def _lead(bits: np.ndarray) -> float:
-        least = np.partition(bits, 1)[:2] if len(bits) > 1 else np.array([0.0, 1.0])
-        return float(least[1] - least[0])
+    def _signs(bits: np.ndarray) -> tuple[float, float, float]:
+        """The winner's bits, its lead and 1. A model that knows no character stands behind all others."""
+        least, second = np.sort(np.append(bits, [UNSEEN, UNSEEN]))[:2]
+        return float(least), float(second - least), 1.0
 
     def predict(self, texts: Sequence[str | None]) -> tuple[list[str], list[float]]:
         """Language and probability of being right for each text; ``und`` and 0 without letters."""
@@ -139,27 +144,62 @@ class LanguageModels:
         for text, bits in zip(texts, self.entropies(texts), strict=True):
             known = bits is not None and len(bits) > 0 and any(map(str.isalpha, text))
             names.append(self.languages[int(np.argmin(bits))] if known else UNKNOWN)
-            z = self.slope * self._lead(bits) + self.offset if known else 0.0
-            scores.append(float(1 / (1 + np.exp(-np.clip(z, -50, 50)))) if known else 0.0)
+            scores.append(float(1 / (1 + np.exp(-np.clip(np.dot(self._signs(bits), self.weights), -50, 50)))) if known else 0.0)
         return names, scores
 
     def calibrate(self, texts: Sequence[str | None], names: Sequence[str]) -> None:
-        """Fit how the lead over the second language turns into the probability of being right."""
-        pairs = [(self._lead(bits), self.languages[int(np.argmin(bits))] == name)
-                 for bits, name in zip(self.entropies(texts), names, strict=True) if bits is not None and len(bits)]
-        if not pairs:
-            return
-        x, right = (np.array(v, float) for v in zip(*pairs, strict=True))
-        good, bad = right.sum(), (1 - right).sum()
-        # Softened targets keep the fit finite when every answer is right.
-        wanted = np.where(right == 1, (good + 1) / (good + 2), 1 / (bad + 2))
-        design, fit = np.stack([x, np.ones(len(x))], axis=1), np.array([self.slope, self.offset])
-        for _ in range(50):
-            p = 1 / (1 + np.exp(-np.clip(design @ fit, -50, 50)))
-            slope = design.T @ (p - wanted) + 1e-3 * fit
-            fit = fit - np.linalg.solve((design.T * (p * (1 - p) + 1e-6)) @ design + 1e-3 * np.eye(2), slope)
-        if np.isfinite(fit).all() and fit[0] > 0:
-            self.slope, self.offset = map(float, fit)
+        """Fit the probability of being right on texts that the models haven't counted.
+
+        Each text is judged twice, the second time without the model of its own
+        language. That is how a text in a language looks that was never
+        learned, and any answer to it is wrong. An excerpt of each text is
+        judged as well, from 16 characters up, so that short texts get scores
+        of their own.
+        """
+        excerpts = [(t or "")[:16 << i % 8] for i, t in enumerate(texts)]
+        signs, right = [], []
+        for bits, name in zip(self.entropies([*texts, *excerpts]), [*names, *names], strict=True):
+            if bits is None or name not in self.languages:
+                continue
+            own = self.languages.index(name)
+            signs += [self._signs(bits), self._signs(np.delete(bits, own))]
+            right += [int(np.argmin(bits)) == own, False]
+        if signs:
+            self.weights = _fit_odds(np.array(signs), np.array(right))
+
+
+def _fit_odds(signs: np.ndarray, right: np.ndarray, steps: int = 2000) -> tuple[float, ...]:
+    """Weights of a logistic regression whose last sign is constant.
+
+    Softened targets and a small penalty keep the weights finite when the signs
+    part right from wrong without error. Every step uses a bound of the
+    curvature, so none overshoots.
+    """
+    good, bad = np.count_nonzero(right), np.count_nonzero(~right)
+    wanted = np.where(right, (good + 1) / (good + 2), 1 / (bad + 2))
+    middle, spread = signs.mean(axis=0), signs.std(axis=0)
+    middle[-1], spread[-1] = 0.0, 1.0
+    spread[spread == 0] = 1.0
+    scaled = (signs - middle) / spread
+    penalty = np.diag([1.0] * (signs.shape[1] - 1) + [1e-3])
+    bound = np.linalg.inv(scaled.T @ scaled / 4 + penalty)
+    fit = np.zeros(signs.shape[1])
+    for _ in range(steps):
+        guess = 1 / (1 + np.exp(-np.clip(scaled @ fit, -50, 50)))
+        fit -= bound @ (scaled.T @ (guess - wanted) + penalty @ fit)
+    weights = fit / spread
+    weights[-1] -= float((weights * middle)[:-1].sum())
+    return tuple(weights.tolist())
+
+
+def _without(counted: tuple[np.ndarray, np.ndarray], texts: Sequence[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of sorted sequences less those of some of the counted texts."""
+    keys, counts = counted
+    counts = counts.copy()
+    for text in texts:
+        for found in grams(text or ""):
+            np.subtract.at(counts, np.searchsorted(keys, found), 1)
+    return keys[counts > 0], counts[counts > 0]
 
 
 def count_grams(docs: DataFrame) -> DataFrame:
@@ -215,8 +255,10 @@ def fit_languages(docs: DataFrame, usable: Column, calibration_rows: int = 2000)
 
     All texts are counted and the models keep every sequence, so the memory of a
     task grows with the number of different ones. The confidence is fitted on
-    about ``calibration_rows`` rows. ``docs`` has ``doc_id``, ``lang`` and
-    ``text``; ``lang`` must be a label with a limited number of values.
+    about ``calibration_rows`` rows, at most a fifth of all; for that their
+    counts are taken out of the models, and put back afterwards. ``docs`` has
+    ``doc_id``, ``lang`` and ``text``; ``lang`` must be a label with a limited
+    number of values.
     """
     known = docs.where(usable & F.col("lang").isNotNull())
     table = count_grams(known).toArrow().combine_chunks()
@@ -225,12 +267,15 @@ def fit_languages(docs: DataFrame, usable: Column, calibration_rows: int = 2000)
     for lang in labels:
         own = table.filter(pc.equal(table.column("lang"), lang)).sort_by("gram")
         counted[lang] = own.column("gram").to_numpy(), own.column("count").to_numpy()
-    models = LanguageModels.build(counted)
 
-    rows = known.count()
     chance = F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    sample = known.where(chance < calibration_rows / max(rows, 1)).select("text", "lang").toArrow().to_pydict()
-    models.calibrate(sample["text"], sample["lang"])
+    share = min(calibration_rows / max(known.count(), 1), 0.2)
+    sample = known.where(chance < share).select("text", "lang").toArrow().to_pydict()
+    texts = {lang: [t for t, name in zip(sample["text"], sample["lang"], strict=True) if name == lang] for lang in labels}
+    apart = LanguageModels.build({lang: _without(counted[lang], texts[lang]) for lang in labels})
+    apart.calibrate(sample["text"], sample["lang"])
+    models = LanguageModels.build(counted)
+    models.weights = apart.weights
     return models
 
 

@@ -92,6 +92,23 @@ def test_word_hashes_do_not_depend_on_blocks(monkeypatch):
     assert (decontamination.word_hashes(text) == whole).all() and len(whole) == 201
 
 
+def test_random_strings_keep_clear_of_known_secrets():
+    """Spans invented for the test, some nested, some touching; every string counts as random."""
+    rng = random.Random(5)
+    for _ in range(200):
+        text = " ".join("".join(rng.choices("abcXYZ", k=rng.choice([5, 20, 30]))) for _ in range(12))
+        known = sorted((a, rng.randint(0, 2), a + rng.randint(1, 60)) for a in rng.choices(range(len(text)), k=rng.randint(0, 5)))
+        found = secrets.random_strings(text, list, known, 1.0)
+        strings = [m.span() for m in secrets.CANDIDATE.finditer(text)]
+        assert found == [(a, 3, b) for a, b in strings if not any(s < b and a < e for s, _, e in known)]
+
+
+def test_segments_grow_with_the_fingerprints():
+    assert simhash.enough_segments(4, 10 ** 6) == 5
+    longest = simhash.enough_segments(4, 10 ** 9)
+    assert longest > 5 and min(map(len, simhash.segment_masks(4, longest))) >= 30
+
+
 def test_language_models(spark):
     rng = random.Random(3)
     alphabets = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "éèßüöabc"}
@@ -106,6 +123,35 @@ def test_language_models(spark):
     assert models.predict(["12 !", "", "abcd" * 400_000])[0] == ["und", "und", "aa"]
 
 
+def test_confidence_rejects_what_was_never_learned(spark):
+    """Invented languages: each prefers other letters of one alphabet, so that all share some sequences."""
+    rng = random.Random(11)
+    letters = {name: "".join(rng.sample(string.ascii_lowercase, 26)) for name in ("aa", "bb", "cc", "dd")}
+
+    def text(name, words):
+        return " ".join("".join(letters[name][min(int(rng.expovariate(0.25)), 25)] for _ in range(rng.randint(2, 8))) for _ in range(words))
+
+    rows = [(i, name, text(name, rng.choice([20, 80, 300]))) for i, name in enumerate(["aa", "bb", "cc"] * 100)]
+    models = language_id.fit_languages(spark.createDataFrame(rows, "doc_id long, lang string, text string"), F.lit(True))
+    learned = [text(name, 80) for name in ("aa", "bb", "cc") for _ in range(20)]
+    unknown = [text("dd", 80) for _ in range(20)] + ["안녕하세요 세계 여러분", "Привет мир как дела", "ζ" * 500]
+    names, sure = models.predict(learned)
+    _, unsure = models.predict(unknown)
+    assert names == ["aa"] * 20 + ["bb"] * 20 + ["cc"] * 20
+    assert min(sure) > 0.5 > max(unsure)
+    docs = _docs(spark, learned + unknown)
+    kept = {r.doc_id: r.lang_pred for r in language_id.identify_languages(docs, models, least=0.5).collect()}
+    assert [kept[i] for i in range(len(docs.collect()))] == names + ["und"] * len(unknown)
+
+
+def test_calibration_takes_out_its_own_texts():
+    texts = ["abc abd", "abc", "xyz abc", None]
+    whole, rest = (np.unique(np.concatenate([g for t in part for g in language_id.grams(t or "")]), return_counts=True)
+                   for part in (texts, texts[:2]))
+    left = language_id._without(whole, texts[2:])
+    assert (left[0] == rest[0]).all() and (left[1] == rest[1]).all()
+
+
 def test_language_models_keep_every_sequence(spark):
     rng = random.Random(7)
     texts = ["".join(rng.choices(string.ascii_lowercase, k=7000)) for _ in range(100)]
