@@ -51,11 +51,14 @@ def known_secrets(text: str) -> list[Span]:
 
 
 def random_strings(text: str, encode: Callable[[str], list[int]], known: list[Span], ratio: float) -> list[Span]:
-    """Strings with at most ``ratio`` characters per token that no known span covers."""
-    found = []
+    """Strings with at most ``ratio`` characters per token that no known span (sorted by start) touches."""
+    found, begun, reach = [], 0, 0
     for m in CANDIDATE.finditer(text):
         start, end = m.span()
-        if HARMLESS.fullmatch(m[0]) or any(s < end and start < e for s, _, e in known):
+        while begun < len(known) and known[begun][0] < end:
+            reach = max(reach, known[begun][2])  # the furthest end of the known spans that begin before this string ends
+            begun += 1
+        if reach > start or HARMLESS.fullmatch(m[0]):
             continue
         if end - start <= ratio * len(encode(m[0])):
             found.append((start, 3, end))
