@@ -22,6 +22,7 @@ from quarry.llm.components import connected_components
 
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
+PRINTS_PER_TASK = 1 << 15
 
 
 def simhash(text: str | None, words: int) -> int:
@@ -70,6 +71,11 @@ def segment_masks(bits: int, segments: int) -> list[list[int]]:
     return [[b for s in chosen for b in range(cuts[s], cuts[s + 1])] for chosen in combinations(range(segments), taken)]
 
 
+def enough_segments(bits: int, prints: int) -> int:
+    """The fewest segments with keys so long that a variant meets about one of ``prints`` fingerprints by chance."""
+    return next(n for n in range(bits + 1, 65) if 1 << min(map(len, segment_masks(bits, n))) >= prints or n == 64)
+
+
 def _signed(value: int) -> int:
     return value - (1 << 64) if value >= 1 << 63 else value
 
@@ -104,7 +110,10 @@ def with_groups(marked: DataFrame, bits: int) -> DataFrame:
     apart connects them. Equal fingerprints meet before any join, so a group of
     copies counts as one fingerprint.
     """
-    roots = connected_components(close_pairs(marked.select("fingerprint").distinct(), bits))
+    prints = marked.select("fingerprint").distinct()
+    count = prints.count()
+    # Each fingerprint makes hundreds of variants, so a task gets few of them.
+    roots = connected_components(close_pairs(prints.repartition(count // PRINTS_PER_TASK + 1), bits, enough_segments(bits, count)))
     joined = marked.join(roots, marked["fingerprint"] == roots["node"], "left")
     return joined.select(*[marked[c] for c in marked.columns], F.coalesce("root", "fingerprint").alias("group"))
 
