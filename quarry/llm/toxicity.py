@@ -95,7 +95,7 @@ def train(texts: Sequence[str | None], labels: Sequence[int], dimensions: int =
     values *= np.float32(scale)
 
     rng = np.random.default_rng(seed)
-    vectors = np.zeros((len(used), dimensions), np.float32)
+    vectors = rng.uniform(-1 / dimensions, 1 / dimensions, (len(used), dimensions)).astype(np.float32)
     softmax = rng.normal(0, 1 / dimensions ** 0.5, (dimensions, 2)).astype(np.float32)
     bias, filled = np.zeros(2), sizes > 0
     starts = (np.cumsum(sizes) - sizes)[filled]
