@@ -22,7 +22,7 @@ from quarry.llm.components import connected_components
 
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
-PRINTS_PER_TASK = 1 << 15
+PRINTS_PER_TASK = 1 << 13
 
 
 def simhash(text: str | None, words: int) -> int:
