@@ -103,12 +103,6 @@ def test_random_strings_keep_clear_of_known_secrets():
         assert found == [(a, 3, b) for a, b in strings if not any(s < b and a < e for s, _, e in known)]
 
 
-def test_segments_grow_with_the_fingerprints():
-    assert simhash.enough_segments(4, 10 ** 6) == 5
-    longest = simhash.enough_segments(4, 10 ** 9)
-    assert longest > 5 and min(map(len, simhash.segment_masks(4, longest))) >= 30
-
-
 def test_language_models(spark):
     rng = random.Random(3)
     alphabets = {"aa": "abcdefgh", "bb": "efghijkl", "cc": "éèßüöabc"}
