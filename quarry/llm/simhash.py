@@ -22,6 +22,7 @@ from quarry.llm.components import connected_components
 
 SEED = 42
 SHINGLES_AT_ONCE = 1 << 16
+PRINTS_PER_TASK = 1 << 14
 
 
 def simhash(text: str | None, words: int) -> int:
@@ -94,7 +95,8 @@ def close_pairs(prints: DataFrame, bits: int, segments: int = 5) -> DataFrame:
     a = prints.select(F.col("fingerprint").alias("a"), F.explode(F.array(*plain)).alias("at")).select("a", "at.*")
     b = prints.select(F.col("fingerprint").alias("b"), F.explode(F.flatten(F.array(*variants))).alias("at")).select("b", "at.*")
     near = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= bits
-    return a.join(b, (a["choice"] == b["choice"]) & (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & near).select("a", "b")
+    # The planner takes the variants for as few rows as there are fingerprints and would broadcast them.
+    return a.join(b.hint("merge"), (a["choice"] == b["choice"]) & (a["key"] == b["key"]) & (F.col("a") < F.col("b")) & near).select("a", "b")
 
 
 def with_groups(marked: DataFrame, bits: int) -> DataFrame:
@@ -104,7 +106,10 @@ def with_groups(marked: DataFrame, bits: int) -> DataFrame:
     apart connects them. Equal fingerprints meet before any join, so a group of
     copies counts as one fingerprint.
     """
-    roots = connected_components(close_pairs(marked.select("fingerprint").distinct(), bits))
+    prints = marked.select("fingerprint").distinct()
+    # Each fingerprint makes hundreds of variants, so a task gets few of them.
+    spread = prints.repartition(prints.count() // PRINTS_PER_TASK + 1)
+    roots = connected_components(close_pairs(spread, bits))
     joined = marked.join(roots, marked["fingerprint"] == roots["node"], "left")
     return joined.select(*[marked[c] for c in marked.columns], F.coalesce("root", "fingerprint").alias("group"))
 

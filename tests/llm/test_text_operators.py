@@ -257,3 +257,9 @@ def test_close_fingerprints_by_brute_force(spark):
     prints = spark.createDataFrame([(v,) for v in set(values)], "fingerprint long")
     got = {tuple(r) for r in simhash.close_pairs(prints, 4).collect()}
     assert got == {(a, b) for a in set(values) for b in set(values) if a < b and ((a ^ b) & ((1 << 64) - 1)).bit_count() <= 4}
+
+
+def test_fingerprint_variants_are_not_broadcast(spark, capsys):
+    simhash.close_pairs(spark.range(100).select(F.col("id").alias("fingerprint")), 4).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
