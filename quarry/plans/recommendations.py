@@ -10,6 +10,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.ordering import zip_with_index
 from quarry.session import ensure_checkpoint_dir, work_dir
 from quarry.tables import read_table
 
@@ -30,6 +31,14 @@ def fit_tastes(latest: DataFrame, rank: int = 16, turns: int = 10, strength: flo
                coldStartStrategy="drop").fit(latest)
 
 
+def short_numbers(ratings: DataFrame) -> dict[str, DataFrame]:
+    """For ``user_id`` and ``movie_id``, where they don't fit 32 bits: each id with a ``number`` that does."""
+    columns = ["user_id", "movie_id"]
+    ends = ratings.agg(*[end(c).alias(f"{end.__name__}_{c}") for c in columns for end in (F.min, F.max)]).first()
+    wide = [c for c in columns if ends[f"min_{c}"] is not None and not -1 << 31 <= ends[f"min_{c}"] <= ends[f"max_{c}"] < 1 << 31]
+    return {c: zip_with_index(ratings.select(c).where(F.col(c).isNotNull()).distinct(), [c], "number") for c in wide}
+
+
 def prediction_error(latest: DataFrame, held_back: float = 0.1) -> DataFrame:
     """Learn without a share of the ratings and predict these: mean squared error, and that of the mean rating.
 
@@ -89,8 +98,17 @@ def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "film_recommendations")
     latest_ratings(read_table(spark, data_dir, "movie_ratings")).write.parquet(f"{root}/latest")
     latest = spark.read.parquet(f"{root}/latest")
+    numbers = short_numbers(latest)
+    if numbers:
+        for column, ids in numbers.items():
+            latest = latest.join(ids, column, "left").drop(column).withColumnRenamed("number", column)
+        latest.write.parquet(f"{root}/numbered")
+        latest = spark.read.parquet(f"{root}/numbered")
     prediction_error(latest).write.parquet(f"{root}/error")
-    best_unseen(fit_tastes(latest), latest).write.parquet(f"{root}/recommendations")
+    best = best_unseen(fit_tastes(latest), latest)
+    for column, ids in numbers.items():
+        best = best.withColumnRenamed(column, "number").join(ids, "number").drop("number")
+    best.select("user_id", "rank", "movie_id", "score").write.parquet(f"{root}/recommendations")
     return spark.read.parquet(f"{root}/recommendations")
 
 

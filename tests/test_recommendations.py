@@ -50,6 +50,13 @@ def test_recommendations_beat_the_mean(spark, small_dir):
     assert rec.prediction_error(latest).first().n_ratings > 0
 
 
+def test_recommendations_for_ids_beyond_32_bits(spark, tmp_path):
+    rows = [((u + 1) << 33, (m << 40) - 5, 1 + (u + m) % 5, 1) for u in range(12) for m in range(12) if (u + m) % 3]
+    _ratings(spark, rows).write.parquet(str(tmp_path / "movie_ratings.parquet"))
+    found = rec.film_recommendations(spark, str(tmp_path)).collect()
+    assert {(r.user_id, r.movie_id) for r in found} == {((u + 1) << 33, (m << 40) - 5) for u in range(12) for m in range(12) if (u + m) % 3 == 0}
+
+
 def test_similar_films_against_sql(spark, small_dir, odd_dir, monkeypatch):
     monkeypatch.setattr(rec, "VIEWERS_AT_ONCE", 5)
     for folder in (small_dir, odd_dir):
