@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.upsert import read_upserted, upsert
 from quarry.plans.spool import parse_log_lines
-from quarry.streaming.spool import new_files
+from quarry.streaming.spool import few_listing_tasks, new_files
 
 ERRORS = "file string, digest string, service string, event_time timestamp, user_id long"
 
@@ -27,8 +27,9 @@ def collect_errors(spark: SparkSession, src: str, table: str, checkpoint: str, b
         errors = parse_log_lines(batch).where("_ok AND level = 'ERROR'")
         upsert(errors.select("file", F.sha2("line", 256).alias("digest"), "service", "event_time", "user_id"), table, ["file", "digest"], [], buckets)
 
-    query = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    with few_listing_tasks(spark):
+        query = lines.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
 
 
 def read_errors(spark: SparkSession, table: str) -> DataFrame:

@@ -8,6 +8,9 @@ checkpoint without losing or repeating a file.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql import functions as F
@@ -22,6 +25,18 @@ def new_files(spark: SparkSession) -> DataStreamReader:
     return spark.readStream.format("text").option("maxFileAge", ANY_AGE)
 
 
+@contextmanager
+def few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Meanwhile Spark looks up the new files of a stream with a few tasks per core instead of one per file."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, str(4 * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def ingest_spool_directory(spark: SparkSession, src: str, dst: str, checkpoint: str,
                            max_records_per_file: int = 10_000, max_files_per_trigger: int | None = None) -> None:
     """Append every line of the files new in ``src`` to a text sink at ``dst``.

@@ -79,3 +79,24 @@ def test_errors_become_incidents_in_any_order_of_arrival(spark):
         results.append(sorted((r.service, r.started_at.minute + 60 * r.started_at.hour, r.n_errors, r.n_users, r.n_files)
                               for r in error_incidents(read_errors(spark, f"{root}/errors")).collect()))
     assert results[0] == results[1] == [("db", 5, 1, 1, 1), ("web", 10, 4, 2, 2), ("web", 300, 1, 1, 1)]
+
+
+def _last_stage(spark, group):
+    context = spark.sparkContext
+    context.setJobGroup(group, "")
+    context.parallelize([0], 1).count()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    return max(s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds)
+
+
+def test_many_small_spool_files_need_few_tasks(spark, tmp_path):
+    (tmp_path / "spool").mkdir()
+    for i in range(120):
+        (tmp_path / "spool" / f"{i}.log").write_text(f"2019-03-01T10:00:00Z\tERROR\tsearch\tuser={i}\tmade up for this test\n")
+    first = _last_stage(spark, "before many files")
+    collect_errors(spark, str(tmp_path / "spool"), str(tmp_path / "errors"), str(tmp_path / "checkpoint"))
+    last = _last_stage(spark, "after many files")
+    stages = [spark.sparkContext.statusTracker().getStageInfo(i) for i in range(first + 1, last)]
+    assert max(s.numTasks for s in stages if s) < 60
+    assert read_errors(spark, str(tmp_path / "errors")).count() == 120
