@@ -31,12 +31,33 @@ PACK_BYTES = 3 << 20
 SHARD_BYTES = 8 << 20
 GRAM = 16
 BLOCK = 1 << 19
-COMMON = 4096  # stretches from which an anchor's windows go to shards of their own
+COMMON = 4096  # different stretches from which an anchor's windows go to shards of their own
 _FIRST, _SECOND, _MIX = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0xD6E8FEB86659FD93))
 _NO_ID = np.iinfo(np.int64).max
-# The lowest bits of a listed anchor tell if several documents have it, and the power of two of its stretches.
-_NOTE_BITS = 5
-_HASH = ~np.uint64((1 << _NOTE_BITS) - 1)
+_PLACES = (*range(0, WINDOW - 8, 8), WINDOW - 8)  # 8 bytes at each of these cover a window
+# A listed anchor is the start of its hash, then notes: the power of two of its different stretches, and if several documents have it.
+_HASH_BITS, _NOTE_BITS = 43, 5
+_REST, _NOTES = np.uint64(64 - _HASH_BITS), np.uint64(_NOTE_BITS)
+
+
+def _compress(data: bytes) -> bytes:
+    return len(data).to_bytes(8, "little") + pa.compress(data, "zstd", asbytes=True)
+
+
+def _expand(data: bytes) -> bytes:
+    size = int.from_bytes(data[:8], "little")
+    return pa.decompress(data[8:], size, "zstd", asbytes=True) if size else b""
+
+
+def _compress_rising(numbers: np.ndarray) -> bytes:
+    """64-bit numbers that mostly rise: their differences are small, so most of the upper bytes are alike."""
+    steps = np.diff(numbers.view(np.uint64), prepend=np.uint64(0))
+    return _compress(steps.view(np.uint8).reshape(-1, 8).T.tobytes())
+
+
+def _expand_rising(data: bytes) -> np.ndarray:
+    steps = np.frombuffer(_expand(data), np.uint8).reshape(8, -1).T.copy().view(np.uint64)
+    return np.cumsum(steps.ravel(), dtype=np.uint64)
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:
@@ -70,6 +91,16 @@ def pack_documents(docs: DataFrame) -> DataFrame:
         run, "pack long, size long, body binary, ids array<long>, lengths array<long>")
 
 
+def _window_hashes(text: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    code = np.zeros(len(starts), np.uint64)
+    if len(starts):
+        words = np.ndarray((len(text) - 7,), "<u8", text, 0, (1,))
+        for place in _PLACES:
+            code = (code ^ words[starts + place]) * _MIX
+            code ^= code >> np.uint64(32)
+    return code
+
+
 class Pack:
     """The texts of a row as one array, with the stretches of windows that share an anchor."""
 
@@ -107,50 +138,58 @@ class Pack:
             inside = ~outside[first]
             first, last = first[inside], last[inside]
             at = (low - (least[first] & low)).astype(np.int64)
-            found.append((first + start, last + start, hashes[at]))
+            # The least hashes are small numbers; multiplied, they spread evenly again.
+            found.append((first + start, last + start, hashes[at] * _FIRST))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
     def anchors(self) -> np.ndarray:
         """Distinct anchors in order, with notes in the lowest bits."""
-        anchor = self.anchor & _HASH
-        order = np.lexsort((self.owner, anchor))
-        anchor, owner = anchor[order], self.owner[order]
-        starts = np.flatnonzero(np.concatenate(([True], anchor[1:] != anchor[:-1]))[:len(anchor)])
-        ends = np.concatenate((starts[1:], [len(anchor)]))[:len(starts)]
-        power = np.minimum(np.frexp((ends - starts).astype(np.float64))[1] - 1, 15).astype(np.uint64)
-        return anchor[starts] | power << np.uint64(1) | (owner[starts] != owner[ends - 1]).astype(np.uint64)
+        anchor, content = self.anchor >> _REST, self._contents()
+        order = np.lexsort((content, anchor))
+        anchor, content, owner = anchor[order], content[order], self.owner[order]
+        fresh = np.concatenate(([True], anchor[1:] != anchor[:-1]))[:len(anchor)]
+        starts = np.flatnonzero(fresh)
+        if not len(starts):
+            return anchor
+        unlike = np.add.reduceat(fresh | np.concatenate(([True], content[1:] != content[:-1])), starts, dtype=np.int64)
+        power = np.minimum(np.frexp(unlike.astype(np.float64))[1] - 1, 15).astype(np.uint64)
+        several = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
+        return anchor[starts] << _NOTES | power << np.uint64(1) | several.astype(np.uint64)
 
     def keep_repeated(self, anchors: np.ndarray, marks: np.ndarray) -> None:
         """Drop the stretches whose anchor isn't marked as repeated, and cut those of common anchors into windows."""
-        repeated, common = (np.isin(self.anchor & _HASH, anchors[m] & _HASH) for m in marks)
+        repeated, common = marks[:, np.searchsorted(anchors >> _NOTES, self.anchor >> _REST)]
         whole, cut = np.flatnonzero(repeated & ~common), np.flatnonzero(repeated & common)
         sizes = self.last[cut] - self.first[cut] + 1
         single = np.repeat(self.first[cut] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        self.anchor = np.concatenate((self.anchor[whole], self._window_hashes(single)))
+        self.anchor = np.concatenate((self.anchor[whole], _window_hashes(self.text, single)))
         self.owner = np.concatenate((self.owner[whole], np.repeat(self.owner[cut], sizes)))
         self.first, self.last = (np.concatenate((x[whole], single)) for x in (self.first, self.last))
 
-    def _window_hashes(self, starts: np.ndarray) -> np.ndarray:
-        code = np.zeros(len(starts), np.uint64)
-        if len(starts):
-            words = np.ndarray((len(self.text) - 7,), "<u8", self.text, 0, (1,))
-            for place in (*range(0, WINDOW - 8, 8), WINDOW - 8):
-                code = (code ^ words[starts + place]) * _MIX
-                code ^= code >> np.uint64(32)
-        return code
+    def _contents(self) -> np.ndarray:
+        """A hash of each stretch's text, which its first and last windows cover."""
+        return _window_hashes(self.text, self.first) * _FIRST ^ _window_hashes(self.text, self.last)
 
     def distinct(self) -> tuple[np.ndarray, np.ndarray]:
         """Of equal stretches the first of the smallest owner, and for every stretch which of these it equals."""
-        contents = [self.text[a:b + WINDOW].tobytes() for a, b in zip(self.first, self.last, strict=True)]
-        chosen: dict[bytes, int] = {}
-        for i in np.argsort(self.owner, kind="stable").tolist():
-            chosen.setdefault(contents[i], i)
-        return np.unique(np.array([chosen[c] for c in contents], np.int64), return_inverse=True)
+        content = self._contents()
+        order = np.lexsort((self.owner, content))
+        fresh = np.concatenate(([True], content[order][1:] != content[order][:-1]))[:len(order)]
+        chosen = np.empty(len(order), np.int64)
+        chosen[order] = order[np.flatnonzero(fresh)][np.cumsum(fresh) - 1]
+        # Equal hashes are no proof.
+        equal = self.last - self.first == (self.last - self.first)[chosen]
+        if len(order):
+            words = np.ndarray((len(self.text) - 7,), "<u8", self.text, 0, (1,))
+            for place in _PLACES:
+                for window in (self.first, self.last):
+                    equal &= words[window + place] == words[window[chosen] + place]
+        return np.unique(np.where(equal, chosen, np.arange(len(order))), return_inverse=True)
 
 
 def _ranges(hashes: np.ndarray, parts: int) -> np.ndarray:
-    """Cuts of sorted anchors into ``parts`` equal ranges of all 64-bit numbers."""
-    bounds = [(i << 64 - _NOTE_BITS) // parts << _NOTE_BITS for i in range(parts)]
+    """Cuts of sorted anchors into ``parts`` equal ranges of all hashes."""
+    bounds = [(i << _HASH_BITS) // parts << _NOTE_BITS for i in range(parts)]
     return np.searchsorted(hashes, np.array(bounds, np.uint64)).tolist() + [len(hashes)]
 
 
@@ -171,17 +210,18 @@ def _list_anchors(packs: DataFrame, parts: int) -> DataFrame:
                 cuts = _ranges(anchors, parts)
                 yield pa.RecordBatch.from_pydict({
                     "part": pa.array(range(parts), pa.int32()), "pack": pa.array([row["pack"]] * parts, pa.int64()),
-                    "data": pa.array([anchors[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
+                    "data": pa.array([_compress_rising(anchors[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
 
     return packs.mapInArrow(run, "part int, pack long, data binary")
 
 
 def _mark_repeated(listed: pa.Table, common: int) -> pa.Table:
     """For each block's anchors, whether another document has them too and whether they are common, as packed bits."""
-    parts = [np.frombuffer(data, np.uint64) for data in listed.column("data").to_pylist()]
+    parts = [_expand_rising(data) for data in listed.column("data").to_pylist()]
     every = np.concatenate(parts)
-    _, place, blocks = np.unique(every & _HASH, return_inverse=True, return_counts=True)
-    stretches = np.bincount(place, np.exp2((every & ~_HASH) >> np.uint64(1)))
+    _, place, blocks = np.unique(every >> _NOTES, return_inverse=True, return_counts=True)
+    # A block sends equal stretches once, so one kind of stretch in each block is no burden.
+    stretches = np.bincount(place, np.exp2(every % np.uint64(1 << _NOTE_BITS) >> np.uint64(1)) - 1)
     shared = np.bincount(place, every & np.uint64(1)) > 0
     marks = np.stack(((blocks > 1) | shared, stretches >= common))[:, place]
     cuts = np.cumsum([len(p) for p in parts])[:-1]
@@ -224,10 +264,10 @@ def _send_stretches(packs: DataFrame, parts: int) -> DataFrame:
                     body = b"".join([pack.text[a:b + WINDOW].tobytes() for a, b in zip(pack.first[own], pack.last[own], strict=True)])
                     yield pa.RecordBatch.from_pydict({
                         "part": pa.array([part], pa.int32()), "pack": pa.array([row["pack"]], pa.int64()),
-                        "owners": pa.array([pack.owner[own].tobytes()], pa.binary()),
-                        "anchors": pa.array([(pack.anchor[own] >> np.uint64(1)).tobytes()], pa.binary()),
+                        "owners": pa.array([_compress_rising(pack.owner[own])], pa.binary()),
+                        "anchors": pa.array([(pack.anchor[own] >> np.uint64(32)).astype(np.uint32).tobytes()], pa.binary()),
                         "windows": pa.array([(pack.last[own] - pack.first[own] + 1).astype(np.uint8).tobytes()], pa.binary()),
-                        "data": pa.array([body], pa.binary())})
+                        "data": pa.array([_compress(body)], pa.binary())})
 
     return packs.mapInArrow(run, "part int, pack long, owners binary, anchors binary, windows binary, data binary")
 
@@ -238,12 +278,14 @@ def _find_earlier(stretches: pa.Table) -> pa.Table:
     Of equal stretches the one with the smallest owner stands for all. Only
     where an anchor has different stretches around it do suffixes decide.
     """
-    def joined(name, kind):
-        parts = [np.frombuffer(x, kind) for x in stretches.column(name).to_pylist()]
-        return np.concatenate(parts), np.cumsum([len(p) for p in parts])[:-1]
-
-    (owner, cuts), (anchor, _), (windows, _) = joined("owners", np.int64), joined("anchors", np.uint64), joined("windows", np.uint8)
-    body = b"".join(stretches.column("data").to_pylist())
+    def joined(name, read):
+        return np.concatenate([read(x) for x in stretches.column(name).to_pylist()])
+
+    owner = joined("owners", _expand_rising).view(np.int64)
+    anchor = joined("anchors", lambda x: np.frombuffer(x, np.uint32))
+    windows = [np.frombuffer(x, np.uint8) for x in stretches.column("windows").to_pylist()]
+    cuts, windows = np.cumsum([len(w) for w in windows])[:-1], np.concatenate(windows)
+    body = b"".join(_expand(x) for x in stretches.column("data").to_pylist())
     ends = np.cumsum(windows.astype(np.int64) + WINDOW - 1).tolist()
     known: dict[bytes, int] = {}
     content = np.array([known.setdefault(body[a:b], len(known)) for a, b in zip([0, *ends[:-1]], ends, strict=True)], np.int64)
@@ -255,12 +297,24 @@ def _find_earlier(stretches: pa.Table) -> pa.Table:
     found = np.zeros(len(first), np.uint64)
     if len(unlike):
         texts = list(known)
+        unlike = unlike[_share_windows([texts[i] for i in unlike.tolist()])]
+    if len(unlike):
         found[unlike] = _earlier_windows([texts[i] for i in unlike.tolist()], least[unlike])
     bits = np.where(owner > least[content], ~np.uint64(0), found[content])
     return pa.table({"part": stretches.column("part"), "pack": stretches.column("pack"),
                      "data": pa.array([f.tobytes() for f in np.split(bits, cuts)], pa.binary())})
 
 
+def _share_windows(texts: list[bytes]) -> np.ndarray:
+    """Whether a text may have a window in common with another; by hashes, so texts without one needn't be sorted."""
+    windows = np.array([len(t) - WINDOW + 1 for t in texts], np.int64)
+    ends = np.cumsum(windows)
+    starts = np.arange(ends[-1]) + np.repeat(np.arange(len(texts)) * (WINDOW - 1), windows)
+    hashes = _window_hashes(np.frombuffer(b"".join(texts), np.uint8), starts)
+    _, place, times = np.unique(hashes, return_inverse=True, return_counts=True)
+    return np.logical_or.reduceat(times[place] > 1, ends - windows)
+
+
 def _earlier_windows(texts: list[bytes], owners: np.ndarray) -> np.ndarray:
     """Bit i of a text's number tells if its window i also starts in a text of a smaller owner."""
     lengths = np.array([len(t) for t in texts], np.int64)

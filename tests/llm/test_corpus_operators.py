@@ -114,6 +114,26 @@ def test_a_phrase_in_ever_new_text_spreads_over_shards(spark):
     assert got == _without_repeats(docs)
 
 
+def test_anchors_spread_evenly_over_ranges(spark):
+    rng = random.Random(6)
+    docs = [(i, "".join(rng.choice("abcdefghijklmnop ") for _ in range(3000))) for i in range(100)]
+    packs, parts = repeats.pack_documents(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)), 16
+    sizes = [r.n for r in repeats._list_anchors(packs, parts).groupBy("part").agg(F.sum(F.length("data")).alias("n")).collect()]
+    assert len(sizes) == parts and max(sizes) < 2 * sum(sizes) / parts
+
+
+def test_a_passage_in_every_block_is_sent_whole(spark):
+    rng = random.Random(7)
+    passage, *noise = ["".join(rng.choice("abcdefghijklmnop ") for _ in range(300)) for _ in range(41)]
+    docs = [(i, passage + text) for i, text in enumerate(noise)]
+    table = spark.sparkContext.parallelize(docs, len(docs)).toDF("doc_id long, text string")
+    packs = repeats.pack_documents(table)
+    sent = repeats._send_stretches(packs.join(repeats._repeated_anchors(packs, 1, 16), "pack"), 1)
+    assert sent.agg(F.sum(F.length("windows"))).first()[0] < 50 * len(docs)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in repeats.remove_repeats(table, 16).collect()}
+    assert got == _without_repeats(docs)
+
+
 def test_fingerprints_follow_the_next_document(spark):
     rng = random.Random(4)
     docs = [(i * 3, "".join(rng.choice("abcdef ") for _ in range(rng.randint(0, 500))) or None) for i in range(60)]
