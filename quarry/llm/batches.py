@@ -13,6 +13,8 @@ from quarry.session import work_dir
 
 # Texts handed to Python code at once; a longer text comes alone.
 BATCH_BYTES = 4 << 20
+# A task that writes or reads a staged table holds a row group in memory.
+ROW_GROUP_BYTES = 8 << 20
 
 
 def staged(df: DataFrame, name: str) -> DataFrame:
@@ -22,7 +24,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     executors cost nothing, and the planner knows the table's real size.
     """
     path = work_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
